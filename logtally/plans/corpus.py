@@ -80,8 +80,8 @@ def word_count_space(spark: SparkSession, folder: str) -> DataFrame:
 def _report(spark: SparkSession, counts: DataFrame, name: str, key: str, num_shards: int = 1) -> DataFrame:
     out = scratch_path(spark, name)
     sinks.write_sharded(counts, out, key, ["n"], num_shards=num_shards, mode="error")
-    back = sinks.read_records(spark, out)
-    return back.select(F.col("key").alias(key), F.col("rest").cast("bigint").alias("n"))
+    back = sinks.read_records(spark, out, ["n"])
+    return back.select(F.col("key").alias(key), F.col("n").cast("bigint").alias("n"))
 
 
 def word_count_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,10 @@ def write_ordered(
     a sort inside each task.
     """
     n = num_files or df.sparkSession.sparkContext.defaultParallelism
-    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if n == 1:
+        placed = df.repartition(1).sortWithinPartitions(*order)
+    else:
+        placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     placed.select(record_line(key, values, value_sep)).write.mode(mode).option("lineSep", _LINE_SEP).text(path)
 
 
@@ -106,18 +109,28 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", _LINE_SEP).text(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read record files back as ``(key, rest)``, cut at the first TAB."""
-    v = F.col("value")
-    return _read(spark, path).select(
-        F.substring_index(v, "\t", 1).alias("key"),
-        F.expr("substring(value, length(substring_index(value, '\t', 1)) + 2)").alias("rest"),
-    )
+def record_fields(value: Column, names: Sequence[str], value_sep: str = "\t") -> list[Column]:
+    """Cut a record line back into ``key`` and the named values.
+
+    Values are taken from the right, so a key that itself holds a TAB or a
+    space is read back whole.
+    """
+    sep = "\\t" if value_sep == "\t" else " "
+    vals = sep.join(["([^\\t ]*)"] * len(names))
+    pattern = f"(?s)\\A(.*)\\t{vals}\\z" if names else "(?s)\\A(.*)\\z"
+    out = [F.regexp_extract(value, pattern, 1).alias("key")]
+    out += [F.regexp_extract(value, pattern, i + 2).alias(n) for i, n in enumerate(names)]
+    return out
+
+
+def read_records(spark: SparkSession, path: str, names: Sequence[str], value_sep: str = "\t") -> DataFrame:
+    """Read record files back as ``(key, *names)``, all strings."""
+    return _read(spark, path).select(*record_fields(F.col("value"), names, value_sep))
 
 
-def read_by_area(spark: SparkSession, path: str) -> DataFrame:
-    """Read a per-area output back as ``(area, value)``; the area comes from the directory name."""
-    return _read(spark, path).select("area", "value")
+def read_by_area(spark: SparkSession, path: str, names: Sequence[str], value_sep: str = " ") -> DataFrame:
+    """Read a per-area output back as ``(area, key, *names)``; the area comes from the directory name."""
+    return _read(spark, path).select("area", *record_fields(F.col("value"), names, value_sep))
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:

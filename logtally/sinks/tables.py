@@ -32,3 +32,78 @@ def read_typed(spark: SparkSession, path: str, typed_cols: list[str]) -> DataFra
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The malformed rows written by ``write_typed_and_quarantine``."""
     return spark.read.parquet(f"{path}/kind={QUARANTINE}")
+
+
+# Versioned snapshot tables ------------------------------------------------
+#
+# A keyed table that a stream keeps current is stored as immutable versions
+# ``<table>/v=<n>``, one per micro-batch ``n``.  Batch ``n`` builds version
+# ``n`` from the newest committed version below ``n`` and writes it with
+# overwrite, so a batch that is replayed after a failure rebuilds exactly the
+# same version.  A version counts once Spark's committer has written its
+# ``_SUCCESS`` marker.  Old versions stay in place for readers and audits;
+# retention belongs to the storage's housekeeping.
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Versions of the table whose write has committed, ascending."""
+    fs, root = _fs_and_path(spark, table_path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            done = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_version(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table_path}/v={version}")
+
+
+def read_latest(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """The newest committed version, or an empty table of ``schema``."""
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, table_path, versions[-1])
+
+
+def write_version(df: DataFrame, table_path: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table_path}/v={version}")
+
+
+def base_before(spark: SparkSession, table_path: str, version: int, schema) -> DataFrame:
+    """The newest committed version strictly below ``version`` (empty when none)."""
+    older = [v for v in committed_versions(spark, table_path) if v < version]
+    if not older:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, table_path, older[-1])
+
+
+def upsert_replace(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str], version: int) -> None:
+    """Version ``version`` = previous version with the rows of ``updates`` replacing equal keys."""
+    base = base_before(spark, table_path, version, updates.schema)
+    merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    write_version(merged, table_path, version)
+
+
+def upsert_add(spark: SparkSession, table_path: str, deltas: DataFrame, key: list[str], measures: list[str], version: int) -> None:
+    """Version ``version`` = previous version with ``deltas`` added to the measures of equal keys."""
+    base = base_before(spark, table_path, version, deltas.schema)
+    b = base.select(*key, *[F.col(m).alias(f"_b_{m}") for m in measures])
+    d = deltas.select(*key, *[F.col(m).alias(f"_d_{m}") for m in measures])
+    joined = b.join(d, key, "full_outer")
+    summed = [
+        (F.coalesce(F.col(f"_b_{m}"), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0))).alias(m) for m in measures
+    ]
+    write_version(joined.select(*key, *summed), table_path, version)

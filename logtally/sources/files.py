@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType
 
 from logtally.functions.text import split_text_lines
 
@@ -82,7 +83,7 @@ def _gunzip_one(data: bytes | None) -> bytes | None:
         return None
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes; null when they are not valid gzip."""
     return content.map(_gunzip_one)

@@ -28,8 +28,13 @@ def _keep(df: DataFrame, keep: tuple[str, ...]) -> list[str]:
     return [c for c in keep if c in df.columns]
 
 
-def _fields(col: str) -> Column:
-    return F.split(F.col(col), " ", -1)
+def _fields(col: str, limit: int) -> Column:
+    """The first ``limit - 1`` space-cut fields, the rest of the line kept whole as the last element.
+
+    Fields after the ones a parser reads are never cut, so a long trailing
+    attribute costs one copy instead of a split.
+    """
+    return F.split(F.col(col), " ", limit)
 
 
 def parse_traffic(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_KEY) -> DataFrame:
@@ -40,7 +45,7 @@ def parse_traffic(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE
     field is not a strict 64-bit integer).  ``msisdn`` is field 1 as exact
     text, possibly empty.  Typed values are null on malformed lines.
     """
-    f = _fields(col)
+    f = _fields(col, 4)
     up = strict_long(F.get(f, 1))
     down = strict_long(F.get(f, 2))
     reason = (
@@ -65,7 +70,7 @@ def parse_pairs(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_K
     ``reason`` is ``'null'``, ``'fields'`` (one field), ``'k'`` or ``'v'``;
     ``'+5'`` and ``'05'`` both read as 5.
     """
-    f = _fields(col)
+    f = _fields(col, 3)
     k = strict_long(F.get(f, 0))
     v = strict_long(F.get(f, 1))
     reason = (
@@ -91,7 +96,7 @@ def parse_events(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_
     3 (null when absent); ``user`` is the text after ``user=`` when field 4
     starts with it and is longer, else null.
     """
-    f = _fields(col)
+    f = _fields(col, 5)
     line = F.col(col)
     ts = event_timestamp(F.get(f, 1))
     field4 = F.get(f, 3)
@@ -142,11 +147,14 @@ def fail_on_malformed(parsed: DataFrame, what: str = "line") -> DataFrame:
     return checked.drop("line", "reason")
 
 
-def dedupe_lines(df: DataFrame, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """One row per landed line key.
+def dedupe_lines(df: DataFrame) -> DataFrame:
+    """One row per landed line ``(src_file, line_no)``.
 
-    Rows with an equal key are copies (a file delivered twice), so any one of
-    them stands for all.  The exchange is hashed on the full key, which
+    Rows with an equal line key are identical copies (a file delivered
+    twice, or the same landed row read twice), so removing whole-row
+    duplicates keeps exactly one row per key.  Call it on the narrow typed
+    columns: Spark plans it as a hash aggregate with a map-side partial
+    step, and the exchange, hashed on the line key among other columns,
     spreads evenly even when one subscriber or file dominates.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()

@@ -4,11 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Natural keys of the landed tables, used to spread a scan that arrives in
+# fewer partitions than there are cores: line tables by (src_file, line_no),
+# file tables by path.
+_SPREAD_KEYS = (("src_file", "line_no"), ("path",))
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
+    """Read ``<folder>/<name>.parquet``, spread over all cores when the scan is too narrow.
 
     Reading is lazy: Catalyst prunes the columns and pushes filters into the
     Parquet scan of whatever query is built on top.
     """
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-partition a narrow scan on its natural key so per-row parsing uses every core.
+
+    A scan of large data already has at least as many splits as cores and is
+    returned unchanged.  A small table stored as one row group would
+    otherwise be parsed by a single task; hashing on the line key also
+    satisfies the later de-duplication on that key, so it adds no exchange
+    there.  Tables without a natural key are left alone.
+    """
+    keys = next((k for k in _SPREAD_KEYS if all(c in df.columns for c in k)), None)
+    if keys is None:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -14,6 +14,7 @@ from logtally.session import scratch_path
 from logtally.sinks import tables as tables
 from logtally.sources.tables import read_table
 from logtally.streaming import jobs as J
+from logtally.streaming.incremental import load_tree_increment, read_tree_table
 from logtally.streaming.sources import stream_table
 from logtally.plans.traffic import VALID_FLOW_CTE
 
@@ -23,6 +24,10 @@ _LISTED_CTE = """
 FLOW_FILE_STREAM_INGEST_SQL = VALID_FLOW_CTE + _LISTED_CTE + """
 SELECT l.src_file, l.line_no, l.msisdn, l.up, l.down FROM landed l JOIN listed USING (src_file)
 """
+FILE_TREE_INCREMENTAL_LOAD_SQL = """
+SELECT path, modified_at, length, content FROM file_store
+WHERE length > 0 AND NOT (starts_with(string_split(path, '/')[-1], '.') OR starts_with(string_split(path, '/')[-1], '_'))
+"""
 TRAFFIC_TOTALS_INCREMENTAL_SQL = VALID_FLOW_CTE + _LISTED_CTE + """
 SELECT msisdn, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total, count(*) AS lines
 FROM landed l JOIN listed USING (src_file) GROUP BY msisdn
@@ -98,3 +103,12 @@ def event_count_windowed_stream(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "event_count_windowed_stream")
     J.run_until_caught_up(J.windowed_event_counts(stream_table(spark, folder, "event_log"), out, ckpt))
     return spark.read.parquet(out).select("window_start", "window_end", "event", "n")
+
+
+def file_tree_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The file tree kept current by incremental loads; a second run finds nothing new."""
+    table = scratch_path(spark, "file_tree_incremental_load")
+    files = read_table(spark, folder, "file_store")
+    load_tree_increment(spark, files, table)
+    load_tree_increment(spark, files, table)
+    return read_tree_table(spark, table)

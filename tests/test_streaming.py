@@ -115,3 +115,23 @@ def test_replayed_batch_rewrites_same_version(spark, tmp_dir):
     tables.upsert_add(spark, os.path.join(tmp_dir, "s"), second, ["k"], ["n"], 1)
     got = {r.k: r.n for r in tables.read_latest(spark, os.path.join(tmp_dir, "s"), "k string, n bigint").collect()}
     assert got == {"a": 1, "b": 7, "c": 1}
+
+
+def test_file_tree_incremental_load(spark, tmp_dir):
+    import datetime as dt
+
+    from logtally.streaming.incremental import load_tree_increment, read_tree_table
+
+    t0 = dt.datetime(2026, 3, 1)
+    schema = "path string, modified_at timestamp, length bigint, content binary"
+    step1 = [("/a/x.txt", t0, 1, bytearray(b"x")), ("/a/.h", t0, 1, bytearray(b"h")), ("/a/e.txt", t0, 0, bytearray(b""))]
+    step2 = step1 + [("/b/y.log", t0, 2, bytearray(b"yy"))]
+    step3 = [("/a/x.txt", t0 + dt.timedelta(hours=1), 2, bytearray(b"x2"))] + step2[1:]
+    table = os.path.join(tmp_dir, "tree")
+    assert load_tree_increment(spark, spark.createDataFrame(step1, schema), table) == 0
+    assert load_tree_increment(spark, spark.createDataFrame(step1, schema), table) is None
+    assert load_tree_increment(spark, spark.createDataFrame(step2, schema), table) == 1
+    assert load_tree_increment(spark, spark.createDataFrame(step3, schema), table) == 2
+    assert load_tree_increment(spark, spark.createDataFrame(step3, schema), table) is None
+    got = {r.path: (r.modified_at, bytes(r.content)) for r in read_tree_table(spark, table).collect()}
+    assert got == {"/a/x.txt": (t0 + dt.timedelta(hours=1), b"x2"), "/b/y.log": (t0, b"yy")}

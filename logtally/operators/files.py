@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.text import split_text_lines
-from logtally.sources.files import decoded_text, is_hidden, visible_files
+from logtally.sources.files import is_hidden, visible_files, with_text
 
 
 def loadable_files(files: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def loadable_files(files: DataFrame) -> DataFrame:
 
 def line_counts(files: DataFrame) -> DataFrame:
     """``(path, lines)`` for every visible file, empty ones included (0 lines)."""
-    n = F.size(split_text_lines(decoded_text()))
-    return visible_files(files).select("path", n.cast("bigint").alias("lines"))
+    n = F.size(split_text_lines("text"))
+    return with_text(visible_files(files)).select("path", n.cast("bigint").alias("lines"))
 
 
 def is_log_file(path: str = "path"):

@@ -19,10 +19,12 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def listed_files(manifest: DataFrame) -> DataFrame:
-    """One row per listed file: ``src_file, collector, period_start``."""
-    return manifest.groupBy("src_file").agg(
-        F.min("collector").alias("collector"), F.min("period_start").alias("period_start")
-    )
+    """One row per listed file: ``src_file, collector, period_start``.
+
+    The deliveries of a file agree on its collector and covered hour, so a
+    hash ``distinct`` over the three columns leaves one row per file.
+    """
+    return manifest.select("src_file", "collector", "period_start").distinct()
 
 
 def late_deliveries(manifest: DataFrame, late_after_s: int = 3600) -> DataFrame:

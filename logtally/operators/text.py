@@ -19,14 +19,25 @@ def _keep(df: DataFrame, keep: tuple[str, ...] | list[str]) -> list[str]:
     return [c for c in keep if c in df.columns]
 
 
+def _explode(df: DataFrame, keep: list[str], tokens, name: str) -> DataFrame:
+    """One row per array element.
+
+    Tokens are never null, so an outer explode followed by a null filter is
+    the plain explode; it stops Spark from inferring a size filter that would
+    be pushed ahead of an exchange and tokenise every line twice.
+    """
+    out = df.select(*keep, F.explode_outer(tokens).alias(name))
+    return out.where(F.col(name).isNotNull())
+
+
 def tokenize(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
     """One row per word occurrence: the ``keep`` columns plus ``word``."""
-    return df.select(*_keep(df, keep), F.explode(word_tokens(col)).alias("word"))
+    return _explode(df, _keep(df, keep), word_tokens(col), "word")
 
 
 def tokenize_space(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
     """One row per space-cut token: the ``keep`` columns plus ``word`` (possibly empty)."""
-    return df.select(*_keep(df, keep), F.explode(space_tokens(col)).alias("word"))
+    return _explode(df, _keep(df, keep), space_tokens(col), "word")
 
 
 def extract_event(df: DataFrame, col: str = "line", keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:

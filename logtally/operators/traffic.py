@@ -99,24 +99,23 @@ def top_subscribers_by_area(records: DataFrame, k: int = 10, key: str = "msisdn"
     return ranked.where(F.col("rank") <= k).select("area", F.col("rank").cast("int").alias("rank"), key, "total")
 
 
-def _with_global(df: DataFrame, agg_col: str, name: str) -> DataFrame:
-    """Attach the sum of ``agg_col`` over all rows as column ``name``.
+def hot_subscribers(records: DataFrame, threshold: float = 0.005, key: str = "msisdn") -> DataFrame:
+    """``(msisdn, lines, share, total)`` for subscribers with at least ``threshold`` of all lines.
 
-    The one-row total is joined back on a constant key and broadcast; Spark
-    reuses the exchange of ``df`` for both sides.
+    The per-subscriber aggregate is checkpointed to the shared checkpoint
+    folder, the total line count is read from it as one number, and the
+    filter then runs on the checkpoint, so the input is scanned once.
     """
-    total = df.agg(F.sum(agg_col).alias(name)).withColumn("_g", F.lit(0))
-    return df.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g").drop("_g")
-
+    from logtally.session import checkpoint_root
 
-def hot_subscribers(records: DataFrame, threshold: float = 0.005, key: str = "msisdn") -> DataFrame:
-    """``(msisdn, lines, share, total)`` for subscribers with at least ``threshold`` of all lines."""
     per_sub = records.groupBy(key).agg(
         F.count(F.lit(1)).alias("lines"), (F.sum("up") + F.sum("down")).alias("total")
     )
-    with_n = _with_global(per_sub, "lines", "_n")
-    return with_n.where(F.col("lines") >= F.lit(threshold) * F.col("_n")).select(
-        key, "lines", (F.col("lines") / F.col("_n")).cast("double").alias("share"), "total"
+    checkpoint_root(records.sparkSession)
+    per_sub = per_sub.checkpoint(eager=True)
+    n = per_sub.agg(F.sum("lines")).first()[0] or 0
+    return per_sub.where(F.col("lines") >= F.lit(threshold * n)).select(
+        key, "lines", (F.col("lines") / F.lit(n)).cast("double").alias("share"), "total"
     )
 
 

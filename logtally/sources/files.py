@@ -27,7 +27,6 @@ from logtally._shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BOM = "﻿"
 
 
 def file_name(path: str | Column) -> Column:
@@ -103,15 +102,23 @@ def decoded_text(path: str | Column = "path", content: str | Column = "content")
     # bytes are never shipped to Python.
     raw = F.when(is_gz, gunzip(F.when(is_gz, c))).otherwise(c)
     text = F.make_valid_utf8(raw.cast("string"))
-    return F.when(F.startswith(text, F.lit(_BOM)), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.regexp_replace(text, "\\A\uFEFF", "")
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """``path, text``: each file's decoded text, computed in its own projection so it is decoded once."""
+    return files.select("path", decoded_text().alias("text"))
 
 
 def file_lines(files: DataFrame, with_line_no: bool = False) -> DataFrame:
-    """One row per text line of each visible file: ``path, line`` (and ``line_no`` from 1)."""
-    lines = split_text_lines(decoded_text())
-    vis = visible_files(files).select("path", lines.alias("lines"))
+    """One row per text line of each visible file: ``path, line`` (and ``line_no`` from 1).
+
+    Lines are never null, so the outer explode followed by a null filter is
+    the plain explode; it keeps Spark from inferring a filter on the decoded
+    text that would be pushed ahead of the decoding and evaluate it twice.
+    """
+    vis = with_text(visible_files(files)).select("path", split_text_lines("text").alias("lines"))
     if with_line_no:
-        return vis.select("path", F.posexplode("lines").alias("pos", "line")).select(
-            "path", (F.col("pos") + 1).alias("line_no"), "line"
-        )
-    return vis.select("path", F.explode("lines").alias("line"))
+        out = vis.select("path", F.posexplode_outer("lines").alias("pos", "line"))
+        return out.where(F.col("line").isNotNull()).select("path", (F.col("pos") + 1).alias("line_no"), "line")
+    return vis.select("path", F.explode_outer("lines").alias("line")).where(F.col("line").isNotNull())

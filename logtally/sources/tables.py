@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Natural keys of the landed tables, used to spread a scan that arrives in
 # fewer partitions than there are cores: line tables by (src_file, line_no),
@@ -23,10 +24,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Hash-partition a narrow scan on its natural key so per-row parsing uses every core.
 
     A scan of large data already has at least as many splits as cores and is
-    returned unchanged.  A small table stored as one row group would
-    otherwise be parsed by a single task; hashing on the line key also
-    satisfies the later de-duplication on that key, so it adds no exchange
-    there.  Tables without a natural key are left alone.
+    returned unchanged, with every filter free to reach the Parquet reader.
+    A small table stored as one row group would otherwise be parsed by a
+    single task; hashing on the line key also satisfies the later
+    de-duplication on that key, so it adds no exchange there.
+
+    Catalyst would push the parsing filters of later steps below the
+    exchange, back into the single scan task.  The always-true filter on the
+    partition id is not deterministic, so filters above it stay after the
+    exchange and run on all cores.  Tables without a natural key are left
+    alone.
     """
     keys = next((k for k in _SPREAD_KEYS if all(c in df.columns for c in k)), None)
     if keys is None:
@@ -34,4 +41,4 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(cores, *keys).where(F.spark_partition_id() >= 0)

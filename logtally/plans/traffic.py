@@ -1,6 +1,6 @@
 """Queries over the traffic log (``flow_log``: src_file, line_no, line ``MSISDN UP DOWN [extra]``).
 
-Two families exist.  The *reference jobs* validate every line and fail on
+Two families exist.  The *strict report jobs* validate every line and fail on
 the first malformed one, counting every row, repeats and re-delivered files
 included.  The *landed-line* queries skip malformed lines and count each
 landed line ``(src_file, line_no)`` once, so a file delivered twice adds

@@ -47,6 +47,7 @@ def test_event_count_job(spark, tmp_dir):
 
 
 def test_traffic_jobs(spark, tmp_dir):
+    # Subscriber numbers and volumes made up for the test.
     data = "18600000001 10 20\n18600000001 1 2\n13600000003 3000000000 1\n15000000006 2 3 4G\n18 1 1\n"
     src = _write(os.path.join(tmp_dir, "in", "flow.dat"), data)
     tab = os.path.join(tmp_dir, "tab")

@@ -7,7 +7,7 @@ import os
 from logtally.operators import pairs as P
 
 
-def test_pair_sort_reference_order(spark, tmp_dir):
+def test_pair_sort_default_order(spark, tmp_dir):
     pairs = [[9, 10], [10, 1], [9, 2], [9, 2], [-1, 0], [5, 4294967296], [5, 0]]
     df = spark.createDataFrame(pairs, "k bigint, v bigint")
     got = P.sort_pairs(spark, df, os.path.join(tmp_dir, "one"), num_files=1).orderBy("pos").collect()

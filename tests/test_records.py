@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import records as R
 
-# (line, expected (msisdn, up, down) or the rejection reason)
+# (line, expected (msisdn, up, down) or the rejection reason); numbers made up for the test
 TRAFFIC = [
     ("0100 +5 -007", ("0100", 5, -7)),
     ("x 1 2 extra", ("x", 1, 2)),

@@ -14,6 +14,7 @@ from logtally.plans import corpus as corpus_plans
 from logtally.plans import events as event_plans
 from logtally.plans import traffic as traffic_plans
 
+# Subscriber numbers and volumes made up for the test.
 LINES = [
     "18600000001 10 20",
     "18600000001 10 20",

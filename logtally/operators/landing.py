@@ -37,6 +37,19 @@ def late_deliveries(manifest: DataFrame, late_after_s: int = 3600) -> DataFrame:
     ).where(F.col("delay_s") > late_after_s)
 
 
+def lateness_by_collector(manifest: DataFrame, late_after_s: int = 3600) -> DataFrame:
+    """Per collector: ``deliveries``, ``late`` (delay over ``late_after_s``), ``unknown`` (no landing time), ``max_delay_s``."""
+    delay = F.floor(
+        (F.unix_micros("landed_at") - F.unix_micros("period_start") - F.lit(_HOUR_MICROS)) / F.lit(1_000_000)
+    ).cast("bigint")
+    return manifest.groupBy("collector").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.when(delay > late_after_s, F.lit(1))).alias("late"),
+        F.count(F.when(F.col("landed_at").isNull(), F.lit(1))).alias("unknown"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
 def reconcile(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files present in only one of lines and manifest: ``src_file, status, rows, deliveries``."""
     rows = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"))

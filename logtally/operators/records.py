@@ -89,12 +89,13 @@ def parse_pairs(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_K
 
 
 def parse_events(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """Log line ``EVENT TIMESTAMP [HOST [user=U ...]]`` into ``event, ts, host, user, reason``.
+    """Log line ``EVENT TIMESTAMP [HOST [user=U [ms=N ...]]]`` into ``event, ts, host, user, ms, reason``.
 
     Valid when the first space is not the first character and field 2 is a
     ``YYYY-MM-DDTHH:MM:SS.fffZ`` naming a real UTC instant.  ``host`` is field
     3 (null when absent); ``user`` is the text after ``user=`` when field 4
-    starts with it and is longer, else null.
+    starts with it and is longer, else null; ``ms`` is the strict integer
+    after ``ms=`` in field 5, else null.
     """
     f = _fields(col, 5)
     line = F.col(col)
@@ -103,6 +104,8 @@ def parse_events(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_
     user = F.when(
         F.startswith(field4, F.lit("user=")) & (F.length(field4) > 5), F.substring(field4, 6, 1 << 30)
     )
+    field5 = F.substring_index(F.get(f, 4), " ", 1)
+    ms = F.when(F.startswith(field5, F.lit("ms=")), strict_long(F.substring(field5, 4, 1 << 30)))
     reason = (
         F.when(line.isNull(), F.lit("null"))
         .when(F.instr(line, " ") <= 1, F.lit("event"))
@@ -115,6 +118,7 @@ def parse_events(df: DataFrame, col: str = "line", keep: tuple[str, ...] = LINE_
         ts.alias("ts"),
         F.get(f, 2).alias("host"),
         user.alias("user"),
+        ms.alias("ms"),
         reason.alias("reason"),
     )
 

@@ -120,6 +120,21 @@ def event_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return ev.groupBy("event").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("user").alias("users"))
 
 
+def event_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event name: lines carrying a duration and approximate median, 90th and 99th percentile of ``ms``.
+
+    Each landed line counts once.  ``percentile_approx`` keeps a bounded,
+    mergeable summary per event, so a dominant event costs one summary per
+    task; each result is an observed duration within about 0.01% of the
+    requested rank.
+    """
+    ev = landed_events(_log(spark, folder)).where(F.col("ms").isNotNull())
+    q = ev.groupBy("event").agg(
+        F.count(F.lit(1)).alias("lines"), F.percentile_approx("ms", [0.5, 0.9, 0.99], 10_000).alias("q")
+    )
+    return q.select("event", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
 def approx_event_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per event name: estimated distinct users (HyperLogLog++), in bounded memory per event."""
     valid = R.valid_only(R.parse_events(_log(spark, folder)))

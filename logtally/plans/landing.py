@@ -96,6 +96,20 @@ def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_deliveries(_manifest(spark, folder), 3600)
 
 
+COLLECTOR_LATENESS_SUMMARY_SQL = """
+SELECT collector, count(*) AS deliveries,
+       count(*) FILTER (WHERE floor((epoch_us(landed_at) - epoch_us(period_start) - 3600000000) / 1000000) > 3600) AS late,
+       count(*) FILTER (WHERE landed_at IS NULL) AS unknown,
+       max(floor((epoch_us(landed_at) - epoch_us(period_start) - 3600000000) / 1000000))::BIGINT AS max_delay_s
+FROM landed_files GROUP BY collector
+"""
+
+
+def collector_lateness_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collecting gateway: deliveries, deliveries over an hour late, deliveries without a landing time, worst delay."""
+    return L.lateness_by_collector(_manifest(spark, folder), 3600)
+
+
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Files with lines but no manifest entry, and listed files without lines."""
     return L.reconcile(_flow(spark, folder), _manifest(spark, folder))

@@ -145,3 +145,27 @@ def test_usage_segments(spark, sf001):
     means = seg.groupBy("segment").agg(F.avg(F.log1p(F.greatest("up", F.lit(0))) + F.log1p(F.greatest("down", F.lit(0)))).alias("m"))
     ordered = [r.m for r in means.orderBy("segment").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_latency_quantiles_within_rank_error(spark, sf001):
+    got = {r.event: r for r in event_plans.event_latency_quantiles(spark, sf001).collect()}
+    sql = event_plans.VALID_EVENTS_CTE + """
+    , ms AS (SELECT event, TRY_CAST(substr(split_part(line_ms, ' ', 1), 4) AS BIGINT) AS ms FROM (
+        SELECT v.event, (string_split(p.line, ' '))[5] AS line_ms FROM valid v JOIN parsed p USING (src_file, line_no)))
+    SELECT event, ms FROM ms WHERE ms IS NOT NULL"""
+    sql = sql.replace("TRY_CAST(substr(", "CASE WHEN starts_with(split_part(line_ms, ' ', 1), 'ms=') THEN TRY_CAST(substr(").replace(
+        "AS BIGINT) AS ms", "AS BIGINT) END AS ms"
+    )
+    by_event: dict[str, list[int]] = {}
+    for event, ms in _exact(sf001, sql):
+        by_event.setdefault(event, []).append(ms)
+    assert set(got) == set(by_event)
+    for event, values in by_event.items():
+        values.sort()
+        n = len(values)
+        assert got[event].lines == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = getattr(got[event], name)
+            lo = sum(1 for t in values if t < v)
+            hi = sum(1 for t in values if t <= v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (event, name)

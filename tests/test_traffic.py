@@ -150,12 +150,13 @@ def test_usage_segments(spark, sf001):
 def test_latency_quantiles_within_rank_error(spark, sf001):
     got = {r.event: r for r in event_plans.event_latency_quantiles(spark, sf001).collect()}
     sql = event_plans.VALID_EVENTS_CTE + """
-    , ms AS (SELECT event, TRY_CAST(substr(split_part(line_ms, ' ', 1), 4) AS BIGINT) AS ms FROM (
-        SELECT v.event, (string_split(p.line, ' '))[5] AS line_ms FROM valid v JOIN parsed p USING (src_file, line_no)))
-    SELECT event, ms FROM ms WHERE ms IS NOT NULL"""
-    sql = sql.replace("TRY_CAST(substr(", "CASE WHEN starts_with(split_part(line_ms, ' ', 1), 'ms=') THEN TRY_CAST(substr(").replace(
-        "AS BIGINT) AS ms", "AS BIGINT) END AS ms"
+    , fifth AS (
+      SELECT v.event, split_part((string_split(p.line, ' '))[5], ' ', 1) AS f5
+      FROM valid v JOIN parsed p USING (src_file, line_no)
     )
+    SELECT event, TRY_CAST(substr(f5, 4) AS BIGINT) AS ms FROM fifth
+    WHERE starts_with(f5, 'ms=') AND regexp_full_match(substr(f5, 4), '[+-]?[0-9]+') AND TRY_CAST(substr(f5, 4) AS BIGINT) IS NOT NULL
+    """
     by_event: dict[str, list[int]] = {}
     for event, ms in _exact(sf001, sql):
         by_event.setdefault(event, []).append(ms)

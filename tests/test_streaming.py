@@ -135,3 +135,44 @@ def test_file_tree_incremental_load(spark, tmp_dir):
     assert load_tree_increment(spark, spark.createDataFrame(step3, schema), table) is None
     got = {r.path: (r.modified_at, bytes(r.content)) for r in read_tree_table(spark, table).collect()}
     assert got == {"/a/x.txt": (t0 + dt.timedelta(hours=1), b"x2"), "/b/y.log": (t0, b"yy")}
+
+
+def test_hourly_area_traffic_closes_hours_and_drops_late_files(spark, tmp_dir):
+    import datetime as dt
+
+    # Delivery times, files and subscriber numbers made up for the test.
+    def hour(h):
+        return dt.datetime(2026, 3, 1, h)
+
+    flow_rows = []
+    for name, n in (("f10", 2), ("f13", 1), ("f09", 4), ("f12", 3), ("f16", 1)):
+        flow_rows += [(name, i + 1, f"1860000000{i} 10 20") for i in range(n)]
+    flow = spark.createDataFrame(flow_rows, "src_file string, line_no bigint, line string")
+    summaries_path = os.path.join(tmp_dir, "summaries")
+    J.file_summaries(flow).write.parquet(summaries_path)
+    summaries = spark.read.parquet(summaries_path)
+    schema = "src_file string, period_start timestamp"
+    landing = os.path.join(tmp_dir, "landing")
+    spark.createDataFrame([("f10", hour(10)), ("f13", hour(13))], schema).coalesce(1).write.parquet(os.path.join(landing, "b0"))
+    out, ckpt = os.path.join(tmp_dir, "hourly"), os.path.join(tmp_dir, "ckpt")
+    J.run_until_caught_up(J.hourly_area_traffic(stream_folder(spark, landing + "/*", schema), summaries, out, ckpt))
+    late = [("f09", hour(9)), ("f12", hour(12)), ("f16", hour(16)), ("f10", hour(10))]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    J.run_until_caught_up(J.hourly_area_traffic(stream_folder(spark, landing + "/*", schema), summaries, out, ckpt))
+    got = {(r.period_start.hour, r.area): (r.lines, r.subscribers, r.up) for r in spark.read.parquet(out).collect()}
+    assert got == {(10, 0): (2, 2.0, 20), (12, 0): (3, 3.0, 30), (13, 0): (1, 1.0, 10)}
+
+
+def test_windowed_event_counts_discard_late_lines(spark, tmp_dir):
+    # Log lines made up for the test.
+    schema = "src_file string, line_no bigint, line string"
+    landing = os.path.join(tmp_dir, "landing")
+    first = [("a", 1, "login 2026-03-01T10:10:00.000Z h"), ("a", 2, "login 2026-03-01T12:30:00.000Z h")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(landing, "b0"))
+    out, ckpt = os.path.join(tmp_dir, "windows"), os.path.join(tmp_dir, "ckpt")
+    J.run_until_caught_up(J.windowed_event_counts(stream_folder(spark, landing + "/*", spark.createDataFrame([], schema).schema), out, ckpt))
+    second = [("b", 1, "login 2026-03-01T10:50:00.000Z h"), ("b", 2, "login 2026-03-01T12:40:00.000Z h"), ("a", 2, "login 2026-03-01T12:30:00.000Z h")]
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(landing, "b1"))
+    J.run_until_caught_up(J.windowed_event_counts(stream_folder(spark, landing + "/*", spark.createDataFrame([], schema).schema), out, ckpt))
+    got = [(r.window_start.hour, r.event, r.n) for r in spark.read.parquet(out).collect()]
+    assert got == [(10, "login", 1)]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import join_lookup
+from logtally.session import checkpoint_root
 
 _LINE_SEP = "\n"
 
@@ -154,6 +155,10 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
+    # One row per file split: checkpointed, so sizing it for the broadcast
+    # and joining it back do not read the written files again.
+    checkpoint_root(spark)
+    offsets = offsets.checkpoint(eager=True)
     joined = join_lookup(lines, offsets, on=["_file", "_block"], how="inner")
     pos = F.col("_offset") + (F.col("_id") - F.col("_first")) + F.lit(1)
     return joined.select(pos.cast("bigint").alias("pos"), "value")

@@ -56,7 +56,7 @@ def event_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-subscriber totals over the traffic log read as a stream, each landed line once."""
     out, ckpt = _paths(spark, "traffic_totals_stream")
-    J.run_until_caught_up(*J.traffic_totals(stream_table(spark, folder, "flow_log"), f"{out}/totals", f"{out}/quarantine", ckpt))
+    J.run_until_caught_up(J.traffic_totals(stream_table(spark, folder, "flow_log"), f"{out}/totals", f"{out}/quarantine", ckpt))
     return tables.read_latest(spark, f"{out}/totals", "msisdn string, up bigint, down bigint, total bigint, lines bigint")
 
 

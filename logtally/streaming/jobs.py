@@ -8,8 +8,9 @@ deployments run them.
 
 State kept by the jobs:
 
-* running counts and totals live in Spark's state store, keyed by word,
-  event or subscriber, so their size follows the number of keys;
+* running counts live in Spark's state store, keyed by word or event, so
+  their size follows the number of keys; running traffic totals live in a
+  versioned table that each micro-batch extends;
 * de-duplication of landed lines without an event-time watermark keeps one
   entry per ``(src_file, line_no)``; use the RocksDB state store provider for
   large inputs;
@@ -78,30 +79,37 @@ def event_counts(lines: DataFrame, table_path: str, checkpoint: str, once: bool
     return running_counts(T.extract_event(lines, keep=()), "event", table_path, checkpoint, once)
 
 
-def traffic_totals(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
+def traffic_totals(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running per-subscriber totals over a stream of traffic lines, each landed line counted once.
 
-    Two queries share the source: valid lines are de-duplicated on
-    ``(src_file, line_no)`` and summed per subscriber into a versioned table;
-    malformed lines, also de-duplicated, go to a Parquet quarantine through
-    the exactly-once file sink.
+    Parsed lines are de-duplicated on ``(src_file, line_no)`` in the
+    stream's state (so a file delivered again later adds nothing).  Each
+    micro-batch then writes its malformed lines to its own quarantine folder
+    and adds its per-subscriber sums to a new version of the totals table;
+    both outputs are keyed by the batch id, so a replayed batch rewrites them
+    instead of counting twice.
     """
     parsed = R.parse_traffic(lines)
-    valid = R.valid_only(parsed).dropDuplicates(["src_file", "line_no"])
-    totals = valid.groupBy("msisdn").agg(
-        F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines")
-    )
+    narrow = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    deduped = narrow.dropDuplicates(["src_file", "line_no"])
     spark = lines.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("msisdn", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
-        tables.upsert_replace(spark, table_path, rows, ["msisdn"], batch_id)
-
-    bad = R.quarantined(parsed).dropDuplicates(["src_file", "line_no"])
-    return [
-        _start(totals, f"{checkpoint}/totals", "update", sink, once=once),
-        _start(bad, f"{checkpoint}/quarantine", "append", path=quarantine_path, once=once),
-    ]
+        batch.persist()
+        try:
+            bad = batch.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            deltas = batch.where(F.col("reason").isNull()).groupBy("msisdn").agg(
+                F.sum("up").alias("up"),
+                F.sum("down").alias("down"),
+                (F.sum("up") + F.sum("down")).alias("total"),
+                F.count(F.lit(1)).alias("lines"),
+            )
+            tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(deduped, checkpoint, "append", sink, once=once)
 
 
 def _write_batch(parsed: DataFrame, out: str, batch_id: int, typed_cols: list[str]) -> None:

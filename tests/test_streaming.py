@@ -52,11 +52,11 @@ def test_traffic_totals_restart_with_redelivery(spark, sf0001, dirs):
     flow = spark.read.parquet(os.path.join(sf0001, "flow_log.parquet"))
     _land(spark, flow, dirs["landing"], [0, 1], 3, "flow")
     stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
-    J.run_until_caught_up(*J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
+    J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
     _land(spark, flow, dirs["landing"], [2], 3, "flow")
     _land(spark, flow, dirs["landing"], [1], 3, "flow-again")
     stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
-    J.run_until_caught_up(*J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
+    J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
     got = tables.read_latest(spark, dirs["out"], "msisdn string, up bigint, down bigint, total bigint, lines bigint")
     assert_same(got, sf0001, traffic_plans.TRAFFIC_TOTALS_DEDUP_SQL)
     bad = spark.read.parquet(dirs["quarantine"]).select("src_file", "line_no", "line", "reason")

@@ -44,7 +44,7 @@ SELECT src_file,
        coalesce(sum(length(line)), 0)::BIGINT AS chars
 FROM corpus_lines GROUP BY src_file
 """
-REPEATED_LINE_SQL = """
+REPEATED_LINE_REPORT_SQL = """
 SELECT line, count(*) AS n, count(DISTINCT src_file) AS files
 FROM corpus_lines
 WHERE line IS NOT NULL AND rtrim(line, ' ') <> ''

@@ -32,6 +32,7 @@ PAIR_SORT_PARTITIONED_SQL = PAIR_SORT_VALID_SQL
 SORT_PAIRS_ASCENDING_SQL = VALID_PAIRS_CTE + """
 SELECT row_number() OVER (ORDER BY k ASC, v ASC) AS pos, k, v FROM (SELECT DISTINCT k, v FROM valid)
 """
+DISTINCT_PAIRS_SQL = VALID_PAIRS_CTE + "SELECT DISTINCT k, v FROM valid"
 PAIR_KEY_SUMMARY_SQL = VALID_PAIRS_CTE + """
 SELECT k, count(*) AS lines, count(DISTINCT v) AS distinct_v, min(v) AS min_v, max(v) AS max_v FROM valid GROUP BY k
 """

@@ -176,3 +176,20 @@ def test_windowed_event_counts_discard_late_lines(spark, tmp_dir):
     J.run_until_caught_up(J.windowed_event_counts(stream_folder(spark, landing + "/*", spark.createDataFrame([], schema).schema), out, ckpt))
     got = [(r.window_start.hour, r.event, r.n) for r in spark.read.parquet(out).collect()]
     assert got == [(10, "login", 1)]
+
+
+def test_daily_upsert_rerun_replaces_days(spark, sf0001, tmp_dir):
+    import datetime as dt
+
+    from logtally.plans import landing as landing_plans
+
+    table = os.path.join(tmp_dir, "daily")
+    lines = landing_plans.listed_landed_traffic(spark, sf0001)
+    landing_plans.upsert_daily_totals(lines, table)
+    first = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines").collect())
+    day = first[0][0]
+    landing_plans.upsert_daily_totals(lines, table, days=[day])
+    landing_plans.upsert_daily_totals(lines, table, days=[day + dt.timedelta(days=1), day])
+    again = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines").collect())
+    assert again == first
+    assert_same(spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines"), sf0001, landing_plans.TRAFFIC_DAILY_UPSERT_SQL)

@@ -9,7 +9,6 @@ end at LF, CRLF or a bare CR.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.operators import files as FO
 from logtally.operators import text as T

@@ -8,7 +8,6 @@ Run again with the same checkpoint, a job only processes what landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.session import scratch_path
 from logtally.sinks import tables as tables

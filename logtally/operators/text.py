@@ -9,7 +9,7 @@ on the map side, so a hot word costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import leading_event, space_tokens, word_tokens
@@ -131,15 +131,8 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     at most ``k`` rows per task, so nothing large reaches one task.
     """
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
-    return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "word", "n"
-    )
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("n").desc(), F.col("word").asc())
+    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word").asc()))
+    return top.select(rank.cast("int").alias("rank"), "word", "n")
 
 
 def event_case_variants(df: DataFrame, col: str = "line") -> DataFrame:

@@ -83,3 +83,16 @@ def test_pair_sort_job(spark, tmp_dir):
     assert _read_all(out) == ["10\t1", "9\t2", "9\t10", "5\t0", "5\t4294967296", "-1\t0"]
     jobs.pair_sort(spark, src, out, ascending=(True, True), num_files=3)
     assert _read_all(out) == ["-1\t0", "5\t0", "5\t4294967296", "9\t2", "9\t10", "10\t1"]
+
+
+def test_command_line(spark, tmp_dir):
+    from logtally.__main__ import main
+
+    src = _write(os.path.join(tmp_dir, "in", "pairs.txt"), "1 2\n3 4\n1 2\n")
+    out = os.path.join(tmp_dir, "cli")
+    assert main(["pair-sort", "--ascending", src, out]) == 0
+    assert _read_all(out) == ["1\t2", "3\t4"]
+    assert main(["pair-sort", src]) == 2
+    assert main(["no-such-job", src, out]) == 2
+    bad = _write(os.path.join(tmp_dir, "bad", "pairs.txt"), "1,2\n")
+    assert main(["pair-sort", bad, os.path.join(tmp_dir, "cli2")]) == 1

@@ -24,6 +24,10 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM (SELECT {_WORDS_SQL} AS word
 WORD_COUNT_SPACE_SQL = (
     f"SELECT word, count(*) AS n FROM (SELECT {_SPACE_TOKENS_SQL} AS word FROM corpus_lines WHERE line IS NOT NULL) GROUP BY word"
 )
+# The delivered files hold exactly the counts.
+WORD_COUNT_REPORT_SQL = WORD_COUNT_SQL
+WORD_COUNT_SHARDED_SQL = WORD_COUNT_SQL
+WORD_COUNT_SPACE_REPORT_SQL = WORD_COUNT_SPACE_SQL
 WORD_TOP_K_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n "
     f"FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"

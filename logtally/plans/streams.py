@@ -15,11 +15,18 @@ from logtally.sources.tables import read_table
 from logtally.streaming import jobs as J
 from logtally.streaming.incremental import load_tree_increment, read_tree_table
 from logtally.streaming.sources import stream_table
-from logtally.plans.traffic import VALID_FLOW_CTE
+from logtally.plans.corpus import WORD_COUNT_SQL
+from logtally.plans.events import EVENT_COUNT_SQL, EVENT_INGEST_TYPED_SQL
+from logtally.plans.traffic import TRAFFIC_TOTALS_DEDUP_SQL, VALID_FLOW_CTE
 
 _LISTED_CTE = """
 , listed AS (SELECT DISTINCT src_file FROM landed_files)
 """
+# After the whole table has streamed, the kept tables equal the batch answers.
+WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
+EVENT_COUNT_STREAM_SQL = EVENT_COUNT_SQL
+TRAFFIC_TOTALS_STREAM_SQL = TRAFFIC_TOTALS_DEDUP_SQL
+EVENT_INGEST_STREAM_SQL = EVENT_INGEST_TYPED_SQL
 FLOW_FILE_STREAM_INGEST_SQL = VALID_FLOW_CTE + _LISTED_CTE + """
 SELECT l.src_file, l.line_no, l.msisdn, l.up, l.down FROM landed l JOIN listed USING (src_file)
 """

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.plans.corpus import WORD_COUNT_SQL
+from logtally.plans.events import EVENT_COUNT_SQL, EVENT_INGEST_TYPED_SQL
+from logtally.plans.traffic import TRAFFIC_TOTALS_DEDUP_SQL, VALID_FLOW_CTE
 from logtally.session import scratch_path
-from logtally.sinks import tables as tables
+from logtally.sinks import tables
 from logtally.sources.tables import read_table
 from logtally.streaming import jobs as J
 from logtally.streaming.incremental import load_tree_increment, read_tree_table
 from logtally.streaming.sources import stream_table
-from logtally.plans.corpus import WORD_COUNT_SQL
-from logtally.plans.events import EVENT_COUNT_SQL, EVENT_INGEST_TYPED_SQL
-from logtally.plans.traffic import TRAFFIC_TOTALS_DEDUP_SQL, VALID_FLOW_CTE
 
+# Files listed in the delivery manifest, in DuckDB terms.
 _LISTED_CTE = """
 , listed AS (SELECT DISTINCT src_file FROM landed_files)
 """

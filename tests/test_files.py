@@ -138,3 +138,16 @@ def test_file_store_against_python(spark, data_dir, scale):
     files = spark.read.parquet(os.path.join(folder, "file_store.parquet"))
     assert Counter((r.path, r.line) for r in S.file_lines(files).collect()) == want
     assert {r.path: r.lines for r in FO.line_counts(files).collect()} == counts
+
+
+def test_read_lines_gzip_cr_and_missing_path(spark, tmp_dir):
+    d = os.path.join(tmp_dir, "in")
+    os.makedirs(d)
+    with open(os.path.join(d, "a.txt.gz"), "wb") as f:
+        f.write(gzip.compress(b"g1\ng2\n"))
+    with open(os.path.join(d, "b.txt"), "wb") as f:
+        f.write(b"c1\rc2\r\nlast")
+    lines = sorted(r.line for r in read_lines(spark, d).collect())
+    assert lines == ["c1", "c2", "g1", "g2", "last"]
+    with pytest.raises(Exception):
+        read_lines(spark, os.path.join(tmp_dir, "missing")).collect()

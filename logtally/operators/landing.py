@@ -21,10 +21,14 @@ _HOUR_MICROS = 3_600_000_000
 def listed_files(manifest: DataFrame) -> DataFrame:
     """One row per listed file: ``src_file, collector, period_start``.
 
-    The deliveries of a file agree on its collector and covered hour, so a
-    hash ``distinct`` over the three columns leaves one row per file.
+    The deliveries of a file name the same collector and covered hour; the
+    smallest of each is taken so that a file stays one row, and joins
+    against it never multiply lines, even if two deliveries disagreed.  The
+    manifest has one row per delivery, so this aggregate is small.
     """
-    return manifest.select("src_file", "collector", "period_start").distinct()
+    return manifest.groupBy("src_file").agg(
+        F.min("collector").alias("collector"), F.min("period_start").alias("period_start")
+    )
 
 
 def late_deliveries(manifest: DataFrame, late_after_s: int = 3600) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs: running counts and totals, exactly-once ingestion, watermarked windows.
 
 Each job takes a streaming DataFrame (see ``logtally.streaming.sources``),
-an output folder and a checkpoint folder, starts one or more streaming
-queries and returns them.  ``run_until_caught_up`` drives a query over all
+an output folder and a checkpoint folder, starts a streaming query and
+returns it.  ``run_until_caught_up`` drives a query over all
 input available now, which is how scheduled (rather than always-on)
 deployments run them.
 

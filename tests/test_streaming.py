@@ -193,3 +193,19 @@ def test_daily_upsert_rerun_replaces_days(spark, sf0001, tmp_dir):
     again = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines").collect())
     assert again == first
     assert_same(spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines"), sf0001, landing_plans.TRAFFIC_DAILY_UPSERT_SQL)
+
+
+def test_file_tree_loads_write_bytes_once(spark, tmp_dir):
+    import datetime as dt
+
+    from logtally.streaming.incremental import load_tree_increment
+
+    t0 = dt.datetime(2026, 3, 1)
+    schema = "path string, modified_at timestamp, length bigint, content binary"
+    table = os.path.join(tmp_dir, "tree")
+    first = [("/a", t0, 1, bytearray(b"a")), ("/b", t0, 1, bytearray(b"b"))]
+    load_tree_increment(spark, spark.createDataFrame(first, schema), table)
+    second = first + [("/c", t0, 1, bytearray(b"c"))]
+    load_tree_increment(spark, spark.createDataFrame(second, schema), table)
+    second_load = spark.read.parquet(os.path.join(table, "loads", "load=1"))
+    assert [r.path for r in second_load.collect()] == ["/c"]

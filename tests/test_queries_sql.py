@@ -40,3 +40,18 @@ def test_query_matches_sql(spark, data_dir, scale, module, name):
     mod = importlib.import_module(f"logtally.plans.{module}")
     folder = os.path.join(data_dir, scale)
     assert_same(getattr(mod, name)(spark, folder), folder, getattr(mod, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [("events", "event_count_hourly"), ("landing", "collector_volume"), ("landing", "traffic_daily_upsert"), ("landing", "late_file_report")],
+)
+def test_day_and_hour_do_not_depend_on_session_zone(spark, data_dir, module, name):
+    mod = importlib.import_module(f"logtally.plans.{module}")
+    folder = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(getattr(mod, name)(spark, folder), folder, getattr(mod, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -9,7 +9,7 @@ per-subscriber aggregate so that the lookup runs once per subscriber.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.areas import OTHER_AREA, home_area, number_prefix
@@ -17,13 +17,21 @@ from logtally.operators.joins import join_lookup
 from logtally.session import checkpoint_root
 
 
+def _checked_sum(col: str) -> Column:
+    """64-bit sum that fails the job on overflow, whatever the session's ANSI setting."""
+    total = F.try_sum(col)
+    return F.when(total.isNotNull(), total).otherwise(
+        F.raise_error(F.lit(f"sum of {col} leaves the 64-bit range")).cast("bigint")
+    )
+
+
 def traffic_totals(records: DataFrame, key: str = "msisdn", with_lines: bool = False) -> DataFrame:
     """``(msisdn, up, down, total[, lines])``: sums per subscriber, ``total = up + down``.
 
-    Sums are 64-bit; with ANSI mode an overflowing sum fails the job instead
-    of wrapping.
+    Sums are 64-bit and an overflowing sum fails the job instead of
+    wrapping; ``total`` is computed after the aggregate.
     """
-    aggs = [F.sum("up").alias("up"), F.sum("down").alias("down")]
+    aggs = [_checked_sum("up").alias("up"), _checked_sum("down").alias("down")]
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("lines"))
     out = records.groupBy(key).agg(*aggs)

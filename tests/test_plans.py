@@ -14,7 +14,7 @@ def plan(df) -> str:
 def test_traffic_totals_stay_in_the_jvm_with_partial_aggregation(spark, sf001):
     p = plan(traffic.traffic_totals_dedup(spark, sf001))
     assert "EvalPython" not in p and "PythonUDF" not in p
-    assert "partial_sum(" in p
+    assert "partial_try_sum(" in p
     assert "hashpartitioning(msisdn" in p
 
 

@@ -170,3 +170,13 @@ def test_latency_quantiles_within_rank_error(spark, sf001):
             lo = sum(1 for t in values if t < v)
             hi = sum(1 for t in values if t <= v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (event, name)
+
+
+def test_overflow_fails_without_ansi(spark):
+    df = spark.createDataFrame([("f", 1, "a 9223372036854775807 0"), ("f", 2, "a 1 0")], "src_file string, line_no bigint, line string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="64-bit"):
+            TR.traffic_totals(R.valid_only(R.parse_traffic(df))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -9,6 +9,7 @@ from logtally.functions.areas import home_area
 from logtally.functions.time import utc_day
 from logtally.operators import landing as L
 from logtally.operators import records as R
+from logtally.operators.joins import join_lookup
 from logtally.plans.traffic import VALID_FLOW_CTE
 from logtally.session import scratch_path
 from logtally.sources.tables import read_table
@@ -76,6 +77,19 @@ SELECT fi.period_start, a.area::INTEGER AS area, count(*) AS lines, count(DISTIN
        sum(a.up)::BIGINT AS up, sum(a.down)::BIGINT AS down
 FROM areas a JOIN files fi ON a.src_file = fi.src_file GROUP BY 1, 2
 """
+AREA_HOURLY_ANOMALIES_SQL = VALID_FLOW_CTE + _FILES_CTE + """
+, hourly AS (
+  SELECT fi.period_start, a.area::INTEGER AS area, sum(a.up + a.down) AS bytes
+  FROM areas a JOIN files fi ON a.src_file = fi.src_file GROUP BY 1, 2
+), med AS (SELECT area, median(bytes) AS median_bytes FROM hourly GROUP BY area)
+, flagged AS (
+  SELECT h.period_start, h.area, h.bytes::BIGINT AS bytes, m.median_bytes,
+         CASE WHEN m.median_bytes <> 0 THEN h.bytes / m.median_bytes END AS ratio
+  FROM hourly h JOIN med m USING (area)
+)
+SELECT *, CASE WHEN ratio >= 1 THEN 'high' ELSE 'low' END AS direction
+FROM flagged WHERE ratio >= 3.0 OR ratio <= 1.0 / 3.0
+"""
 TRAFFIC_DAILY_UPSERT_SQL = VALID_FLOW_CTE + _FILES_CTE + """
 SELECT CAST(timezone('UTC', fi.period_start) AS DATE) AS day, l.msisdn, sum(l.up)::BIGINT AS up,
        sum(l.down)::BIGINT AS down, (sum(l.up) + sum(l.down))::BIGINT AS total, count(*) AS lines
@@ -158,6 +172,29 @@ def traffic_hourly_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return per_area.select("period_start", "area", "lines", "subscribers", "up", "down")
 
 
+def area_hourly_anomalies(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Covered hours whose bytes in a home area are ``factor`` times above or below that area's median hour.
+
+    The hourly per-area rows are few (hours x areas), so the exact median
+    per area is cheap; the medians (one row per area) are joined back after
+    a size check.
+    """
+    hourly = traffic_hourly_by_area(spark, folder).select(
+        "period_start", "area", (F.col("up") + F.col("down")).alias("bytes")
+    )
+    medians = hourly.groupBy("area").agg(F.median("bytes").alias("median_bytes"))
+    joined = join_lookup(hourly, medians, on="area", how="inner")
+    ratio = F.col("bytes") / F.col("median_bytes")
+    flagged = joined.select(
+        "period_start",
+        "area",
+        "bytes",
+        "median_bytes",
+        F.when(F.col("median_bytes") != 0, ratio).alias("ratio"),
+    ).where((F.col("ratio") >= factor) | (F.col("ratio") <= 1.0 / factor))
+    return flagged.withColumn("direction", F.when(F.col("ratio") >= 1, F.lit("high")).otherwise(F.lit("low")))
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Per (UTC day of the covered hour, msisdn): up, down, total and lines."""
     per = lines.groupBy(utc_day("period_start").alias("day"), "msisdn").agg(

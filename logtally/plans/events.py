@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.time import utc_hour
 from logtally.operators import records as R
-from logtally.operators import sketches
+from logtally.operators import sessions, sketches
 from logtally.operators import text as T
 from logtally.session import scratch_path
 from logtally.sinks import tables
@@ -48,6 +48,18 @@ WITH parsed AS (
 EVENT_INGEST_TYPED_SQL = VALID_EVENTS_CTE + "SELECT src_file, line_no, event, ts, host FROM valid"
 EVENT_COUNT_HOURLY_SQL = VALID_EVENTS_CTE + "SELECT date_trunc('hour', ts) AS hour, event, count(*) AS n FROM valid GROUP BY 1, 2"
 EVENT_FIRST_LAST_SEEN_SQL = VALID_EVENTS_CTE + "SELECT event, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n FROM valid GROUP BY event"
+EVENT_USER_SESSIONS_SQL = VALID_EVENTS_CTE + """
+, ordered AS (
+  SELECT usr, ts, lag(ts) OVER (PARTITION BY usr ORDER BY ts) AS prev FROM valid WHERE usr IS NOT NULL
+), flagged AS (
+  SELECT usr, ts, CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END AS new
+  FROM ordered
+), numbered AS (
+  SELECT usr, ts, sum(new) OVER (PARTITION BY usr ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM flagged
+)
+SELECT usr AS "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS events
+FROM numbered GROUP BY usr, run
+"""
 EVENT_DISTINCT_USERS_SQL = VALID_EVENTS_CTE + "SELECT event, count(*) AS lines, count(DISTINCT usr) AS users FROM valid GROUP BY event"
 
 TYPED_COLS = ["src_file", "line_no", "event", "ts", "host"]
@@ -135,6 +147,11 @@ def event_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return q.select("event", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def event_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: sessions of valid landed events split by more than 30 minutes without activity."""
+    return sessions.user_sessions(landed_events(_log(spark, folder)), timeout_s=1800)
+
+
 def approx_event_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per event name: estimated distinct users (HyperLogLog++), in bounded memory per event."""
     valid = R.valid_only(R.parse_events(_log(spark, folder)))

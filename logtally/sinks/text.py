@@ -96,13 +96,16 @@ def write_ordered(
     Every row of a file precedes every row of files whose names sort later,
     and each file is in order, so reading the files in name order gives the
     global order.  The sort runs in parallel: a sampled range exchange, then
-    a sort inside each task.
+    a sort inside each task.  Without ``num_files`` the number of ranges
+    follows the data: adaptive execution merges adjacent small ranges, which
+    keeps the order.
     """
-    n = num_files or df.sparkSession.sparkContext.defaultParallelism
-    if n == 1:
+    if num_files == 1:
         placed = df.repartition(1).sortWithinPartitions(*order)
+    elif num_files:
+        placed = df.repartitionByRange(num_files, *order).sortWithinPartitions(*order)
     else:
-        placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
     placed.select(record_line(key, values, value_sep)).write.mode(mode).option("lineSep", _LINE_SEP).text(path)
 
 

@@ -208,13 +208,16 @@ def upsert_daily_totals(lines: DataFrame, table_path: str, days: list | None = N
 
     Dynamic partition overwrite replaces exactly the day partitions present
     in this run's output, so processing a day again, or all days in any
-    order, leaves the table unchanged.
+    order, leaves the table unchanged.  Rows are range partitioned on
+    ``(day, msisdn)`` first, so each task writes into one or two days and a
+    busy day is still split over several tasks.
     """
     totals = daily_totals(lines)
     if days is not None:
         totals = totals.where(F.col("day").isin(list(days)))
     (
-        totals.write.mode("overwrite")
+        totals.repartitionByRange("day", "msisdn")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_path)

@@ -9,9 +9,8 @@ from logtally.functions.areas import home_area
 from logtally.functions.time import utc_day
 from logtally.operators import landing as L
 from logtally.operators import records as R
-from logtally.operators.joins import join_lookup
 from logtally.plans.traffic import VALID_FLOW_CTE
-from logtally.session import scratch_path
+from logtally.session import checkpoint_root, scratch_path
 from logtally.sources.tables import read_table
 
 LATE_FILE_REPORT_SQL = """
@@ -175,15 +174,16 @@ def traffic_hourly_by_area(spark: SparkSession, folder: str) -> DataFrame:
 def area_hourly_anomalies(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     """Covered hours whose bytes in a home area are ``factor`` times above or below that area's median hour.
 
-    The hourly per-area rows are few (hours x areas), so the exact median
-    per area is cheap; the medians (one row per area) are joined back after
-    a size check.
+    The hourly per-area rows are few (hours x areas): they are checkpointed
+    once, so the traffic log is read a single time, and the exact median per
+    area is cheap.  There are at most six areas, so the medians are broadcast.
     """
+    checkpoint_root(spark)
     hourly = traffic_hourly_by_area(spark, folder).select(
         "period_start", "area", (F.col("up") + F.col("down")).alias("bytes")
-    )
+    ).checkpoint(eager=True)
     medians = hourly.groupBy("area").agg(F.median("bytes").alias("median_bytes"))
-    joined = join_lookup(hourly, medians, on="area", how="inner")
+    joined = hourly.join(F.broadcast(medians), "area", "inner")
     ratio = F.col("bytes") / F.col("median_bytes")
     flagged = joined.select(
         "period_start",

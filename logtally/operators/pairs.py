@@ -25,7 +25,17 @@ def pair_order(cols: Sequence[str] = ("k", "v"), ascending: Sequence[bool] = (Fa
     return [F.col(c).asc() if a else F.col(c).desc() for c, a in zip(cols, ascending)]
 
 
-def sort_pairs(
+def sort_pairs(df: DataFrame, cols: Sequence[str] = ("k", "v"), ascending: Sequence[bool] = (False, True)) -> DataFrame:
+    """The distinct pairs in total order (by default first column descending, second ascending).
+
+    Duplicates are removed first, then a sampled range exchange and
+    per-task sorts order the rows; the order holds for actions that keep it,
+    such as writing or ``collect``.
+    """
+    return distinct_pairs(df, cols).orderBy(*pair_order(cols, ascending))
+
+
+def write_sorted_pairs(
     spark: SparkSession,
     df: DataFrame,
     path: str,

@@ -98,4 +98,4 @@ def pair_sort(spark: SparkSession, inputs: str | Iterable[str], output: str, asc
     paths = _paths(inputs)
     _check_output(spark, paths, output)
     pairs = R.fail_on_malformed(R.parse_pairs(read_lines(spark, paths)), "pair line")
-    P.sort_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode="overwrite")
+    P.write_sorted_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode="overwrite")

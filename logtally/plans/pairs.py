@@ -63,25 +63,25 @@ def pair_sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pairs written as one ``k TAB v`` file, k descending then v ascending; fails on a malformed line."""
     strict = R.fail_on_malformed(R.parse_pairs(_pairs(spark, folder)), "pair line")
     out = scratch_path(spark, "pair_sort_report")
-    return P.sort_pairs(spark, strict, out, num_files=1, mode="overwrite")
+    return P.write_sorted_pairs(spark, strict, out, num_files=1, mode="overwrite")
 
 
 def pair_sort_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid pairs written as one ordered output (range-split files), k descending, v ascending."""
     out = scratch_path(spark, "pair_sort_valid")
-    return P.sort_pairs(spark, valid_pairs(spark, folder), out)
+    return P.write_sorted_pairs(spark, valid_pairs(spark, folder), out)
 
 
 def pair_sort_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid pairs written as eight range-split, individually ordered files."""
     out = scratch_path(spark, "pair_sort_partitioned")
-    return P.sort_pairs(spark, valid_pairs(spark, folder), out, num_files=8)
+    return P.write_sorted_pairs(spark, valid_pairs(spark, folder), out, num_files=8)
 
 
 def sort_pairs_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid pairs in the alternative order: both numbers ascending."""
     out = scratch_path(spark, "sort_pairs_ascending")
-    return P.sort_pairs(spark, valid_pairs(spark, folder), out, ascending=(True, True))
+    return P.write_sorted_pairs(spark, valid_pairs(spark, folder), out, ascending=(True, True))
 
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,6 +151,16 @@ def fail_on_malformed(parsed: DataFrame, what: str = "line") -> DataFrame:
     return checked.drop("line", "reason")
 
 
+def strict_traffic_records(df: DataFrame, col: str = "line") -> DataFrame:
+    """Every line as ``(msisdn, up, down)``; the job fails on the first malformed line."""
+    return fail_on_malformed(parse_traffic(df, col), "traffic line").select("msisdn", "up", "down")
+
+
+def strict_pair_records(df: DataFrame, col: str = "line") -> DataFrame:
+    """Every line as ``(k, v)``; the job fails on the first malformed line."""
+    return fail_on_malformed(parse_pairs(df, col), "pair line").select("k", "v")
+
+
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """One row per landed line ``(src_file, line_no)``.
 

@@ -79,8 +79,7 @@ def traffic_totals(spark: SparkSession, inputs: str | Iterable[str], output: str
     """Per-subscriber upload, download and total bytes into msisdn-sorted record files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    records = R.fail_on_malformed(R.parse_traffic(read_lines(spark, paths)), "traffic line")
-    totals = TR.traffic_totals(records)
+    totals = TR.traffic_totals(R.strict_traffic_records(read_lines(spark, paths)))
     sinks.write_sharded(totals, output, "msisdn", ["up", "down", "total"], num_shards=num_shards, value_sep=value_sep, mode="overwrite")
 
 
@@ -88,8 +87,7 @@ def traffic_by_area(spark: SparkSession, inputs: str | Iterable[str], output: st
     """Per-subscriber totals delivered as one msisdn-sorted output per home area (``area=<n>/``)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    records = R.fail_on_malformed(R.parse_traffic(read_lines(spark, paths)), "traffic line")
-    totals = TR.traffic_totals_by_area(records)
+    totals = TR.traffic_totals_by_area(R.strict_traffic_records(read_lines(spark, paths)))
     sinks.write_by_area(totals, output, "msisdn", ["up", "down", "total"], value_sep=" ", mode="overwrite")
 
 
@@ -97,5 +95,5 @@ def pair_sort(spark: SparkSession, inputs: str | Iterable[str], output: str, asc
     """Distinct integer pairs in total order as ``k TAB v`` files (one by default)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    pairs = R.fail_on_malformed(R.parse_pairs(read_lines(spark, paths)), "pair line")
+    pairs = R.strict_pair_records(read_lines(spark, paths))
     P.write_sorted_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode="overwrite")

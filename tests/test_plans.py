@@ -42,3 +42,15 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_top_k_per_area_limits_before_the_exchange(spark, sf001):
     p = plan(traffic.top_subscribers_by_area(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_spreading_is_limited_to_small_narrow_tables(spark, sf001, monkeypatch):
+    from logtally.sources import tables
+
+    df = tables.read_table(spark, sf001, "flow_log")
+    assert "REPARTITION_BY_NUM" in plan(df)
+    monkeypatch.setattr(tables, "SPREAD_MAX_BYTES", 0)
+    big = tables.read_table(spark, sf001, "flow_log")
+    assert "REPARTITION_BY_NUM" not in plan(big)
+    landed = tables.read_table(spark, sf001, "landed_files")
+    assert "REPARTITION_BY_NUM" not in plan(landed)

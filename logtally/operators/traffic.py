@@ -25,6 +25,14 @@ def _checked_sum(col: str) -> Column:
     )
 
 
+def _checked_add(a: str, b: str) -> Column:
+    """64-bit ``a + b`` that fails the job on overflow, whatever the session's ANSI setting."""
+    total = F.try_add(F.col(a), F.col(b))
+    return F.when(total.isNotNull(), total).otherwise(
+        F.raise_error(F.lit(f"{a} + {b} leaves the 64-bit range")).cast("bigint")
+    )
+
+
 def traffic_totals(records: DataFrame, key: str = "msisdn", with_lines: bool = False) -> DataFrame:
     """``(msisdn, up, down, total[, lines])``: sums per subscriber, ``total = up + down``.
 
@@ -35,7 +43,7 @@ def traffic_totals(records: DataFrame, key: str = "msisdn", with_lines: bool = F
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("lines"))
     out = records.groupBy(key).agg(*aggs)
-    cols = [key, "up", "down", (F.col("up") + F.col("down")).alias("total")]
+    cols = [key, "up", "down", _checked_add("up", "down").alias("total")]
     if with_lines:
         cols.append("lines")
     return out.select(*cols)

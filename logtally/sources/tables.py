@@ -29,9 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
-    if table_bytes(spark, path) > SPREAD_MAX_BYTES:
+    try:
+        small = table_bytes(spark, path) <= SPREAD_MAX_BYTES
+    except AttributeError:
+        # Sessions without JVM access (Spark Connect) read the table as it is.
         return df
-    return spread(df)
+    return spread(df) if small else df
 
 
 def spread(df: DataFrame) -> DataFrame:

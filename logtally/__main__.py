@@ -1,11 +1,13 @@
 """Command line for the path-to-path jobs.
 
-    python -m logtally word-count IN [IN ...] OUT
-    python -m logtally word-count-space IN [IN ...] OUT
-    python -m logtally event-count IN [IN ...] OUT
-    python -m logtally traffic-totals [--space] IN [IN ...] OUT
-    python -m logtally traffic-by-area IN [IN ...] OUT
-    python -m logtally pair-sort [--ascending] [--files N] IN [IN ...] OUT
+    python -m logtally [--replace] word-count IN [IN ...] OUT
+    python -m logtally [--replace] word-count-space IN [IN ...] OUT
+    python -m logtally [--replace] event-count IN [IN ...] OUT
+    python -m logtally [--replace] traffic-totals [--space] IN [IN ...] OUT
+    python -m logtally [--replace] traffic-by-area IN [IN ...] OUT
+    python -m logtally [--replace] pair-sort [--ascending] [--files N] IN [IN ...] OUT
+
+An existing output folder is refused unless ``--replace`` is given.
 
 Under ``spark-submit`` the session comes from the submit settings; run
 directly, it is a local session.  Exit status: 0 on success, 1 when the job
@@ -20,6 +22,7 @@ import sys
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="logtally", description="Batch jobs over landed text files.")
+    p.add_argument("--replace", action="store_true", help="replace an existing output folder instead of refusing it")
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("word-count", "word-count-space", "event-count", "traffic-by-area"):
         s = sub.add_parser(name)
@@ -49,19 +52,21 @@ def main(argv: list[str] | None = None) -> int:
     from logtally.plans import jobs
 
     spark = SparkSession.builder.appName(f"logtally {args.job}").getOrCreate()
+    mode = "overwrite" if args.replace else "error"
     try:
         if args.job == "word-count":
-            jobs.word_count(spark, inputs, output)
+            jobs.word_count(spark, inputs, output, mode=mode)
         elif args.job == "word-count-space":
-            jobs.word_count_space(spark, inputs, output)
+            jobs.word_count_space(spark, inputs, output, mode=mode)
         elif args.job == "event-count":
-            jobs.event_count(spark, inputs, output)
+            jobs.event_count(spark, inputs, output, mode=mode)
         elif args.job == "traffic-totals":
-            jobs.traffic_totals(spark, inputs, output, value_sep=" " if args.space else "\t")
+            jobs.traffic_totals(spark, inputs, output, value_sep=" " if args.space else "\t", mode=mode)
         elif args.job == "traffic-by-area":
-            jobs.traffic_by_area(spark, inputs, output)
+            jobs.traffic_by_area(spark, inputs, output, mode=mode)
         else:
-            jobs.pair_sort(spark, inputs, output, ascending=(True, True) if args.ascending else (False, True), num_files=args.files)
+            ascending = (True, True) if args.ascending else (False, True)
+            jobs.pair_sort(spark, inputs, output, ascending=ascending, num_files=args.files, mode=mode)
     except Exception as e:
         print(f"{args.job} failed: {e}", file=sys.stderr)
         return 1

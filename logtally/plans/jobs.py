@@ -3,21 +3,20 @@
 These are the complete jobs a team schedules: read landed text files, parse
 or tokenise, aggregate, and deliver record files.
 
-==================  ====================================  ==========================
-job                 output lines                          existing output path
-==================  ====================================  ==========================
-word_count          ``word TAB n``, sorted                refused
-word_count_space    ``token TAB n``, sorted               refused
-event_count         ``event TAB n``, sorted               refused
-traffic_totals      ``msisdn TAB up TAB down TAB total``  replaced
-traffic_totals_sp   ``msisdn TAB up down total``          replaced
-traffic_by_area     ``msisdn TAB up down total`` per area replaced
-pair_sort           ``k TAB v``, k desc then v asc        replaced
-==================  ====================================  ==========================
-
-Traffic and pair jobs validate every line and fail, leaving no part files,
-on the first malformed one.  An output path that holds one of the inputs is
-rejected before anything is read or deleted.
+* ``word_count``: ``word TAB n`` lines, sorted by word;
+* ``word_count_space``: ``token TAB n`` lines, sorted by token;
+* ``event_count``: ``event TAB n`` lines, sorted by event;
+* ``traffic_totals``: ``msisdn TAB up TAB down TAB total`` (or ``msisdn TAB
+  up down total``) lines, sorted by msisdn;
+* ``traffic_by_area``: ``msisdn TAB up down total`` lines, one sorted output
+  per home area;
+* ``pair_sort``: ``k TAB v`` lines, k descending then v ascending.
+
+Every job refuses an existing output path unless the caller passes
+``mode="overwrite"``, which replaces it.  Traffic and pair jobs validate
+every line and fail on the first malformed one, writing no part files.  An
+output path that holds one of the inputs is rejected before anything is read
+or replaced.
 """
 
 from __future__ import annotations
@@ -54,46 +53,53 @@ def _check_output(spark: SparkSession, inputs: list[str], output: str) -> None:
             raise ValueError(f"output path {output} holds input {i}")
 
 
-def word_count(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1) -> None:
+def word_count(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1, mode: str = "error") -> None:
     """Count whitespace-delimited words of text files into sorted ``word TAB n`` files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    sinks.write_sharded(T.word_count(read_lines(spark, paths)), output, "word", ["n"], num_shards=num_shards)
+    sinks.write_sharded(T.word_count(read_lines(spark, paths)), output, "word", ["n"], num_shards=num_shards, mode=mode)
 
 
-def word_count_space(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1) -> None:
+def word_count_space(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1, mode: str = "error") -> None:
     """Count single-space-cut tokens of text files into sorted ``token TAB n`` files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    sinks.write_sharded(T.word_count_space(read_lines(spark, paths)), output, "word", ["n"], num_shards=num_shards)
+    sinks.write_sharded(T.word_count_space(read_lines(spark, paths)), output, "word", ["n"], num_shards=num_shards, mode=mode)
 
 
-def event_count(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1) -> None:
+def event_count(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1, mode: str = "error") -> None:
     """Count log lines per leading event name into sorted ``event TAB n`` files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    sinks.write_sharded(T.event_count(read_lines(spark, paths)), output, "event", ["n"], num_shards=num_shards)
+    sinks.write_sharded(T.event_count(read_lines(spark, paths)), output, "event", ["n"], num_shards=num_shards, mode=mode)
 
 
-def traffic_totals(spark: SparkSession, inputs: str | Iterable[str], output: str, value_sep: str = "\t", num_shards: int = 1) -> None:
+def traffic_totals(spark: SparkSession, inputs: str | Iterable[str], output: str, value_sep: str = "\t", num_shards: int = 1, mode: str = "error") -> None:
     """Per-subscriber upload, download and total bytes into msisdn-sorted record files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
     totals = TR.traffic_totals(R.strict_traffic_records(read_lines(spark, paths)))
-    sinks.write_sharded(totals, output, "msisdn", ["up", "down", "total"], num_shards=num_shards, value_sep=value_sep, mode="overwrite")
+    sinks.write_sharded(totals, output, "msisdn", ["up", "down", "total"], num_shards=num_shards, value_sep=value_sep, mode=mode)
 
 
-def traffic_by_area(spark: SparkSession, inputs: str | Iterable[str], output: str) -> None:
+def traffic_by_area(spark: SparkSession, inputs: str | Iterable[str], output: str, mode: str = "error") -> None:
     """Per-subscriber totals delivered as one msisdn-sorted output per home area (``area=<n>/``)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
     totals = TR.traffic_totals_by_area(R.strict_traffic_records(read_lines(spark, paths)))
-    sinks.write_by_area(totals, output, "msisdn", ["up", "down", "total"], value_sep=" ", mode="overwrite")
+    sinks.write_by_area(totals, output, "msisdn", ["up", "down", "total"], value_sep=" ", mode=mode)
 
 
-def pair_sort(spark: SparkSession, inputs: str | Iterable[str], output: str, ascending: tuple[bool, bool] = (False, True), num_files: int = 1) -> None:
+def pair_sort(
+    spark: SparkSession,
+    inputs: str | Iterable[str],
+    output: str,
+    ascending: tuple[bool, bool] = (False, True),
+    num_files: int = 1,
+    mode: str = "error",
+) -> None:
     """Distinct integer pairs in total order as ``k TAB v`` files (one by default)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
     pairs = R.strict_pair_records(read_lines(spark, paths))
-    P.write_sorted_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode="overwrite")
+    P.write_sorted_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode=mode)

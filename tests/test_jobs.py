@@ -58,7 +58,9 @@ def test_traffic_jobs(spark, tmp_dir):
         "18\t1\t1\t2",
         "18600000001\t11\t22\t33",
     ]
-    jobs.traffic_totals(spark, src, tab, value_sep=" ")
+    with pytest.raises(Exception):
+        jobs.traffic_totals(spark, src, tab, value_sep=" ")
+    jobs.traffic_totals(spark, src, tab, value_sep=" ", mode="overwrite")
     assert _read_all(tab)[0] == "13600000003\t3000000000 1 3000000001"
     areas = os.path.join(tmp_dir, "areas")
     jobs.traffic_by_area(spark, src, areas)
@@ -67,7 +69,7 @@ def test_traffic_jobs(spark, tmp_dir):
     before = _read_all(tab)
     bad = _write(os.path.join(tmp_dir, "bad", "flow.dat"), data + "x 1.5 2\n")
     with pytest.raises(Exception, match="malformed traffic line"):
-        jobs.traffic_totals(spark, bad, tab)
+        jobs.traffic_totals(spark, bad, tab, mode="overwrite")
     assert _read_all(tab) == before
     fresh = os.path.join(tmp_dir, "fresh")
     with pytest.raises(Exception, match="malformed traffic line"):
@@ -81,7 +83,7 @@ def test_pair_sort_job(spark, tmp_dir):
     jobs.pair_sort(spark, src, out)
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     assert _read_all(out) == ["10\t1", "9\t2", "9\t10", "5\t0", "5\t4294967296", "-1\t0"]
-    jobs.pair_sort(spark, src, out, ascending=(True, True), num_files=3)
+    jobs.pair_sort(spark, src, out, ascending=(True, True), num_files=3, mode="overwrite")
     assert _read_all(out) == ["-1\t0", "5\t0", "5\t4294967296", "9\t2", "9\t10", "10\t1"]
 
 

@@ -21,14 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType
 
-from logtally.functions.text import split_text_lines
-
 from logtally._shipping import ship_with_tasks
+from logtally.functions.text import split_text_lines
 
 ship_with_tasks(__name__)
 
 
-
 def file_name(path: str | Column) -> Column:
     """The part of the path after its last ``/``."""
     c = F.col(path) if isinstance(path, str) else path
@@ -91,9 +89,9 @@ def gunzip(content: pd.Series) -> pd.Series:
 def decoded_text(path: str | Column = "path", content: str | Column = "content") -> Column:
     """File content as text: ``.gz`` decompressed, UTF-8 decoded, a leading byte-order mark dropped.
 
-    Each maximal invalid UTF-8 subpart becomes U+FFFD.  Only files whose path
-    ends in ``.gz`` go through the Python decompressor; all other content
-    stays in the JVM.
+    Each maximal invalid UTF-8 subpart becomes U+FFFD; a ``.gz`` file that is
+    not valid gzip has no text.  Only files whose path ends in ``.gz`` go
+    through the Python decompressor; all other content stays in the JVM.
     """
     p = F.col(path) if isinstance(path, str) else path
     c = F.col(content) if isinstance(content, str) else content

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.functions.areas import home_area
 from logtally.operators import records as R
 from logtally.operators import text as T
+from logtally.operators import traffic as TR
 from logtally.operators.joins import join_lookup
 from logtally.sinks import tables
 
@@ -45,11 +46,24 @@ def run_until_caught_up(*queries: StreamingQuery) -> None:
             raise err
 
 
+def _persisted(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run a micro-batch sink on the persisted batch, so several writes do not recompute the stream."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None, once: bool = True) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     if sink is not None:
-        return w.foreachBatch(sink).start()
+        return w.foreachBatch(_persisted(sink)).start()
     return w.format("parquet").option("path", path).start()
 
 
@@ -95,19 +109,10 @@ def traffic_totals(lines: DataFrame, table_path: str, quarantine_path: str, chec
     spark = lines.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bad = batch.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            deltas = batch.where(F.col("reason").isNull()).groupBy("msisdn").agg(
-                F.sum("up").alias("up"),
-                F.sum("down").alias("down"),
-                (F.sum("up") + F.sum("down")).alias("total"),
-                F.count(F.lit(1)).alias("lines"),
-            )
-            tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
-        finally:
-            batch.unpersist()
+        bad = batch.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        deltas = TR.traffic_totals(batch.where(F.col("reason").isNull()), with_lines=True)
+        tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
 
     return _start(deduped, checkpoint, "append", sink, once=once)
 
@@ -179,10 +184,7 @@ def merge_landed_totals(deliveries: DataFrame, flow: DataFrame, table_path: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = R.dedupe_lines(R.valid_only(R.parse_traffic(lines_of_files(flow, batch))))
-        deltas = valid.groupBy("msisdn").agg(
-            F.sum("up").alias("up"), F.sum("down").alias("down"),
-            (F.sum("up") + F.sum("down")).alias("total"), F.count(F.lit(1)).alias("lines"),
-        )
+        deltas = TR.traffic_totals(valid, with_lines=True)
         tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
         batch.select("src_file", "delivery_id", "landed_at").write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}")
 

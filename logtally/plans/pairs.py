@@ -61,7 +61,7 @@ def pair_ingest_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pairs written as one ``k TAB v`` file, k descending then v ascending; fails on a malformed line."""
-    strict = R.fail_on_malformed(R.parse_pairs(_pairs(spark, folder)), "pair line")
+    strict = R.strict_pair_records(_pairs(spark, folder))
     out = scratch_path(spark, "pair_sort_report")
     return P.write_sorted_pairs(spark, strict, out, num_files=1, mode="overwrite")
 

@@ -117,14 +117,9 @@ def landed_traffic(flow: DataFrame) -> DataFrame:
     return R.dedupe_lines(R.valid_only(R.parse_traffic(flow)))
 
 
-def strict_traffic(flow: DataFrame) -> DataFrame:
-    """Every traffic row typed; the job fails on the first malformed line."""
-    return R.fail_on_malformed(R.parse_traffic(flow), "traffic line")
-
-
 def parse_traffic_strict(spark: SparkSession, folder: str) -> DataFrame:
     """All traffic lines as ``(msisdn, up, down)``, failing on any malformed line."""
-    return strict_traffic(_flow(spark, folder)).select("msisdn", "up", "down")
+    return R.strict_traffic_records(_flow(spark, folder))
 
 
 def assign_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +129,7 @@ def assign_area(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals_report(spark: SparkSession, folder: str, name: str, value_sep: str) -> DataFrame:
-    totals = TR.traffic_totals(strict_traffic(_flow(spark, folder)))
+    totals = TR.traffic_totals(R.strict_traffic_records(_flow(spark, folder)))
     out = scratch_path(spark, name)
     sinks.write_sharded(totals, out, "msisdn", ["up", "down", "total"], num_shards=1, value_sep=value_sep, mode="overwrite")
     back = sinks.read_records(spark, out, ["up", "down", "total"], value_sep)
@@ -155,7 +150,7 @@ def traffic_report_space(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_by_area_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-subscriber sums written as one key-sorted ``msisdn TAB up down total`` output per home area."""
-    totals = TR.traffic_totals_by_area(strict_traffic(_flow(spark, folder)))
+    totals = TR.traffic_totals_by_area(R.strict_traffic_records(_flow(spark, folder)))
     out = scratch_path(spark, "traffic_by_area_report")
     sinks.write_by_area(totals, out, "msisdn", ["up", "down", "total"], value_sep=" ", mode="overwrite")
     back = sinks.read_by_area(spark, out, ["up", "down", "total"], " ")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.areas import home_area
@@ -89,6 +89,15 @@ AREA_HOURLY_ANOMALIES_SQL = VALID_FLOW_CTE + _FILES_CTE + """
 SELECT *, CASE WHEN ratio >= 1 THEN 'high' ELSE 'low' END AS direction
 FROM flagged WHERE ratio >= 3.0 OR ratio <= 1.0 / 3.0
 """
+SUBSCRIBER_DAILY_GROWTH_SQL = VALID_FLOW_CTE + _FILES_CTE + """
+, daily AS (
+  SELECT CAST(timezone('UTC', fi.period_start) AS DATE) AS day, l.msisdn, (sum(l.up) + sum(l.down))::BIGINT AS total
+  FROM landed l JOIN files fi ON l.src_file = fi.src_file GROUP BY 1, 2
+)
+SELECT d.day, d.msisdn, d.total, p.total AS prev_total,
+       coalesce(d.total > 0 AND p.total > 0 AND (d.total >= p.total * 3.0 OR p.total >= d.total * 3.0), false) AS jump
+FROM daily d LEFT JOIN daily p ON p.msisdn = d.msisdn AND p.day = d.day - INTERVAL 1 DAY
+"""
 TRAFFIC_DAILY_UPSERT_SQL = VALID_FLOW_CTE + _FILES_CTE + """
 SELECT CAST(timezone('UTC', fi.period_start) AS DATE) AS day, l.msisdn, sum(l.up)::BIGINT AS up,
        sum(l.down)::BIGINT AS down, (sum(l.up) + sum(l.down))::BIGINT AS total, count(*) AS lines
@@ -203,6 +212,24 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     return per.select("day", "msisdn", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
 
 
+def subscriber_daily_growth(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Per subscriber and covered day: total, the previous calendar day's total and whether it jumped.
+
+    ``jump`` is true when both days are positive and one is at least
+    ``factor`` times the other; without traffic on the previous day
+    ``prev_total`` is null.  Daily totals come first, so the per-subscriber
+    window sees at most one row per day, however busy the subscriber.
+    """
+    daily = daily_totals(listed_landed_traffic(spark, folder)).select("day", "msisdn", "total")
+    w = Window.partitionBy("msisdn").orderBy("day")
+    prev_day = F.lag("day").over(w)
+    prev_total = F.when(F.date_add(prev_day, 1) == F.col("day"), F.lag("total").over(w))
+    out = daily.select("day", "msisdn", "total", prev_total.alias("prev_total"))
+    both = (F.col("total") > 0) & (F.col("prev_total") > 0)
+    jumped = (F.col("total") >= F.col("prev_total") * factor) | (F.col("prev_total") >= F.col("total") * factor)
+    return out.withColumn("jump", F.coalesce(both & jumped, F.lit(False)))
+
+
 def upsert_daily_totals(lines: DataFrame, table_path: str, days: list | None = None) -> None:
     """Write per-day totals into a table partitioned by ``day``, replacing the days processed.
 

@@ -209,3 +209,22 @@ def test_file_tree_loads_write_bytes_once(spark, tmp_dir):
     load_tree_increment(spark, spark.createDataFrame(second, schema), table)
     second_load = spark.read.parquet(os.path.join(table, "loads", "load=1"))
     assert [r.path for r in second_load.collect()] == ["/c"]
+
+
+def test_traffic_totals_survive_a_stop_at_any_point(spark, sf0001, dirs):
+    import time
+
+    flow = spark.read.parquet(os.path.join(sf0001, "flow_log.parquet"))
+    _land(spark, flow, dirs["landing"], list(range(6)), 6, "flow")
+    stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
+    running = J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"], once=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and (running.lastProgress is None or running.lastProgress["batchId"] < 1):
+        time.sleep(0.2)
+    running.stop()
+    stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
+    J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
+    got = tables.read_latest(spark, dirs["out"], "msisdn string, up bigint, down bigint, total bigint, lines bigint")
+    assert_same(got, sf0001, traffic_plans.TRAFFIC_TOTALS_DEDUP_SQL)
+    bad = spark.read.parquet(dirs["quarantine"]).select("src_file", "line_no", "line", "reason")
+    assert_same(bad, sf0001, traffic_plans.FLOW_QUARANTINE_REPORT_SQL)

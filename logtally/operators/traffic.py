@@ -9,6 +9,8 @@ per-subscriber aggregate so that the lookup runs once per subscriber.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,7 +131,10 @@ def hot_subscribers(records: DataFrame, threshold: float = 0.005, key: str = "ms
     checkpoint_root(records.sparkSession)
     per_sub = per_sub.checkpoint(eager=True)
     n = per_sub.agg(F.sum("lines")).first()[0] or 0
-    return per_sub.where(F.col("lines") >= F.lit(threshold * n)).select(
+    share = Fraction(threshold).limit_denominator(1_000_000_000)
+    # Exact integer test of lines >= threshold * n, free of float rounding at the boundary.
+    reaches = F.col("lines") * F.lit(share.denominator) >= F.lit(share.numerator * n)
+    return per_sub.where(reaches).select(
         key, "lines", (F.col("lines") / F.lit(n)).cast("double").alias("share"), "total"
     )
 

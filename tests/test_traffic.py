@@ -180,3 +180,11 @@ def test_overflow_fails_without_ansi(spark):
             TR.traffic_totals(R.valid_only(R.parse_traffic(df))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_hot_share_boundary_is_exact(spark):
+    # 29 lines of one made-up subscriber out of 5800: exactly 0.5 percent.
+    lines = ["a 1 1"] * 29 + [f"b{i} 1 1" for i in range(5771)]
+    df = spark.createDataFrame([("f", i + 1, ln) for i, ln in enumerate(lines)], "src_file string, line_no bigint, line string")
+    hot = {r.msisdn: r.lines for r in TR.hot_subscribers(R.valid_only(R.parse_traffic(df)), threshold=0.005).collect()}
+    assert hot == {"a": 29}

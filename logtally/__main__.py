@@ -7,7 +7,9 @@
     python -m logtally [--replace] traffic-by-area IN [IN ...] OUT
     python -m logtally [--replace] pair-sort [--ascending] [--files N] IN [IN ...] OUT
 
-An existing output folder is refused unless ``--replace`` is given.
+An existing output folder is refused unless ``--replace`` is given; a
+malformed traffic or pair line fails the job unless ``--skip-malformed`` is
+given.
 
 Under ``spark-submit`` the session comes from the submit settings; run
 directly, it is a local session.  Exit status: 0 on success, 1 when the job
@@ -23,6 +25,7 @@ import sys
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="logtally", description="Batch jobs over landed text files.")
     p.add_argument("--replace", action="store_true", help="replace an existing output folder instead of refusing it")
+    p.add_argument("--skip-malformed", action="store_true", help="leave malformed traffic or pair lines out instead of failing")
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("word-count", "word-count-space", "event-count", "traffic-by-area"):
         s = sub.add_parser(name)
@@ -61,12 +64,15 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "event-count":
             jobs.event_count(spark, inputs, output, mode=mode)
         elif args.job == "traffic-totals":
-            jobs.traffic_totals(spark, inputs, output, value_sep=" " if args.space else "\t", mode=mode)
+            sep = " " if args.space else "\t"
+            jobs.traffic_totals(spark, inputs, output, value_sep=sep, mode=mode, skip_malformed=args.skip_malformed)
         elif args.job == "traffic-by-area":
-            jobs.traffic_by_area(spark, inputs, output, mode=mode)
+            jobs.traffic_by_area(spark, inputs, output, mode=mode, skip_malformed=args.skip_malformed)
         else:
             ascending = (True, True) if args.ascending else (False, True)
-            jobs.pair_sort(spark, inputs, output, ascending=ascending, num_files=args.files, mode=mode)
+            jobs.pair_sort(
+                spark, inputs, output, ascending=ascending, num_files=args.files, mode=mode, skip_malformed=args.skip_malformed
+            )
     except Exception as e:
         print(f"{args.job} failed: {e}", file=sys.stderr)
         return 1

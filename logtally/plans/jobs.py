@@ -14,7 +14,8 @@ or tokenise, aggregate, and deliver record files.
 
 Every job refuses an existing output path unless the caller passes
 ``mode="overwrite"``, which replaces it.  Traffic and pair jobs validate
-every line and fail on the first malformed one, writing no part files.  An
+every line and fail on the first malformed one, writing no part files;
+with ``skip_malformed=True`` they leave malformed lines out instead.  An
 output path that holds one of the inputs is rejected before anything is read
 or replaced.
 """
@@ -33,6 +34,13 @@ from logtally.sinks import text as sinks
 from logtally.sources.lines import read_lines
 
 
+def _traffic(spark: SparkSession, paths: list[str], skip_malformed: bool):
+    lines = read_lines(spark, paths)
+    if skip_malformed:
+        return R.valid_only(R.parse_traffic(lines)).select("msisdn", "up", "down")
+    return R.strict_traffic_records(lines)
+
+
 def _paths(inputs: str | Iterable[str]) -> list[str]:
     return [inputs] if isinstance(inputs, str) else list(inputs)
 
@@ -74,19 +82,27 @@ def event_count(spark: SparkSession, inputs: str | Iterable[str], output: str, n
     sinks.write_sharded(T.event_count(read_lines(spark, paths)), output, "event", ["n"], num_shards=num_shards, mode=mode)
 
 
-def traffic_totals(spark: SparkSession, inputs: str | Iterable[str], output: str, value_sep: str = "\t", num_shards: int = 1, mode: str = "error") -> None:
+def traffic_totals(
+    spark: SparkSession,
+    inputs: str | Iterable[str],
+    output: str,
+    value_sep: str = "\t",
+    num_shards: int = 1,
+    mode: str = "error",
+    skip_malformed: bool = False,
+) -> None:
     """Per-subscriber upload, download and total bytes into msisdn-sorted record files."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    totals = TR.traffic_totals(R.strict_traffic_records(read_lines(spark, paths)))
+    totals = TR.traffic_totals(_traffic(spark, paths, skip_malformed))
     sinks.write_sharded(totals, output, "msisdn", ["up", "down", "total"], num_shards=num_shards, value_sep=value_sep, mode=mode)
 
 
-def traffic_by_area(spark: SparkSession, inputs: str | Iterable[str], output: str, mode: str = "error") -> None:
+def traffic_by_area(spark: SparkSession, inputs: str | Iterable[str], output: str, mode: str = "error", skip_malformed: bool = False) -> None:
     """Per-subscriber totals delivered as one msisdn-sorted output per home area (``area=<n>/``)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    totals = TR.traffic_totals_by_area(R.strict_traffic_records(read_lines(spark, paths)))
+    totals = TR.traffic_totals_by_area(_traffic(spark, paths, skip_malformed))
     sinks.write_by_area(totals, output, "msisdn", ["up", "down", "total"], value_sep=" ", mode=mode)
 
 
@@ -97,9 +113,14 @@ def pair_sort(
     ascending: tuple[bool, bool] = (False, True),
     num_files: int = 1,
     mode: str = "error",
+    skip_malformed: bool = False,
 ) -> None:
     """Distinct integer pairs in total order as ``k TAB v`` files (one by default)."""
     paths = _paths(inputs)
     _check_output(spark, paths, output)
-    pairs = R.strict_pair_records(read_lines(spark, paths))
+    lines = read_lines(spark, paths)
+    if skip_malformed:
+        pairs = R.valid_only(R.parse_pairs(lines)).select("k", "v")
+    else:
+        pairs = R.strict_pair_records(lines)
     P.write_sorted_pairs(spark, pairs, output, ascending=ascending, num_files=num_files, mode=mode)

@@ -71,6 +71,9 @@ def test_traffic_jobs(spark, tmp_dir):
     with pytest.raises(Exception, match="malformed traffic line"):
         jobs.traffic_totals(spark, bad, tab, mode="overwrite")
     assert _read_all(tab) == before
+    lenient = os.path.join(tmp_dir, "lenient")
+    jobs.traffic_totals(spark, bad, lenient, skip_malformed=True)
+    assert _read_all(lenient)[-1] == "18600000001\t11\t22\t33" and len(_read_all(lenient)) == 4
     fresh = os.path.join(tmp_dir, "fresh")
     with pytest.raises(Exception, match="malformed traffic line"):
         jobs.traffic_totals(spark, bad, fresh)
@@ -98,3 +101,4 @@ def test_command_line(spark, tmp_dir):
     assert main(["no-such-job", src, out]) == 2
     bad = _write(os.path.join(tmp_dir, "bad", "pairs.txt"), "1,2\n")
     assert main(["pair-sort", bad, os.path.join(tmp_dir, "cli2")]) == 1
+    assert main(["--skip-malformed", "pair-sort", bad, os.path.join(tmp_dir, "cli3")]) == 0

@@ -54,3 +54,13 @@ def test_spreading_is_limited_to_small_narrow_tables(spark, sf001, monkeypatch):
     assert "REPARTITION_BY_NUM" not in plan(big)
     landed = tables.read_table(spark, sf001, "landed_files")
     assert "REPARTITION_BY_NUM" not in plan(landed)
+
+
+def test_lookup_broadcast_depends_on_measured_size(spark):
+    from logtally.operators import joins
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(i, "x" * 50) for i in range(100)], "k bigint, v string")
+    digits = sum(len(str(i)) for i in range(100))
+    assert joins.lookup_bytes(small) == digits + 100 * 8 + 100 * (50 + 8)
+    assert "BroadcastExchange" in plan(joins.join_lookup(big, small, on="k"))

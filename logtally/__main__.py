@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; return the exit status."""
     try:
         args = _parser().parse_args(argv)
     except SystemExit as e:

@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value when Spark sends them to tasks."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

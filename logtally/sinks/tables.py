@@ -67,6 +67,7 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
 
 
 def read_version(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    """One committed version of a versioned table."""
     return spark.read.parquet(f"{table_path}/v={version}")
 
 
@@ -79,6 +80,7 @@ def read_latest(spark: SparkSession, table_path: str, schema) -> DataFrame:
 
 
 def write_version(df: DataFrame, table_path: str, version: int) -> None:
+    """Write (or rewrite, when a batch is replayed) one version of a versioned table."""
     df.write.mode("overwrite").parquet(f"{table_path}/v={version}")
 
 

@@ -29,6 +29,7 @@ INDEX_SCHEMA = "path string, modified_at timestamp, load bigint"
 
 
 def visible_nonempty(files: DataFrame) -> DataFrame:
+    """Files that are neither hidden nor empty."""
     return files.where(~is_hidden("path") & (F.col("length") > 0))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from logtally._shipping import ship_with_tasks
 from logtally.llm.components import connected_components
 from logtally.llm.prefilter import with_texts
+from logtally.llm.scratch import ScratchTables
 from logtally.llm.words import mix, shingle_set
 from logtally.session import checkpoint_root
 
@@ -30,6 +31,9 @@ ship_with_tasks(__name__)
 # alike with 0.998.
 COLLECTION_KEYS = 10
 KEY_HASHES = 3
+# Minhashes, of 60, that two documents must share before their whole texts are
+# compared across groups; one pair in 10,000 that is just 75% alike shares fewer.
+LEAST_SHARED = 33
 _ROWS = 4096
 
 
@@ -45,70 +49,65 @@ def near_duplicates(
     links where any of its texts does, with the largest ``n_shingles``; rows
     without an id are left out.  Other columns are ignored.
 
-    Documents with the same shingles are first folded into the smallest id.
-    Within a table the documents of one key are compared with the smallest
-    document there, not with each other.  Only keys whose documents are then
-    still in different groups are compared further, across groups, so a large
-    group of copies costs one comparison per member and no link is given up.
+    Documents with the same shingles are first folded into the smallest id,
+    and each other one is compared with the smallest document that shares a
+    key of a small collection.  Only where documents under one key are then
+    still in different groups do the combined tables matter: there each
+    document is compared with one of the lowest and of the highest group, and
+    at last with every document of another group.  A large group of copies so
+    costs about one comparison per member, and no link between groups is given
+    up.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    scratch = ScratchTables(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    schema = "id long, n long, same binary, left array<long>, right array<long>"
-    sketches = texts.mapInArrow(_sketch, schema).checkpoint()
+    schema = "id long, n long, same binary, left array<long>, right array<long>, marks array<int>"
+    sketches = scratch.write(texts.mapInArrow(_sketch, schema))
 
     classes = sketches.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
-    members = sketches.where("n > 0").join(classes, "same")
+    members = sketches.where("n > 0").join(classes, "same").select("id", "n", "first", "left", "right", "marks")
     copies = members.select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
-    keys = _table_keys(members.where("id = first").select("id", "n", "left", "right")).checkpoint()
+    singles = scratch.write(members.where("id = first").drop("first"))
 
-    # First the smallest document that each one meets in any table, then the
-    # smallest of each table whose documents are not yet together, and last
-    # whatever pairs across groups remain.
-    first = keys.groupBy("key").agg(F.min("id").alias("b"))
-    pairs = keys.join(first, "key").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b")).where("a <> b")
+    halves = singles.select("id", F.explode(F.concat("left", "right")).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    pairs = halves.join(shared, "half").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b")).where("a <> b")
     links = copies.unionByName(_alike(pairs, texts, threshold)).checkpoint()
     groups = connected_components(links)
     for pairing in (_with_smallest, _across):
-        apart = _apart(keys, groups).checkpoint()
+        apart = scratch.write(_apart(singles, groups))
         if apart.isEmpty():
             break
-        links = links.unionByName(_alike(pairing(apart, threshold), texts, threshold).checkpoint())
+        links = links.unionByName(_alike(pairing(apart, singles, threshold), texts, threshold).checkpoint())
         groups = connected_components(links)
 
     component = F.coalesce("component", "id")
-    return (
-        sketches.groupBy("id")
-        .agg(F.max("n").alias("n_shingles"))
-        .join(groups, "id", "left")
-        .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    sizes = sketches.groupBy("id").agg(F.max("n").alias("n_shingles")).checkpoint()
+    scratch.clear()
+    return sizes.join(groups, "id", "left").select(
+        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
     )
 
 
-def _table_keys(sketches: DataFrame) -> DataFrame:
-    """``id, n, key`` for each table in which a document can meet another.
+def _apart(singles: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key, id, n, component`` for each table in which a document meets another group.
 
-    A key of one collection that only one document has can't lead to a meeting
-    in any of its tables, so those go before the two collections are combined.
+    A key of one collection that only one group has can't lead to such a
+    meeting, so those go before the two collections are combined.
     """
-    halves = []
-    for side in ("left", "right"):
-        half = sketches.select("id", "n", F.explode(side).alias(side))
-        shared = half.groupBy(side).agg(F.count("*").alias("c")).where("c > 1").select(side)
-        halves.append(half.join(shared, side))
-    keys = halves[0].join(halves[1].drop("n"), "id").select("id", "n", F.xxhash64("left", "right").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
-    return keys.join(shared, "key").select("id", "n", "key")
+    known = singles.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
+    def meeting(rows: DataFrame, key: str) -> DataFrame:
+        mixed = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return rows.join(mixed.select(key), key)
 
-def _apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key, id, n, component`` of the tables' keys whose documents are in several groups."""
-    known = keys.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return known.join(mixed.select("key"), "key")
+    left = meeting(known.select("id", "n", "component", F.explode("left").alias("one")), "one")
+    right = meeting(known.select("id", "component", F.explode("right").alias("other")), "other").drop("component")
+    return meeting(left.join(right, "id").select("id", "n", "component", F.xxhash64("one", "other").alias("key")), "key")
 
 
-def _with_smallest(apart: DataFrame, threshold: int) -> DataFrame:
+def _with_smallest(apart: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
     """Each document with one document of the lowest and of the highest group under its key."""
     ends = apart.groupBy("key").agg(
         F.min(F.struct("component", "id", "n")).alias("low"), F.max(F.struct("component", "id", "n")).alias("high")
@@ -122,15 +121,20 @@ def _with_smallest(apart: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def _across(apart: DataFrame, threshold: int) -> DataFrame:
-    """Every two documents under one key that are in different groups."""
-    one, other = apart.alias("one"), apart.alias("other")
-    wanted = (F.col("one.key") == F.col("other.key")) & (F.col("one.component") < F.col("other.component"))
-    return (
-        one.join(other, wanted & _sizes_allow(F.col("one.n"), F.col("other.n"), threshold))
-        .select(F.col("other.id").alias("a"), F.col("one.id").alias("b"))
-        .distinct()
-    )
+def _across(apart: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
+    """Every two documents that meet in a table and are in different groups, each pair once."""
+    rows = apart.join(singles.select("id", "left", "right", "marks"), "id")
+    one, other = rows.alias("one"), rows.alias("other")
+    # Of all tables in which the two meet, the first one counts.
+    common = [F.array_intersect(f"one.{side}", f"other.{side}")[0] for side in ("left", "right")]
+    return one.join(
+        other,
+        (F.col("one.key") == F.col("other.key"))
+        & (F.col("one.component") < F.col("other.component"))
+        & _sizes_allow(F.col("one.n"), F.col("other.n"), threshold)
+        & (F.xxhash64(*common) == F.col("one.key"))
+        & (F.size(F.array_intersect("one.marks", "other.marks")) >= LEAST_SHARED),
+    ).select(F.col("other.id").alias("a"), F.col("one.id").alias("b"))
 
 
 def _sizes_allow(n, m, threshold: int):
@@ -164,7 +168,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors, terms = steps | np.uint64(1), mix(steps)
     collection = np.arange(2 * COLLECTION_KEYS, dtype=np.uint64)
     for batch in batches:
-        sizes, digests, left, right = [], [], [], []
+        sizes, digests, left, right, marks = [], [], [], [], []
         for text in batch["text"].to_pylist():
             found = shingle_set(text)
             sizes.append(len(found))
@@ -172,6 +176,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(found):
                 left.append([])
                 right.append([])
+                marks.append([])
                 continue
             lowest = np.full(count, np.iinfo(np.uint64).max, np.uint64)
             for at in range(0, len(found), _ROWS):
@@ -182,8 +187,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = keys.view(np.int64)
             left.append(keys[:COLLECTION_KEYS])
             right.append(keys[COLLECTION_KEYS:])
+            marks.append(mix(lowest + steps).astype(np.uint32).view(np.int32))
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(left, longs), pa.array(right, longs)],
-            names=["id", "n", "same", "left", "right"],
+            [
+                batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                pa.array(left, longs), pa.array(right, longs), pa.array(marks, pa.list_(pa.int32())),
+            ],
+            names=["id", "n", "same", "left", "right", "marks"],
         )

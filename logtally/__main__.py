@@ -29,9 +29,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("word-count", "word-count-space", "event-count", "traffic-by-area"):
         s = sub.add_parser(name)
+        if name != "traffic-by-area":
+            s.add_argument("--files", type=int, default=1, help="number of sorted output files, each key in one of them")
         s.add_argument("paths", nargs="+", help="input files, folders or globs, then the output folder")
     s = sub.add_parser("traffic-totals")
     s.add_argument("--space", action="store_true", help="separate up, down and total by spaces instead of TABs")
+    s.add_argument("--files", type=int, default=1, help="number of sorted output files, each subscriber in one of them")
     s.add_argument("paths", nargs="+")
     s = sub.add_parser("pair-sort")
     s.add_argument("--ascending", action="store_true", help="both numbers ascending instead of first descending")
@@ -59,14 +62,16 @@ def main(argv: list[str] | None = None) -> int:
     mode = "overwrite" if args.replace else "error"
     try:
         if args.job == "word-count":
-            jobs.word_count(spark, inputs, output, mode=mode)
+            jobs.word_count(spark, inputs, output, num_shards=args.files, mode=mode)
         elif args.job == "word-count-space":
-            jobs.word_count_space(spark, inputs, output, mode=mode)
+            jobs.word_count_space(spark, inputs, output, num_shards=args.files, mode=mode)
         elif args.job == "event-count":
-            jobs.event_count(spark, inputs, output, mode=mode)
+            jobs.event_count(spark, inputs, output, num_shards=args.files, mode=mode)
         elif args.job == "traffic-totals":
             sep = " " if args.space else "\t"
-            jobs.traffic_totals(spark, inputs, output, value_sep=sep, mode=mode, skip_malformed=args.skip_malformed)
+            jobs.traffic_totals(
+                spark, inputs, output, value_sep=sep, num_shards=args.files, mode=mode, skip_malformed=args.skip_malformed
+            )
         elif args.job == "traffic-by-area":
             jobs.traffic_by_area(spark, inputs, output, mode=mode, skip_malformed=args.skip_malformed)
         else:

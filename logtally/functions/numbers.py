@@ -29,3 +29,19 @@ def strict_long(field: str | Column) -> Column:
 def is_strict_long(field: str | Column) -> Column:
     """True when the field is a strict 64-bit integer; false (never null) otherwise."""
     return F.coalesce(strict_long(field).isNotNull(), F.lit(False))
+
+
+def wide_sum(value: str | Column) -> Column:
+    """Sum as a 38-digit number: no order of the rows makes a running sum overflow."""
+    return F.sum(_col(value).cast("decimal(28,0)"))
+
+
+def as_long(total: Column, what: str = "a sum") -> Column:
+    """A wide total as a bigint; one outside the 64-bit range fails the job, a null stays null."""
+    fits = total.isNull() | total.between(F.lit(str(-(1 << 63))).cast("decimal(38,0)"), F.lit(str((1 << 63) - 1)).cast("decimal(38,0)"))
+    return F.when(fits, total.cast("bigint")).otherwise(F.raise_error(F.lit(f"{what} leaves the 64-bit range")).cast("bigint"))
+
+
+def exact_sum(value: str | Column) -> Column:
+    """64-bit sum that is delivered whenever it fits, whatever the running sums, and else fails the job."""
+    return as_long(wide_sum(value), f"sum of {value}" if isinstance(value, str) else "a sum")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.numbers import exact_sum, wide_sum
 from logtally.functions.time import utc_day
 from logtally.operators.joins import join_lookup
 
@@ -115,13 +116,13 @@ def collector_volume(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     per_file = parsed.groupBy("src_file").agg(
         F.count(F.when(ok, F.lit(1))).alias("lines"),
         F.count(F.when(~ok, F.lit(1))).alias("bad_lines"),
-        F.sum(F.when(ok, F.col("up"))).alias("up"),
-        F.sum(F.when(ok, F.col("down"))).alias("down"),
+        wide_sum(F.when(ok, F.col("up"))).alias("up"),
+        wide_sum(F.when(ok, F.col("down"))).alias("down"),
     )
     per_file = join_lookup(per_file, files.select("src_file", "collector", "day"), on="src_file", how="inner")
     sums = per_file.groupBy("collector", "day").agg(
         F.sum("lines").alias("lines"), F.sum("bad_lines").alias("bad_lines"),
-        F.sum("up").alias("up"), F.sum("down").alias("down"),
+        exact_sum("up").alias("up"), exact_sum("down").alias("down"),
     )
     out = per_day.join(sums, ["collector", "day"], "left")
     return out.select(

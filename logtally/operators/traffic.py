@@ -15,18 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.areas import OTHER_AREA, home_area, number_prefix
+from logtally.functions.numbers import as_long, exact_sum, wide_sum
 from logtally.operators.joins import join_lookup
 from logtally.session import checkpoint_root
 
 
-def _checked_sum(col: str) -> Column:
-    """64-bit sum that fails the job on overflow, whatever the session's ANSI setting."""
-    total = F.try_sum(col)
-    return F.when(total.isNotNull(), total).otherwise(
-        F.raise_error(F.lit(f"sum of {col} leaves the 64-bit range")).cast("bigint")
-    )
-
-
 def _checked_add(a: str, b: str) -> Column:
     """64-bit ``a + b`` that fails the job on overflow, whatever the session's ANSI setting."""
     total = F.try_add(F.col(a), F.col(b))
@@ -38,10 +31,9 @@ def _checked_add(a: str, b: str) -> Column:
 def traffic_totals(records: DataFrame, key: str = "msisdn", with_lines: bool = False) -> DataFrame:
     """``(msisdn, up, down, total[, lines])``: sums per subscriber, ``total = up + down``.
 
-    Sums are 64-bit and an overflowing sum fails the job instead of
-    wrapping; ``total`` is computed after the aggregate.
+    Sums are exact, and one outside the 64-bit range fails the job; ``total`` is computed after the aggregate.
     """
-    aggs = [_checked_sum("up").alias("up"), _checked_sum("down").alias("down")]
+    aggs = [exact_sum("up").alias("up"), exact_sum("down").alias("down")]
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("lines"))
     out = records.groupBy(key).agg(*aggs)
@@ -94,15 +86,15 @@ def area_summary(records: DataFrame, key: str = "msisdn") -> DataFrame:
     count of the per-subscriber aggregate.
     """
     per_sub = records.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
+        F.count(F.lit(1)).alias("lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
     )
     per_area = assign_area(per_sub, key).groupBy("area").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.sum("lines").alias("lines"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
+        exact_sum("up").alias("up"),
+        exact_sum("down").alias("down"),
     )
-    return per_area.select("area", "subscribers", "lines", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+    return per_area.select("area", "subscribers", "lines", "up", "down", _checked_add("up", "down").alias("total"))
 
 
 def top_subscribers_by_area(records: DataFrame, k: int = 10, key: str = "msisdn") -> DataFrame:
@@ -126,7 +118,7 @@ def hot_subscribers(records: DataFrame, threshold: float = 0.005, key: str = "ms
     filter then runs on the checkpoint, so the input is scanned once.
     """
     per_sub = records.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"), (F.sum("up") + F.sum("down")).alias("total")
+        F.count(F.lit(1)).alias("lines"), as_long(wide_sum("up") + wide_sum("down")).alias("total")
     )
     checkpoint_root(records.sparkSession)
     per_sub = per_sub.checkpoint(eager=True)
@@ -146,13 +138,13 @@ def unknown_prefixes(records: DataFrame, areas: DataFrame, key: str = "msisdn")
     broadcast) dictionary then runs on subscribers, not on lines.
     """
     per_sub = records.groupBy(key).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
+        F.count(F.lit(1)).alias("lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
     ).withColumn("prefix", number_prefix(key))
     unknown = join_lookup(per_sub, areas.select("prefix").distinct(), on="prefix", how="left_anti")
     return unknown.groupBy("prefix").agg(
         F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("subscribers"),
-        (F.sum("up") + F.sum("down")).alias("total"),
+        as_long(wide_sum("up") + wide_sum("down")).alias("total"),
     )
 
 

@@ -54,11 +54,17 @@ def _check_output(spark: SparkSession, inputs: list[str], output: str) -> None:
         path = jvm.org.apache.hadoop.fs.Path(p)
         return path.getFileSystem(conf).makeQualified(path).toString().rstrip("/")
 
+    def matched(p: str) -> list[str]:
+        """The paths that a pattern stands for now."""
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        found = path.getFileSystem(conf).globStatus(path)
+        return [s.getPath().toString().rstrip("/") for s in found or ()]
+
     out = qualified(output)
     for i in inputs:
-        q = qualified(i)
-        if q == out or q.startswith(out + "/"):
-            raise ValueError(f"output path {output} holds input {i}")
+        for q in [qualified(i), *matched(i)]:
+            if q == out or q.startswith(out + "/"):
+                raise ValueError(f"output path {output} holds input {i}")
 
 
 def word_count(spark: SparkSession, inputs: str | Iterable[str], output: str, num_shards: int = 1, mode: str = "error") -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.areas import home_area
+from logtally.functions.numbers import exact_sum, wide_sum
 from logtally.functions.time import utc_day
 from logtally.operators import landing as L
 from logtally.operators import records as R
@@ -169,13 +170,13 @@ def traffic_hourly_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Per covered hour and home area: lines, distinct subscribers, up and down."""
     lines = listed_landed_traffic(spark, folder)
     per_sub = lines.groupBy("period_start", "msisdn").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
+        F.count(F.lit(1)).alias("lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
     )
     per_area = per_sub.withColumn("area", home_area("msisdn")).groupBy("period_start", "area").agg(
         F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("subscribers"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
+        exact_sum("up").alias("up"),
+        exact_sum("down").alias("down"),
     )
     return per_area.select("period_start", "area", "lines", "subscribers", "up", "down")
 
@@ -207,7 +208,7 @@ def area_hourly_anomalies(spark: SparkSession, folder: str, factor: float = 3.0)
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Per (UTC day of the covered hour, msisdn): up, down, total and lines."""
     per = lines.groupBy(utc_day("period_start").alias("day"), "msisdn").agg(
-        F.sum("up").alias("up"), F.sum("down").alias("down"), F.count(F.lit(1)).alias("lines")
+        exact_sum("up").alias("up"), exact_sum("down").alias("down"), F.count(F.lit(1)).alias("lines")
     )
     return per.select("day", "msisdn", "up", "down", (F.col("up") + F.col("down")).alias("total"), "lines")
 

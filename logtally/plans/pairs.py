@@ -28,6 +28,7 @@ PAIR_INGEST_TYPED_SQL = VALID_PAIRS_CTE + "SELECT DISTINCT src_file, line_no, k,
 PAIR_SORT_VALID_SQL = VALID_PAIRS_CTE + """
 SELECT row_number() OVER (ORDER BY k DESC, v ASC) AS pos, k, v FROM (SELECT DISTINCT k, v FROM valid)
 """
+PAIR_SORT_REPORT_SQL = PAIR_SORT_VALID_SQL.replace("number_pairs", "pairs_checked")
 PAIR_SORT_PARTITIONED_SQL = PAIR_SORT_VALID_SQL
 SORT_PAIRS_ASCENDING_SQL = VALID_PAIRS_CTE + """
 SELECT row_number() OVER (ORDER BY k ASC, v ASC) AS pos, k, v FROM (SELECT DISTINCT k, v FROM valid)
@@ -61,7 +62,7 @@ def pair_ingest_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_sort_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pairs written as one ``k TAB v`` file, k descending then v ascending; fails on a malformed line."""
-    strict = R.strict_pair_records(_pairs(spark, folder))
+    strict = R.strict_pair_records(read_table(spark, folder, "pairs_checked"))
     out = scratch_path(spark, "pair_sort_report")
     return P.write_sorted_pairs(spark, strict, out, num_files=1, mode="overwrite")
 

@@ -78,8 +78,7 @@ def flow_file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed traffic rows of each file as its delivery arrives in the manifest stream, exactly once per line."""
     out, ckpt = _paths(spark, "flow_file_stream_ingest")
     deliveries = stream_table(spark, folder, "landed_files")
-    flow = read_table(spark, folder, "flow_log")
-    J.run_until_caught_up(J.ingest_landed_files(deliveries, flow, out, ckpt))
+    J.run_until_caught_up(J.ingest_landed_files(deliveries, lambda: read_table(spark, folder, "flow_log"), out, ckpt))
     return J.read_batches(spark, out, "typed", ["src_file", "line_no", "msisdn", "up", "down"])
 
 
@@ -87,8 +86,7 @@ def traffic_totals_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Per-subscriber totals merged delivery by delivery from the manifest stream, each line once."""
     out, ckpt = _paths(spark, "traffic_totals_incremental")
     deliveries = stream_table(spark, folder, "landed_files")
-    flow = read_table(spark, folder, "flow_log")
-    J.run_until_caught_up(J.merge_landed_totals(deliveries, flow, f"{out}/totals", f"{out}/applied", ckpt))
+    J.run_until_caught_up(J.merge_landed_totals(deliveries, lambda: read_table(spark, folder, "flow_log"), f"{out}/totals", f"{out}/applied", ckpt))
     return tables.read_latest(spark, f"{out}/totals", "msisdn string, up bigint, down bigint, total bigint, lines bigint").select(
         "msisdn", "up", "down", "total", "lines"
     )

@@ -40,6 +40,17 @@ WITH parsed AS (
 )
 """
 
+# The same over the checked log, in which every line is valid and counts.
+_CHECKED_CTE = VALID_FLOW_CTE.replace("flow_log", "flow_checked").replace("SELECT DISTINCT src_file", "SELECT src_file")
+PARSE_TRAFFIC_STRICT_SQL = _CHECKED_CTE + "SELECT msisdn, up, down FROM landed"
+TRAFFIC_REPORT_SQL = _CHECKED_CTE + """
+SELECT msisdn, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total FROM landed GROUP BY msisdn
+"""
+TRAFFIC_BY_AREA_REPORT_SQL = _CHECKED_CTE + """
+SELECT area::INTEGER AS area, msisdn, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM areas GROUP BY area, msisdn
+"""
+
 ASSIGN_AREA_SQL = VALID_FLOW_CTE + """
 SELECT DISTINCT msisdn, CASE substr(msisdn, 1, 3) WHEN '186' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
        WHEN '183' THEN 3 ELSE 5 END::INTEGER AS area FROM valid
@@ -119,7 +130,7 @@ def landed_traffic(flow: DataFrame) -> DataFrame:
 
 def parse_traffic_strict(spark: SparkSession, folder: str) -> DataFrame:
     """All traffic lines as ``(msisdn, up, down)``, failing on any malformed line."""
-    return R.strict_traffic_records(_flow(spark, folder))
+    return R.strict_traffic_records(read_table(spark, folder, "flow_checked"))
 
 
 def assign_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +140,7 @@ def assign_area(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals_report(spark: SparkSession, folder: str, name: str, value_sep: str) -> DataFrame:
-    totals = TR.traffic_totals(R.strict_traffic_records(_flow(spark, folder)))
+    totals = TR.traffic_totals(R.strict_traffic_records(read_table(spark, folder, "flow_checked")))
     out = scratch_path(spark, name)
     sinks.write_sharded(totals, out, "msisdn", ["up", "down", "total"], num_shards=1, value_sep=value_sep, mode="overwrite")
     back = sinks.read_records(spark, out, ["up", "down", "total"], value_sep)
@@ -150,7 +161,7 @@ def traffic_report_space(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_by_area_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-subscriber sums written as one key-sorted ``msisdn TAB up down total`` output per home area."""
-    totals = TR.traffic_totals_by_area(R.strict_traffic_records(_flow(spark, folder)))
+    totals = TR.traffic_totals_by_area(R.strict_traffic_records(read_table(spark, folder, "flow_checked")))
     out = scratch_path(spark, "traffic_by_area_report")
     sinks.write_by_area(totals, out, "msisdn", ["up", "down", "total"], value_sep=" ", mode="overwrite")
     back = sinks.read_by_area(spark, out, ["up", "down", "total"], " ")

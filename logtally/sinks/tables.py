@@ -26,12 +26,12 @@ def write_typed_and_quarantine(parsed: DataFrame, path: str, typed_cols: list[st
 
 def read_typed(spark: SparkSession, path: str, typed_cols: list[str]) -> DataFrame:
     """The valid rows written by ``write_typed_and_quarantine``."""
-    return spark.read.parquet(f"{path}/kind={TYPED}").select(*typed_cols)
+    return spark.read.parquet(path).where(F.col("kind") == TYPED).select(*typed_cols)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The malformed rows written by ``write_typed_and_quarantine``."""
-    return spark.read.parquet(f"{path}/kind={QUARANTINE}")
+    return spark.read.parquet(path).where(F.col("kind") == QUARANTINE).drop("kind")
 
 
 # Versioned snapshot tables ------------------------------------------------

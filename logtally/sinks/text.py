@@ -151,14 +151,16 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
+    # Both sides below must see the same splits, which a second read of the
+    # files would not promise.
+    checkpoint_root(spark)
+    lines = lines.checkpoint(eager=True)
     splits = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
-    # One row per file split: checkpointed, so sizing it for the broadcast
-    # and joining it back do not read the written files again.
-    checkpoint_root(spark)
+    # One row per file split, sized for the broadcast and joined back.
     offsets = offsets.checkpoint(eager=True)
     joined = join_lookup(lines, offsets, on=["_file", "_block"], how="inner")
     pos = F.col("_offset") + (F.col("_id") - F.col("_first")) + F.lit(1)

@@ -89,8 +89,8 @@ def gunzip(content: pd.Series) -> pd.Series:
 def decoded_text(path: str | Column = "path", content: str | Column = "content") -> Column:
     """File content as text: ``.gz`` decompressed, UTF-8 decoded, a leading byte-order mark dropped.
 
-    Each maximal invalid UTF-8 subpart becomes U+FFFD; a ``.gz`` file that is
-    not valid gzip has no text.  Only files whose path ends in ``.gz`` go
+    Each maximal invalid UTF-8 subpart becomes U+FFFD.  A ``.gz`` file that is
+    cut short or no valid gzip fails the job, which names the file.  Only files whose path ends in ``.gz`` go
     through the Python decompressor; all other content stays in the JVM.
     """
     p = F.col(path) if isinstance(path, str) else path
@@ -98,7 +98,9 @@ def decoded_text(path: str | Column = "path", content: str | Column = "content")
     is_gz = p.endswith(".gz")
     # The inner CASE hands the decompressor nulls for plain files, so their
     # bytes are never shipped to Python.
-    raw = F.when(is_gz, gunzip(F.when(is_gz, c))).otherwise(c)
+    unpacked = gunzip(F.when(is_gz, c))
+    damaged = F.raise_error(F.concat(F.lit("damaged gzip file: "), p)).cast("binary")
+    raw = F.when(is_gz & c.isNotNull(), F.coalesce(unpacked, damaged)).when(~is_gz, c)
     text = F.make_valid_utf8(raw.cast("string"))
     return F.regexp_replace(text, "\\A\uFEFF", "")
 

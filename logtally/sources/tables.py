@@ -3,60 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Natural keys of the landed tables, used to spread a scan that arrives in
-# fewer partitions than there are cores: line tables by (src_file, line_no),
-# file tables by path.
-_SPREAD_KEYS = (("src_file", "line_no"), ("path",))
-
-# Largest table, in stored bytes, that is re-partitioned to spread its scan.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def table_bytes(spark: SparkSession, path: str) -> int:
-    """Stored size of a file or folder, from one file-system call."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, spread over all cores when the scan is small and narrow.
+    """Read ``<folder>/<name>.parquet``, a file or a folder of part files.
 
     Reading is lazy: Catalyst prunes the columns and pushes filters into the
     Parquet scan of whatever query is built on top.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    try:
-        small = table_bytes(spark, path) <= SPREAD_MAX_BYTES
-    except AttributeError:
-        # Sessions without JVM access (Spark Connect) read the table as it is.
-        return df
-    return spread(df) if small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition a narrow scan on its natural key so per-row parsing uses every core.
-
-    ``read_table`` calls this only for tables up to ``SPREAD_MAX_BYTES``, so
-    the extra exchange stays small; large tables keep their own splits, with
-    every filter free to reach the Parquet reader.  A small table stored as
-    one row group would otherwise be parsed by a single task; hashing on the
-    line key also satisfies the later de-duplication on that key, so it adds
-    no exchange there.
-
-    Catalyst would push the parsing filters of later steps below the
-    exchange, back into the single scan task.  The always-true filter on the
-    partition id is not deterministic, so filters above it stay after the
-    exchange and run on all cores.  Tables without a natural key, and scans
-    that already have a split per core, are left alone.
-    """
-    keys = next((k for k in _SPREAD_KEYS if all(c in df.columns for c in k)), None)
-    if keys is None:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys).where(F.spark_partition_id() >= 0)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -26,17 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.areas import home_area
+from logtally.functions.numbers import exact_sum
 from logtally.operators import records as R
 from logtally.operators import text as T
 from logtally.operators import traffic as TR
 from logtally.operators.joins import join_lookup
 from logtally.sinks import tables
 
-# Largest number of files in one micro-batch whose names are pushed into the
-# Parquet scan as an IN filter; larger batches use a semi-join instead.
-IN_FILTER_MAX_FILES = 10_000
-
-
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     """Wait until every query has processed all input available when it started; re-raise failures."""
     for q in queries:
@@ -141,49 +137,49 @@ def ingest_events(lines: DataFrame, out: str, checkpoint: str, once: bool = True
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of ``lines`` whose ``src_file`` is in ``files``.
 
-    A small set of names goes into the scan as an IN filter, so Parquet
-    statistics can skip row groups of other files; a large set is a
-    (size-checked) semi-join.
+    The smallest and the largest name go into the scan as a filter, so Parquet
+    statistics can skip row groups outside their range; a (size-checked)
+    semi-join then picks the files.
     """
     names = files.select("src_file").distinct()
-    if names.count() <= IN_FILTER_MAX_FILES:
-        wanted = [r[0] for r in names.collect()]
-        return lines.where(F.col("src_file").isin(wanted))
-    return join_lookup(lines, names, on="src_file", how="left_semi")
+    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
+    return join_lookup(lines.where(F.col("src_file").between(low, high)), names, on="src_file", how="left_semi")
 
 
-def ingest_landed_files(deliveries: DataFrame, flow: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def ingest_landed_files(deliveries: DataFrame, read_flow: Callable[[], DataFrame], out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Typed traffic rows for each newly delivered file, exactly once per line.
 
     ``deliveries`` is the manifest as a stream; the stream keeps one state
     entry per file, so a second delivery of a file is dropped before any
-    line is read.  Lines of the batch's files are parsed, de-duplicated on
+    line is read.  ``read_flow`` opens the traffic table anew for each batch,
+    so files that landed after the job started are seen.  Lines of the batch's files are parsed, de-duplicated on
     ``(src_file, line_no)`` and written to the batch's own folder.
     """
     first = deliveries.dropDuplicates(["src_file"])
     cols = ["src_file", "line_no", "msisdn", "up", "down"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parse_traffic(lines_of_files(flow, batch))
+        parsed = R.parse_traffic(lines_of_files(read_flow(), batch))
         narrow = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         _write_batch(R.dedupe_lines(narrow), out, batch_id, cols)
 
     return _start(first, checkpoint, "append", sink, once=once)
 
 
-def merge_landed_totals(deliveries: DataFrame, flow: DataFrame, table_path: str, applied_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def merge_landed_totals(deliveries: DataFrame, read_flow: Callable[[], DataFrame], table_path: str, applied_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Merge each newly delivered file's per-subscriber sums into a totals table.
 
     Deliveries are de-duplicated per file in the stream's state, the files a
     batch applies are recorded under ``applied_path``, and the totals table
     gets a new version built from the previous one plus the batch's sums, so
     a replayed batch reproduces its version instead of adding twice.
+    ``read_flow`` opens the traffic table anew for each batch.
     """
     first = deliveries.dropDuplicates(["src_file"])
     spark = deliveries.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = R.dedupe_lines(R.valid_only(R.parse_traffic(lines_of_files(flow, batch))))
+        valid = R.dedupe_lines(R.valid_only(R.parse_traffic(lines_of_files(read_flow(), batch))))
         deltas = TR.traffic_totals(valid, with_lines=True)
         tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
         batch.select("src_file", "delivery_id", "landed_at").write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}")
@@ -196,8 +192,8 @@ def file_summaries(flow: DataFrame) -> DataFrame:
     valid = R.dedupe_lines(R.valid_only(R.parse_traffic(flow)))
     return valid.withColumn("area", home_area("msisdn")).groupBy("src_file", "area").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
+        exact_sum("up").alias("up"),
+        exact_sum("down").alias("down"),
         F.hll_sketch_agg("msisdn").alias("subs"),
     )
 
@@ -221,8 +217,8 @@ def hourly_area_traffic(deliveries: DataFrame, summaries: DataFrame, out: str, c
     hourly = joined.groupBy(F.window("period_start", "1 hour"), "area").agg(
         F.sum("lines").alias("lines"),
         F.hll_union_agg("subs").alias("subs"),
-        F.sum("up").alias("up"),
-        F.sum("down").alias("down"),
+        exact_sum("up").alias("up"),
+        exact_sum("down").alias("down"),
     )
     rows = hourly.select(
         F.col("window.start").alias("period_start"),

@@ -7,7 +7,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ("flow_log", "landed_files", "event_log", "corpus_lines", "number_pairs", "area_codes", "file_store")
+TABLES = ("flow_log", "landed_files", "event_log", "corpus_lines", "number_pairs", "area_codes", "file_store", "flow_checked", "pairs_checked")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -102,3 +102,12 @@ def test_command_line(spark, tmp_dir):
     bad = _write(os.path.join(tmp_dir, "bad", "pairs.txt"), "1,2\n")
     assert main(["pair-sort", bad, os.path.join(tmp_dir, "cli2")]) == 1
     assert main(["--skip-malformed", "pair-sort", bad, os.path.join(tmp_dir, "cli3")]) == 0
+
+
+def test_number_of_files_on_the_command_line(spark, tmp_dir):
+    text = os.path.join(tmp_dir, "words.txt")
+    with open(text, "w") as f:
+        f.write("\n".join(f"w{i}" for i in range(200)))
+    out = os.path.join(tmp_dir, "counts")
+    assert main(["word-count", "--files", "3", text, out]) == 0
+    assert sum(name.startswith("part-") for name in os.listdir(out)) == 3

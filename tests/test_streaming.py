@@ -90,10 +90,10 @@ def test_landed_file_ingest_and_totals(spark, sf0001, dirs):
     flow = spark.read.parquet(os.path.join(sf0001, "flow_log.parquet"))
     for _ in range(2):
         deliveries = stream_folder(spark, dirs["landing"] + "/*", schema, max_files_per_trigger=1)
-        J.run_until_caught_up(J.ingest_landed_files(deliveries, flow, dirs["out"], dirs["ckpt"]))
+        J.run_until_caught_up(J.ingest_landed_files(deliveries, lambda: flow, dirs["out"], dirs["ckpt"]))
         deliveries = stream_folder(spark, dirs["landing"] + "/*", schema, max_files_per_trigger=1)
         J.run_until_caught_up(
-            J.merge_landed_totals(deliveries, flow, dirs["quarantine"] + "/totals", dirs["quarantine"] + "/applied", dirs["ckpt"] + "2")
+            J.merge_landed_totals(deliveries, lambda: flow, dirs["quarantine"] + "/totals", dirs["quarantine"] + "/applied", dirs["ckpt"] + "2")
         )
     typed = J.read_batches(spark, dirs["out"], "typed", ["src_file", "line_no", "msisdn", "up", "down"])
     assert_same(typed, sf0001, stream_plans.FLOW_FILE_STREAM_INGEST_SQL)

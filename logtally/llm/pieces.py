@@ -27,7 +27,9 @@ ship_with_tasks(__name__)
 
 SPACE = "▁"
 # Encodings of words that a worker remembers before it starts afresh.
-_REMEMBERED = 250_000
+_REMEMBERED = 120_000
+# Rows turned at once, since ids take far more room as Python numbers than in a table.
+_ROWS = 500
 
 
 class PieceTable:
@@ -191,7 +193,9 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert: Callabl
     schema = df.select(*kept, F.lit(None).cast(kind).alias(target)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), convert(batch[source])], names=[*kept, target])
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(at, _ROWS)
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), convert(batch[source])], names=[*kept, target])
 
     return df.mapInArrow(run, schema)

@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 
 SPACE = "▁"
 # Encodings of words that a worker remembers before it starts afresh.
-_REMEMBERED = 120_000
+_REMEMBERED = 200_000
 # Rows turned at once, since ids take far more room as Python numbers than in a table.
 _ROWS = 500
 

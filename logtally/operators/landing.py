@@ -9,14 +9,17 @@ allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.numbers import exact_sum, wide_sum
+from logtally.functions.numbers import as_long, exact_sum, wide_sum
 from logtally.functions.time import utc_day
+from logtally.operators import records as R
 from logtally.operators.joins import join_lookup
 
 _HOUR_MICROS = 3_600_000_000
+# Lines of a file that one task compares with their neighbours.
+_STRETCH_LINES = 10_000
 
 
 def listed_files(manifest: DataFrame) -> DataFrame:
@@ -100,6 +103,83 @@ def with_file_facts(records: DataFrame, manifest: DataFrame) -> DataFrame:
     return join_lookup(records, listed_files(manifest), on="src_file", how="inner")
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose ``src_file`` is in ``files``.
+
+    The smallest and the largest name go into the scan as a filter, so Parquet
+    statistics can skip row groups outside their range; a (size-checked)
+    semi-join then picks the files.
+    """
+    names = files.select("src_file").distinct()
+    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
+    return join_lookup(lines.where(F.col("src_file").between(low, high)), names, on="src_file", how="left_semi")
+
+
+def delivery_gaps(manifest: DataFrame) -> DataFrame:
+    """``(collector, gap_start, gap_end, hours)``: unbroken runs of hours for which a collector delivered nothing.
+
+    The hours looked at run from the first to the last one that any collector
+    covers, so a collector that started late or fell silent has a gap there.
+    """
+    first, last = (manifest.select(end("period_start")).scalar() for end in (F.min, F.max))
+    hour = F.expr("INTERVAL 1 HOUR")
+    covered = manifest.select("collector", "period_start").distinct()
+    own = Window.partitionBy("collector").orderBy("period_start")
+    edges = covered.select(
+        "collector",
+        "period_start",
+        F.coalesce(F.lag("period_start").over(own) + hour, first).alias("since"),
+        F.lead("period_start").over(own).isNull().alias("is_last"),
+    )
+    before = F.struct(F.col("since").alias("gap_start"), F.col("period_start").alias("gap_end"))
+    after = F.struct((F.col("period_start") + hour).alias("gap_start"), (last + hour).alias("gap_end"))
+    gaps = edges.select("collector", F.explode(F.array(before, F.when(F.col("is_last"), after))).alias("gap")).select("collector", "gap.*")
+    seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
+    return gaps.where(F.col("gap_start") < F.col("gap_end")).withColumn("hours", (seconds / 3600).cast("bigint"))
+
+
+def resent_records(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per collector its valid ``lines``, those equal to the line just before (``resent``) and the bytes of both.
+
+    Files are cut into stretches of lines, so a long file is spread over many
+    tasks; the last line of a stretch also goes to the next one.
+    """
+    landed = R.dedupe_lines(lines.select("src_file", "line_no", "line"))
+    own, following = (F.floor((F.col("line_no") + step) / _STRETCH_LINES) for step in (0, 1))
+    placed = landed.withColumn("stretch", F.explode(F.array_distinct(F.array(own, following))))
+    order = Window.partitionBy("src_file", "stretch").orderBy("line_no")
+    repeats = (F.lag("line_no").over(order) == F.col("line_no") - 1) & (F.lag("line").over(order) == F.col("line"))
+    marked = placed.withColumn("resent", F.coalesce(repeats, F.lit(False))).where(F.col("stretch") == own)
+    valid = R.valid_only(R.parse_traffic(marked, keep=("src_file", "resent")))
+    per_file = valid.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("resent").alias("resent"),
+        (wide_sum("up") + wide_sum("down")).alias("total"),
+        (wide_sum(F.when(F.col("resent"), F.col("up"))) + wide_sum(F.when(F.col("resent"), F.col("down")))).alias("resent_total"),
+    )
+    return with_file_facts(per_file, manifest).groupBy("collector").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("resent").alias("resent"),
+        exact_sum("total").alias("total"),
+        F.coalesce(exact_sum("resent_total"), F.lit(0)).cast("bigint").alias("resent_total"),
+    )
+
+
+def quota_crossings(records: DataFrame, quota: int) -> DataFrame:
+    """``(msisdn, crossed_at, running_total)``: the first hour by whose end a subscriber's bytes reach ``quota``.
+
+    Lines are summed per subscriber and hour first, so the running total of
+    even the busiest subscriber goes over one row per hour.
+    """
+    hourly = records.groupBy("msisdn", "period_start").agg((wide_sum("up") + wide_sum("down")).alias("bytes"))
+    so_far = Window.partitionBy("msisdn").orderBy("period_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = hourly.withColumn("running_total", F.sum("bytes").over(so_far)).where(F.col("running_total") >= quota)
+    first = running.groupBy("msisdn").agg(F.min(F.struct("period_start", "running_total")).alias("first"))
+    return first.select(
+        "msisdn", F.col("first.period_start").alias("crossed_at"), as_long(F.col("first.running_total")).alias("running_total")
+    )
+
+
 def collector_volume(parsed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per (collector, UTC day of the covered hour): files, deliveries, valid lines, bad lines and bytes.
 

@@ -28,6 +28,27 @@ def _runs(df: DataFrame, keys: list[str], start: str, end: str, timeout_s: int,
     )
 
 
+def event_transitions(events: DataFrame) -> DataFrame:
+    """``(from_event, to_event, n, share)``: which event follows which for the same user.
+
+    ``events`` holds ``user, event, ts, src_file, line_no``; rows without a
+    user are left out.  Followers are found inside (user, hour) buckets.  Only
+    the last event of each bucket then looks for the user's next bucket; all
+    other rows are already summed per pair of events by that point.
+    """
+    known = events.where(F.col("user").isNotNull()).withColumn("hour", utc_hour("ts"))
+    bucket = Window.partitionBy("user", "hour").orderBy("ts", "src_file", "line_no")
+    inside = known.select("user", "hour", "event", F.lead("event").over(bucket).alias("next"), F.first("event").over(bucket).alias("opening"))
+    at_end = F.col("next").isNull()
+    summed = inside.groupBy("event", "next", *(F.when(at_end, F.col(c)).alias(c) for c in ("user", "hour", "opening"))).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    following = F.lead("opening").over(Window.partitionBy("user").orderBy("hour"))
+    pairs = summed.select(F.col("event").alias("from_event"), F.coalesce("next", following).alias("to_event"), "n")
+    counts = pairs.where(F.col("to_event").isNotNull()).groupBy("from_event", "to_event").agg(F.sum("n").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_event")))
+
+
 def user_sessions(events: DataFrame, user: str = "user", ts: str = "ts", timeout_s: int = 1800) -> DataFrame:
     """``(user, session_start, session_end, events)`` for every session of every user.
 

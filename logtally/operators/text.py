@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.text import leading_event, space_tokens, word_tokens
+from logtally.operators.joins import join_lookup
+from logtally.session import checkpoint_root
 
 
 def _keep(df: DataFrame, keep: tuple[str, ...] | list[str]) -> list[str]:
@@ -82,6 +84,25 @@ def word_file_frequency(df: DataFrame, col: str = "line", file_col: str = "src_f
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("c").alias("n"))
 
 
+def file_keywords(df: DataFrame, k: int = 10, col: str = "line", file_col: str = "src_file") -> DataFrame:
+    """``(src_file, rank, word, n, files, score)``: the ``k`` words that tell each file best apart.
+
+    ``score`` is the word's occurrences in the file times the logarithm of how
+    rare the word is among files; words of every file are left out, and equal
+    scores rank by word.  Occurrences are counted once and checkpointed.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = tokenize(df, col, keep=(file_col,)).groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.count_distinct(file_col)).first()[0]
+    spread = count_by(counts, "word", "files").where(F.col("files") < total)
+    scored = join_lookup(counts, spread, on="word", how="inner").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("files")), 6)
+    )
+    best = Window.partitionBy(file_col).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(file_col, "rank", "word", "n", "files", "score")
+
+
 def inverted_index_postings(df: DataFrame, col: str = "line", file_col: str = "src_file") -> DataFrame:
     """``(word, src_file)``: one posting per word and file containing it, fully distributed."""
     return tokenize(df, col, keep=(file_col,)).select("word", file_col).distinct()

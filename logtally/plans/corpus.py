@@ -113,6 +113,25 @@ def word_file_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return T.word_file_frequency(_corpus(spark, folder))
 
 
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT src_file, word, count(*) AS n FROM (SELECT src_file, {_WORDS_SQL} AS word FROM corpus_lines) GROUP BY 1, 2
+), spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
+, total AS (SELECT count(DISTINCT src_file) AS n FROM counts)
+, scored AS (
+  SELECT c.src_file, c.word, c.n, s.files, round(c.n * ln(t.n / s.files), 6) AS score
+  FROM counts c JOIN spread s USING (word), total t WHERE s.files < t.n
+)
+SELECT src_file, row_number() OVER (PARTITION BY src_file ORDER BY score DESC, word)::INTEGER AS rank, word, n, files, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus file the ten words that best tell it apart from the others."""
+    return T.file_keywords(_corpus(spark, folder))
+
+
 def word_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per word: the sorted files containing it."""
     return T.inverted_index(_corpus(spark, folder))

@@ -62,6 +62,14 @@ FROM numbered GROUP BY usr, run
 """
 EVENT_DISTINCT_USERS_SQL = VALID_EVENTS_CTE + "SELECT event, count(*) AS lines, count(DISTINCT usr) AS users FROM valid GROUP BY event"
 
+EVENT_TRANSITIONS_SQL = VALID_EVENTS_CTE + """
+, steps AS (
+  SELECT event, lead(event) OVER (PARTITION BY usr ORDER BY ts, src_file, line_no) AS next FROM valid WHERE usr IS NOT NULL
+)
+SELECT event AS from_event, next AS to_event, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY event) AS share
+FROM steps WHERE next IS NOT NULL GROUP BY event, next
+"""
+
 TYPED_COLS = ["src_file", "line_no", "event", "ts", "host"]
 
 
@@ -156,3 +164,8 @@ def approx_event_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per event name: estimated distinct users (HyperLogLog++), in bounded memory per event."""
     valid = R.valid_only(R.parse_events(_log(spark, folder)))
     return sketches.approx_distinct_by(valid, "event", "user", "users")
+
+
+def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which event follows which for the same user, with its share of all that follow."""
+    return sessions.event_transitions(landed_events(_log(spark, folder)))

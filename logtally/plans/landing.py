@@ -133,6 +133,56 @@ def collector_lateness_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.lateness_by_collector(_manifest(spark, folder), 3600)
 
 
+COLLECTOR_GAP_REPORT_SQL = """
+WITH hours AS (
+  SELECT unnest(generate_series(min(period_start), max(period_start), INTERVAL 1 HOUR)) AS h FROM landed_files
+), missing AS (
+  SELECT c.collector, h FROM (SELECT DISTINCT collector FROM landed_files) c, hours
+  EXCEPT SELECT collector, period_start FROM landed_files
+), runs AS (
+  SELECT collector, h, h - to_hours(row_number() OVER (PARTITION BY collector ORDER BY h)) AS run FROM missing
+)
+SELECT collector, min(h) AS gap_start, max(h) + INTERVAL 1 HOUR AS gap_end, count(*) AS hours
+FROM runs GROUP BY collector, run
+"""
+RESENT_RECORD_REPORT_SQL = VALID_FLOW_CTE + _FILES_CTE + """
+, raw AS (SELECT DISTINCT src_file, line_no, line FROM flow_log)
+, again AS (
+  SELECT l.src_file, l.line_no FROM raw l
+  JOIN raw p ON p.src_file = l.src_file AND p.line_no = l.line_no - 1 AND p.line = l.line
+)
+SELECT fi.collector, count(*) AS lines, count(a.line_no) AS resent, (sum(l.up) + sum(l.down))::BIGINT AS total,
+       coalesce(sum(l.up + l.down) FILTER (WHERE a.line_no IS NOT NULL), 0)::BIGINT AS resent_total
+FROM landed l JOIN files fi ON l.src_file = fi.src_file
+LEFT JOIN again a ON a.src_file = l.src_file AND a.line_no = l.line_no GROUP BY fi.collector
+"""
+SUBSCRIBER_QUOTA_CROSSINGS_SQL = VALID_FLOW_CTE + _FILES_CTE + """
+, hourly AS (
+  SELECT l.msisdn, fi.period_start, sum(l.up) + sum(l.down) AS bytes
+  FROM landed l JOIN files fi ON l.src_file = fi.src_file GROUP BY 1, 2
+), running AS (
+  SELECT msisdn, period_start, sum(bytes) OVER (PARTITION BY msisdn ORDER BY period_start) AS running_total FROM hourly
+)
+SELECT msisdn, min(period_start) AS crossed_at, arg_min(running_total, period_start)::BIGINT AS running_total
+FROM running WHERE running_total >= 1000000 GROUP BY msisdn
+"""
+
+
+def collector_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collecting gateway the stretches of hours without a delivered file, silent ends included."""
+    return L.delivery_gaps(_manifest(spark, folder))
+
+
+def resent_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collecting gateway how many lines and bytes repeat the line just before them."""
+    return L.resent_records(_flow(spark, folder), _manifest(spark, folder))
+
+
+def subscriber_quota_crossings(spark: SparkSession, folder: str, quota: int = 1_000_000) -> DataFrame:
+    """The hour in which each subscriber's accumulated bytes first reach the quota."""
+    return L.quota_crossings(listed_landed_traffic(spark, folder), quota)
+
+
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Files with lines but no manifest entry, and listed files without lines."""
     return L.reconcile(_flow(spark, folder), _manifest(spark, folder))
@@ -152,7 +202,7 @@ def collector_volume(spark: SparkSession, folder: str) -> DataFrame:
 def listed_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid traffic lines of listed files, once per landed line, with ``collector`` and ``period_start``."""
     valid = R.valid_only(R.parse_traffic(_flow(spark, folder)))
-    return R.dedupe_lines(L.with_file_facts(valid, _manifest(spark, folder)))
+    return L.with_file_facts(R.dedupe_lines(valid), _manifest(spark, folder))
 
 
 def subscriber_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from logtally.functions.numbers import exact_sum
 from logtally.operators import records as R
 from logtally.operators import text as T
 from logtally.operators import traffic as TR
-from logtally.operators.joins import join_lookup
+from logtally.operators.landing import lines_of_files
 from logtally.sinks import tables
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
@@ -134,18 +134,6 @@ def ingest_events(lines: DataFrame, out: str, checkpoint: str, once: bool = True
     return _start(deduped, checkpoint, "append", sink, once=once)
 
 
-def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of ``lines`` whose ``src_file`` is in ``files``.
-
-    The smallest and the largest name go into the scan as a filter, so Parquet
-    statistics can skip row groups outside their range; a (size-checked)
-    semi-join then picks the files.
-    """
-    names = files.select("src_file").distinct()
-    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
-    return join_lookup(lines.where(F.col("src_file").between(low, high)), names, on="src_file", how="left_semi")
-
-
 def ingest_landed_files(deliveries: DataFrame, read_flow: Callable[[], DataFrame], out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Typed traffic rows for each newly delivered file, exactly once per line.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.text import split_text_lines
+from logtally.session import checkpoint_root
 from logtally.sources.files import is_hidden, visible_files, with_text
 
 
@@ -33,11 +34,12 @@ def duplicate_contents(files: DataFrame) -> DataFrame:
     digest per file crosses the shuffle, never the contents.  ``group_path``
     is the smallest path of the group.  Group sizes come from an aggregate
     joined back on the digest; adaptive execution splits a very large group
-    on the join side.
+    on the join side.  The digests are checkpointed, so contents are read once.
     """
+    checkpoint_root(files.sparkSession)
     keyed = files.where(F.col("length") > 0).select(
         "path", "length", F.sha2(F.col("content"), 256).alias("_digest")
-    )
+    ).checkpoint()
     groups = keyed.groupBy("length", "_digest").agg(
         F.count(F.lit(1)).alias("_n"), F.min("path").alias("group_path")
     ).where(F.col("_n") >= 2)

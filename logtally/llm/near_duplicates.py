@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally._shipping import ship_with_tasks
 from logtally.llm.components import connected_components
-from logtally.llm.prefilter import with_texts
+from logtally.llm.prefilter import maybe_in, with_texts
 from logtally.llm.scratch import ScratchTables
 from logtally.llm.words import mix, shingle_set
 from logtally.session import checkpoint_root
@@ -31,9 +31,16 @@ ship_with_tasks(__name__)
 # alike with 0.998.
 COLLECTION_KEYS = 10
 KEY_HASHES = 3
-# Minhashes, of 60, that two documents must share before their whole texts are
+# Minhashes, of 60, that two documents must share before their samples are
 # compared across groups; one pair in 10,000 that is just 75% alike shares fewer.
 LEAST_SHARED = 33
+# A sample holds the lowest shingle hashes of a text: all of them if there are no
+# more than this, and then it tells exactly whether two texts are alike enough.
+SAMPLE_SIZE = 256
+# Points by which larger texts may look less alike in their samples than they
+# are: four standard deviations at 75%.
+SAMPLE_SLACK = 11
+_NO_END = 2**31 - 1
 _ROWS = 4096
 
 
@@ -54,9 +61,10 @@ def near_duplicates(
     key of a small collection.  Only where documents under one key are then
     still in different groups do the combined tables matter: there each
     document is compared with one of the lowest and of the highest group, and
-    at last with every document of another group.  A large group of copies so
-    costs about one comparison per member, and no link between groups is given
-    up.
+    at last with every document of another group.  Samples of their shingles
+    rule out most of these pairs, and whole texts confirm the rest.  A large
+    group of copies so costs about one comparison per member, and no link
+    between groups is given up.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -75,11 +83,19 @@ def near_duplicates(
     pairs = halves.join(shared, "half").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b")).where("a <> b")
     links = copies.unionByName(_alike(pairs, texts, threshold)).checkpoint()
     groups = connected_components(links)
+    samples = None
     for pairing in (_with_smallest, _across):
         apart = scratch.write(_apart(singles, groups))
         if apart.isEmpty():
             break
-        links = links.unionByName(_alike(pairing(apart, singles, threshold), texts, threshold).checkpoint())
+        if samples is None:
+            # Groups only grow, so the second pass meets no document that the first did not.
+            met = apart.select("id").distinct()
+            samples = scratch.write(
+                maybe_in(texts, "id", met).join(met, "id").mapInArrow(_sample, "id long, sample array<int>, end int")
+            )
+        pairs = pairing(apart, singles, samples, threshold)
+        links = links.unionByName(_alike(pairs, texts, threshold).checkpoint())
         groups = connected_components(links)
 
     component = F.coalesce("component", "id")
@@ -107,23 +123,29 @@ def _apart(singles: DataFrame, groups: DataFrame) -> DataFrame:
     return meeting(left.join(right, "id").select("id", "n", "component", F.xxhash64("one", "other").alias("key")), "key")
 
 
-def _with_smallest(apart: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
+def _with_smallest(apart: DataFrame, singles: DataFrame, samples: DataFrame, threshold: int) -> DataFrame:
     """Each document with one document of the lowest and of the highest group under its key."""
     ends = apart.groupBy("key").agg(
         F.min(F.struct("component", "id", "n")).alias("low"), F.max(F.struct("component", "id", "n")).alias("high")
     )
     met = apart.join(ends, "key").select("id", "n", "component", F.explode(F.array("low", "high")).alias("other"))
-    return (
+    pairs = (
         met.where("component <> other.component")
         .where(_sizes_allow(F.col("n"), F.col("other.n"), threshold))
         .select(F.least("id", "other.id").alias("b"), F.greatest("id", "other.id").alias("a"))
         .distinct()
     )
+    one, other = samples.alias("one"), samples.alias("other")
+    return (
+        pairs.join(one, F.col("a") == F.col("one.id"))
+        .join(other, (F.col("b") == F.col("other.id")) & _samples_allow(threshold))
+        .select("a", "b")
+    )
 
 
-def _across(apart: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
+def _across(apart: DataFrame, singles: DataFrame, samples: DataFrame, threshold: int) -> DataFrame:
     """Every two documents that meet in a table and are in different groups, each pair once."""
-    rows = apart.join(singles.select("id", "left", "right", "marks"), "id")
+    rows = apart.join(singles.select("id", "left", "right", "marks"), "id").join(samples, "id")
     one, other = rows.alias("one"), rows.alias("other")
     # Of all tables in which the two meet, the first one counts.
     common = [F.array_intersect(f"one.{side}", f"other.{side}")[0] for side in ("left", "right")]
@@ -133,7 +155,8 @@ def _across(apart: DataFrame, singles: DataFrame, threshold: int) -> DataFrame:
         & (F.col("one.component") < F.col("other.component"))
         & _sizes_allow(F.col("one.n"), F.col("other.n"), threshold)
         & (F.xxhash64(*common) == F.col("one.key"))
-        & (F.size(F.array_intersect("one.marks", "other.marks")) >= LEAST_SHARED),
+        & (F.size(F.array_intersect("one.marks", "other.marks")) >= LEAST_SHARED)
+        & _samples_allow(threshold),
     ).select(F.col("other.id").alias("a"), F.col("one.id").alias("b"))
 
 
@@ -142,6 +165,20 @@ def _sizes_allow(n, m, threshold: int):
     return F.least(n, m) * 100 >= F.greatest(n, m) * threshold
 
 
+def _samples_allow(threshold: int):
+    """The samples of ``one`` and ``other`` leave it open that their texts are alike enough.
+
+    Up to the lower of the two ends both samples are complete, and the part of
+    hashes they share there is an estimate for the whole sets.  One hash more is
+    granted, as two shingles of a text may have the same short hash.
+    """
+    end = F.least("one.end", "other.end")
+    within = sum(F.size(F.filter(f"{side}.sample", lambda x: x <= end)) for side in ("one", "other"))
+    least = threshold - F.when(end < _NO_END, SAMPLE_SLACK).otherwise(0)
+    # shared / (within - shared) >= least / 100, with the shared hashes counted once.
+    return (F.size(F.array_intersect("one.sample", "other.sample")) + 1) * (100 + least) >= least * within
+
+
 def _alike(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """The pairs whose whole shingle sets reach the threshold."""
 
@@ -161,6 +198,19 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     return with_texts(pairs.select("a", "b"), texts).select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest short hashes of each text's shingles, and up to where they are complete."""
+    for batch in batches:
+        samples, ends = [], []
+        for text in batch["text"].to_pylist():
+            lowest = np.unique(shingle_set(text).astype(np.uint32).view(np.int32))
+            samples.append(lowest[:SAMPLE_SIZE])
+            ends.append(int(lowest[SAMPLE_SIZE - 1]) if len(lowest) > SAMPLE_SIZE else _NO_END)
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array(samples, pa.list_(pa.int32())), pa.array(ends, pa.int32())], names=["id", "sample", "end"]
+        )
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, digest and the two key collections of each text's shingle set."""
     count = 2 * COLLECTION_KEYS * KEY_HASHES

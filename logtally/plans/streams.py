@@ -13,7 +13,6 @@ from logtally.plans.corpus import WORD_COUNT_SQL
 from logtally.plans.events import EVENT_COUNT_SQL, EVENT_INGEST_TYPED_SQL
 from logtally.plans.traffic import TRAFFIC_TOTALS_DEDUP_SQL, VALID_FLOW_CTE
 from logtally.session import scratch_path
-from logtally.sinks import tables
 from logtally.sources.tables import read_table
 from logtally.streaming import jobs as J
 from logtally.streaming.incremental import load_tree_increment, read_tree_table
@@ -50,21 +49,21 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over corpus lines read as a stream."""
     out, ckpt = _paths(spark, "word_count_stream")
     J.run_until_caught_up(J.word_counts(stream_table(spark, folder, "corpus_lines"), out, ckpt))
-    return tables.read_latest(spark, out, "word string, n bigint")
+    return J.read_counts(spark, out, "word")
 
 
 def event_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running leading-word event counts over the application log read as a stream."""
     out, ckpt = _paths(spark, "event_count_stream")
     J.run_until_caught_up(J.event_counts(stream_table(spark, folder, "event_log"), out, ckpt))
-    return tables.read_latest(spark, out, "event string, n bigint")
+    return J.read_counts(spark, out, "event")
 
 
 def traffic_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-subscriber totals over the traffic log read as a stream, each landed line once."""
     out, ckpt = _paths(spark, "traffic_totals_stream")
     J.run_until_caught_up(J.traffic_totals(stream_table(spark, folder, "flow_log"), f"{out}/totals", f"{out}/quarantine", ckpt))
-    return tables.read_latest(spark, f"{out}/totals", "msisdn string, up bigint, down bigint, total bigint, lines bigint")
+    return J.read_traffic_totals(spark, f"{out}/totals")
 
 
 def event_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +86,7 @@ def traffic_totals_incremental(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "traffic_totals_incremental")
     deliveries = stream_table(spark, folder, "landed_files")
     J.run_until_caught_up(J.merge_landed_totals(deliveries, lambda: read_table(spark, folder, "flow_log"), f"{out}/totals", f"{out}/applied", ckpt))
-    return tables.read_latest(spark, f"{out}/totals", "msisdn string, up bigint, down bigint, total bigint, lines bigint").select(
-        "msisdn", "up", "down", "total", "lines"
-    )
+    return J.read_traffic_totals(spark, f"{out}/totals")
 
 
 def traffic_hourly_stream_watermark(spark: SparkSession, folder: str) -> DataFrame:

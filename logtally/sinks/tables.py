@@ -34,15 +34,15 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("kind") == QUARANTINE).drop("kind")
 
 
-# Versioned snapshot tables ------------------------------------------------
+# Versioned tables ---------------------------------------------------------
 #
-# A keyed table that a stream keeps current is stored as immutable versions
-# ``<table>/v=<n>``, one per micro-batch ``n``.  Batch ``n`` builds version
-# ``n`` from the newest committed version below ``n`` and writes it with
-# overwrite, so a batch that is replayed after a failure rebuilds exactly the
-# same version.  A version counts once Spark's committer has written its
-# ``_SUCCESS`` marker.  Old versions stay in place for readers and audits;
-# retention belongs to the storage's housekeeping.
+# A table that a job keeps current is stored as immutable versions
+# ``<table>/v=<n>``, written with overwrite: a run repeated after a failure
+# rewrites its own version and nothing else.  A version counts once Spark's
+# committer has written its ``_SUCCESS`` marker.  A version is either a whole
+# snapshot, of which the newest is read, or the sums of one micro-batch, which
+# are added up on reading.  Old versions stay in place; retention belongs to
+# the storage's housekeeping.
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -84,28 +84,9 @@ def write_version(df: DataFrame, table_path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/v={version}")
 
 
-def base_before(spark: SparkSession, table_path: str, version: int, schema) -> DataFrame:
-    """The newest committed version strictly below ``version`` (empty when none)."""
-    older = [v for v in committed_versions(spark, table_path) if v < version]
-    if not older:
+def read_batch_sums(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The partial sums of all committed batches, still to be added up by key."""
+    versions = committed_versions(spark, table_path)
+    if not versions:
         return spark.createDataFrame([], schema)
-    return read_version(spark, table_path, older[-1])
-
-
-def upsert_replace(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str], version: int) -> None:
-    """Version ``version`` = previous version with the rows of ``updates`` replacing equal keys."""
-    base = base_before(spark, table_path, version, updates.schema)
-    merged = base.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    write_version(merged, table_path, version)
-
-
-def upsert_add(spark: SparkSession, table_path: str, deltas: DataFrame, key: list[str], measures: list[str], version: int) -> None:
-    """Version ``version`` = previous version with ``deltas`` added to the measures of equal keys."""
-    base = base_before(spark, table_path, version, deltas.schema)
-    b = base.select(*key, *[F.col(m).alias(f"_b_{m}") for m in measures])
-    d = deltas.select(*key, *[F.col(m).alias(f"_d_{m}") for m in measures])
-    joined = b.join(d, key, "full_outer")
-    summed = [
-        (F.coalesce(F.col(f"_b_{m}"), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0))).alias(m) for m in measures
-    ]
-    write_version(joined.select(*key, *summed), table_path, version)
+    return spark.read.schema(schema).parquet(*[f"{table_path}/v={v}" for v in versions])

@@ -8,9 +8,8 @@ deployments run them.
 
 State kept by the jobs:
 
-* running counts live in Spark's state store, keyed by word or event, so
-  their size follows the number of keys; running traffic totals live in a
-  versioned table that each micro-batch extends;
+* running counts and traffic totals keep none: each micro-batch writes its own
+  sums, which ``read_counts`` and ``read_traffic_totals`` add up;
 * de-duplication of landed lines without an event-time watermark keeps one
   entry per ``(src_file, line_no)``; use the RocksDB state store provider for
   large inputs;
@@ -26,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.areas import home_area
-from logtally.functions.numbers import exact_sum
+from logtally.functions.numbers import as_long, exact_sum, wide_sum
 from logtally.operators import records as R
 from logtally.operators import text as T
-from logtally.operators import traffic as TR
 from logtally.operators.landing import lines_of_files
 from logtally.sinks import tables
 
+_TRAFFIC_SUMS = "msisdn string, up decimal(38,0), down decimal(38,0), lines bigint"
+
+
 def run_until_caught_up(*queries: StreamingQuery) -> None:
     """Wait until every query has processed all input available when it started; re-raise failures."""
     for q in queries:
@@ -59,24 +60,44 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable[[DataFrame,
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     if sink is not None:
-        return w.foreachBatch(_persisted(sink)).start()
+        return w.foreachBatch(sink).start()
     return w.format("parquet").option("path", path).start()
 
 
 def running_counts(stream: DataFrame, key: str, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep ``(key, n)`` current in a versioned table: rows per key, every row counted.
+    """Rows per ``key``, every row counted; ``read_counts`` returns them.
 
-    The aggregation runs in update mode; each micro-batch replaces the rows
-    of the keys it changed, carrying their full running count, so a replayed
-    batch rewrites the same version.
+    Each micro-batch writes only the counts of its own rows, as the version
+    of its id, so a replayed batch rewrites them instead of counting twice.
     """
-    counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert_replace(spark, table_path, batch, [key], batch_id)
+        tables.write_version(batch.groupBy(key).agg(F.count(F.lit(1)).alias("n")), table_path, batch_id)
+
+    return _start(stream, checkpoint, "append", sink, once=once)
+
+
+def read_counts(spark: SparkSession, table_path: str, key: str) -> DataFrame:
+    """``(key, n)`` over all micro-batches that ``running_counts`` has committed."""
+    counts = tables.read_batch_sums(spark, table_path, f"{key} string, n bigint")
+    return counts.groupBy(key).agg(F.sum("n").alias("n"))
+
 
-    return _start(counts, checkpoint, "update", sink, once=once)
+def _write_traffic_sums(valid: DataFrame, table_path: str, batch_id: int) -> None:
+    """The sums of one micro-batch, wide enough that only the final totals have to fit 64 bits."""
+    sums = valid.groupBy("msisdn").agg(wide_sum("up").alias("up"), wide_sum("down").alias("down"), F.count(F.lit(1)).alias("lines"))
+    tables.write_version(sums, table_path, batch_id)
+
+
+def read_traffic_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """``msisdn, up, down, total, lines`` over all micro-batches committed so far."""
+    up, down = wide_sum("up"), wide_sum("down")
+    return tables.read_batch_sums(spark, table_path, _TRAFFIC_SUMS).groupBy("msisdn").agg(
+        as_long(up, "sum of up").alias("up"),
+        as_long(down, "sum of down").alias("down"),
+        as_long(up + down, "sum of up and down").alias("total"),
+        F.sum("lines").alias("lines"),
+    )
 
 
 def word_counts(lines: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -95,22 +116,19 @@ def traffic_totals(lines: DataFrame, table_path: str, quarantine_path: str, chec
     Parsed lines are de-duplicated on ``(src_file, line_no)`` in the
     stream's state (so a file delivered again later adds nothing).  Each
     micro-batch then writes its malformed lines to its own quarantine folder
-    and adds its per-subscriber sums to a new version of the totals table;
-    both outputs are keyed by the batch id, so a replayed batch rewrites them
-    instead of counting twice.
+    and its per-subscriber sums to the totals table; both outputs are keyed by
+    the batch id, so a replayed batch rewrites them instead of counting twice.
     """
     parsed = R.parse_traffic(lines)
     narrow = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     deduped = narrow.dropDuplicates(["src_file", "line_no"])
-    spark = lines.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(F.col("reason").isNotNull()).select("src_file", "line_no", "line", "reason")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        deltas = TR.traffic_totals(batch.where(F.col("reason").isNull()), with_lines=True)
-        tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
+        _write_traffic_sums(batch.where(F.col("reason").isNull()), table_path, batch_id)
 
-    return _start(deduped, checkpoint, "append", sink, once=once)
+    return _start(deduped, checkpoint, "append", _persisted(sink), once=once)
 
 
 def _write_batch(parsed: DataFrame, out: str, batch_id: int, typed_cols: list[str]) -> None:
@@ -151,28 +169,26 @@ def ingest_landed_files(deliveries: DataFrame, read_flow: Callable[[], DataFrame
         narrow = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         _write_batch(R.dedupe_lines(narrow), out, batch_id, cols)
 
-    return _start(first, checkpoint, "append", sink, once=once)
+    return _start(first, checkpoint, "append", _persisted(sink), once=once)
 
 
 def merge_landed_totals(deliveries: DataFrame, read_flow: Callable[[], DataFrame], table_path: str, applied_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Merge each newly delivered file's per-subscriber sums into a totals table.
+    """Add each newly delivered file's per-subscriber sums to a totals table.
 
     Deliveries are de-duplicated per file in the stream's state, the files a
-    batch applies are recorded under ``applied_path``, and the totals table
-    gets a new version built from the previous one plus the batch's sums, so
-    a replayed batch reproduces its version instead of adding twice.
+    batch applies are recorded under ``applied_path``, and the batch's sums are
+    written under its id, so a replayed batch rewrites them instead of adding
+    twice.  ``read_traffic_totals`` returns the totals.
     ``read_flow`` opens the traffic table anew for each batch.
     """
     first = deliveries.dropDuplicates(["src_file"])
-    spark = deliveries.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = R.dedupe_lines(R.valid_only(R.parse_traffic(lines_of_files(read_flow(), batch))))
-        deltas = TR.traffic_totals(valid, with_lines=True)
-        tables.upsert_add(spark, table_path, deltas, ["msisdn"], ["up", "down", "total", "lines"], batch_id)
+        _write_traffic_sums(valid, table_path, batch_id)
         batch.select("src_file", "delivery_id", "landed_at").write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}")
 
-    return _start(first, checkpoint, "append", sink, once=once)
+    return _start(first, checkpoint, "append", _persisted(sink), once=once)
 
 
 def file_summaries(flow: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def test_word_counts_restart(spark, sf0001, dirs):
     stream = stream_folder(spark, dirs["landing"] + "/*", corpus.schema, max_files_per_trigger=1)
     J.run_until_caught_up(J.word_counts(stream, dirs["out"], dirs["ckpt"]))
     assert len(tables.committed_versions(spark, dirs["out"])) >= 2
-    assert_same(tables.read_latest(spark, dirs["out"], "word string, n bigint"), sf0001, corpus_plans.WORD_COUNT_SQL)
+    assert_same(J.read_counts(spark, dirs["out"], "word"), sf0001, corpus_plans.WORD_COUNT_SQL)
 
 
 def test_traffic_totals_restart_with_redelivery(spark, sf0001, dirs):
@@ -57,7 +57,7 @@ def test_traffic_totals_restart_with_redelivery(spark, sf0001, dirs):
     _land(spark, flow, dirs["landing"], [1], 3, "flow-again")
     stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
     J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
-    got = tables.read_latest(spark, dirs["out"], "msisdn string, up bigint, down bigint, total bigint, lines bigint")
+    got = J.read_traffic_totals(spark, dirs["out"])
     assert_same(got, sf0001, traffic_plans.TRAFFIC_TOTALS_DEDUP_SQL)
     bad = spark.read.parquet(dirs["quarantine"]).select("src_file", "line_no", "line", "reason")
     assert_same(bad, sf0001, traffic_plans.FLOW_QUARANTINE_REPORT_SQL)
@@ -97,24 +97,29 @@ def test_landed_file_ingest_and_totals(spark, sf0001, dirs):
         )
     typed = J.read_batches(spark, dirs["out"], "typed", ["src_file", "line_no", "msisdn", "up", "down"])
     assert_same(typed, sf0001, stream_plans.FLOW_FILE_STREAM_INGEST_SQL)
-    totals = tables.read_latest(spark, dirs["quarantine"] + "/totals", "msisdn string, up bigint, down bigint, total bigint, lines bigint")
+    totals = J.read_traffic_totals(spark, dirs["quarantine"] + "/totals")
     assert_same(totals.select("msisdn", "up", "down", "total", "lines"), sf0001, stream_plans.TRAFFIC_TOTALS_INCREMENTAL_SQL)
 
 
-def test_replayed_batch_rewrites_same_version(spark, tmp_dir):
+def test_replayed_batch_rewrites_its_sums(spark, tmp_dir):
     table = os.path.join(tmp_dir, "t")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    tables.upsert_replace(spark, table, first, ["k"], 0)
+    assert J.read_counts(spark, table, "k").collect() == []
+    tables.write_version(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), table, 0)
     second = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n bigint")
-    tables.upsert_replace(spark, table, second, ["k"], 1)
-    tables.upsert_replace(spark, table, second, ["k"], 1)
-    got = {r.k: r.n for r in tables.read_latest(spark, table, "k string, n bigint").collect()}
-    assert got == {"a": 1, "b": 5, "c": 1}
-    tables.upsert_add(spark, os.path.join(tmp_dir, "s"), first, ["k"], ["n"], 0)
-    tables.upsert_add(spark, os.path.join(tmp_dir, "s"), second, ["k"], ["n"], 1)
-    tables.upsert_add(spark, os.path.join(tmp_dir, "s"), second, ["k"], ["n"], 1)
-    got = {r.k: r.n for r in tables.read_latest(spark, os.path.join(tmp_dir, "s"), "k string, n bigint").collect()}
-    assert got == {"a": 1, "b": 7, "c": 1}
+    tables.write_version(second, table, 1)
+    tables.write_version(second, table, 1)
+    assert {r.k: r.n for r in J.read_counts(spark, table, "k").collect()} == {"a": 1, "b": 7, "c": 1}
+
+
+def test_traffic_totals_fit_although_a_batch_does_not(spark, dirs):
+    # Traffic lines made up for the test: the first two alone leave the 64-bit range.
+    schema = "src_file string, line_no bigint, line string"
+    first = [("f", 1, f"13500000001 {2**63 - 1} 0"), ("f", 2, "13500000001 1 0")]
+    for name, rows in (("b0", first), ("b1", [("f", 3, "13500000001 -5 0")])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(dirs["landing"], name))
+        stream = stream_folder(spark, dirs["landing"] + "/*", spark.createDataFrame([], schema).schema)
+        J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
+    assert [tuple(r) for r in J.read_traffic_totals(spark, dirs["out"]).collect()] == [("13500000001", 2**63 - 5, 0, 2**63 - 5, 3)]
 
 
 def test_file_tree_incremental_load(spark, tmp_dir):
@@ -224,7 +229,7 @@ def test_traffic_totals_survive_a_stop_at_any_point(spark, sf0001, dirs):
     running.stop()
     stream = stream_folder(spark, dirs["landing"] + "/*", flow.schema, max_files_per_trigger=1)
     J.run_until_caught_up(J.traffic_totals(stream, dirs["out"], dirs["quarantine"], dirs["ckpt"]))
-    got = tables.read_latest(spark, dirs["out"], "msisdn string, up bigint, down bigint, total bigint, lines bigint")
+    got = J.read_traffic_totals(spark, dirs["out"])
     assert_same(got, sf0001, traffic_plans.TRAFFIC_TOTALS_DEDUP_SQL)
     bad = spark.read.parquet(dirs["quarantine"]).select("src_file", "line_no", "line", "reason")
     assert_same(bad, sf0001, traffic_plans.FLOW_QUARANTINE_REPORT_SQL)

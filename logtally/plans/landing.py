@@ -286,13 +286,16 @@ def upsert_daily_totals(lines: DataFrame, table_path: str, days: list | None = N
 
     Dynamic partition overwrite replaces exactly the day partitions present
     in this run's output, so processing a day again, or all days in any
-    order, leaves the table unchanged.  Rows are range partitioned on
+    order, leaves the table unchanged.  Each of the ``days`` asked for gets a
+    row without a subscriber as well, so one that has no lines any more loses
+    its old rows; ``read_daily_totals`` leaves those rows out.  Rows are range partitioned on
     ``(day, msisdn)`` first, so each task writes into one or two days and a
     busy day is still split over several tasks.
     """
     totals = daily_totals(lines)
     if days is not None:
-        totals = totals.where(F.col("day").isin(list(days)))
+        asked = lines.sparkSession.createDataFrame([(day,) for day in days], "day date")
+        totals = totals.where(F.col("day").isin(list(days))).unionByName(asked, allowMissingColumns=True)
     (
         totals.repartitionByRange("day", "msisdn")
         .write.mode("overwrite")
@@ -302,8 +305,14 @@ def upsert_daily_totals(lines: DataFrame, table_path: str, days: list | None = N
     )
 
 
+def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """``day, msisdn, up, down, total, lines`` of the table that ``upsert_daily_totals`` keeps."""
+    kept = spark.read.parquet(table_path).where("msisdn is not null")
+    return kept.select("day", "msisdn", "up", "down", "total", "lines")
+
+
 def traffic_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day, per-subscriber totals kept in a day-partitioned table; returns the table."""
     table = scratch_path(spark, "traffic_daily_upsert")
     upsert_daily_totals(listed_landed_traffic(spark, folder), table)
-    return spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines")
+    return read_daily_totals(spark, table)

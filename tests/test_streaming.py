@@ -191,13 +191,16 @@ def test_daily_upsert_rerun_replaces_days(spark, sf0001, tmp_dir):
     table = os.path.join(tmp_dir, "daily")
     lines = landing_plans.listed_landed_traffic(spark, sf0001)
     landing_plans.upsert_daily_totals(lines, table)
-    first = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines").collect())
+    first = sorted(tuple(r) for r in landing_plans.read_daily_totals(spark, table).collect())
     day = first[0][0]
     landing_plans.upsert_daily_totals(lines, table, days=[day])
     landing_plans.upsert_daily_totals(lines, table, days=[day + dt.timedelta(days=1), day])
-    again = sorted(tuple(r) for r in spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines").collect())
+    again = sorted(tuple(r) for r in landing_plans.read_daily_totals(spark, table).collect())
     assert again == first
-    assert_same(spark.read.parquet(table).select("day", "msisdn", "up", "down", "total", "lines"), sf0001, landing_plans.TRAFFIC_DAILY_UPSERT_SQL)
+    assert_same(landing_plans.read_daily_totals(spark, table), sf0001, landing_plans.TRAFFIC_DAILY_UPSERT_SQL)
+    landing_plans.upsert_daily_totals(lines.where("false"), table, days=[day])
+    left = sorted(tuple(r) for r in landing_plans.read_daily_totals(spark, table).collect())
+    assert left == [r for r in first if r[0] != day]
 
 
 def test_file_tree_loads_write_bytes_once(spark, tmp_dir):

@@ -48,6 +48,18 @@ def shingles(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return out
 
 
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words, in order, made from runs of half the length; a shorter text has none."""
+    if len(hashes) < size:
+        return hashes[:0]
+    out, k = hashes, 1
+    while 2 * k <= size:
+        out = mix(out[:-k] * np.uint64(_MIX[2]) + out[k:])
+        k *= 2
+    n = len(hashes) - size + 1
+    return mix(out[:n] * np.uint64(_MIX[2]) + out[size - k :])
+
+
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct shingle hashes of a text."""
     return np.unique(shingles(word_hashes(words(text)), size))

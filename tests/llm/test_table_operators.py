@@ -125,6 +125,19 @@ def test_repeated_passages(spark):
     assert repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(13)
+    draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    whole = draw(60)
+    rows = [(1, draw(40) + whole[:30] + draw(40)), (2, draw(40) + whole[30:] + draw(40)), (3, draw(70) + whole + draw(9)), (4, whole + draw(80))]
+    # A document can hold the parts before the whole passage, too.
+    other = draw(60)
+    rows += [(5, other[:30] + draw(50) + other[30:] + draw(50) + other), (6, other)]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    out = {(r.doc_id, r.first_word, r.n_words, r.other_doc_id, r.other_first_word) for r in repeated_passages(df).collect()}
+    assert out == {(4, 0, 60, 3, 70), (6, 0, 60, 5, 160)}
+
+
 def test_pipeline(spark, odd_dir):
     import corpus_pipeline
 

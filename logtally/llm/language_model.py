@@ -1,8 +1,8 @@
 """Score texts with a word-pair model kept in compact, memory-mapped levels.
 
 Words are numbered by 64-bit hashes.  The first level lists every word of the
-training texts with its count, the second the words that followed it more
-than once, each with a quantised discounted probability.  Both levels are
+training texts with its count, the second every word that followed it, each
+with a quantised discounted probability.  Both levels are
 monotone sequences cut in two as Elias and Fano do: the upper bits become a
 directory of where each of their values begins, the lower bits are packed
 without gaps.  A word pair is looked up as successor among the followers of
@@ -35,7 +35,6 @@ ship_with_tasks(__name__)
 # The model is built in 2 ** PART_BITS parts; more parts take less memory each.
 PART_BITS = 6
 DISCOUNT = 0.75
-LEAST_COUNT = 2
 # Probabilities are stored as 16-bit steps of their logarithm, down to 1e-13.
 _STEP = 13 / 65535
 _CHUNK_WORDS = 400_000
@@ -140,11 +139,10 @@ def _build(part: pd.DataFrame) -> pd.DataFrame:
     pairs, times = _summed(np.frombuffer(joined["pairs"], np.uint64), np.frombuffer(joined["pair_counts"], np.uint32))
     contexts, of = np.unique(pairs >> np.uint64(32), return_inverse=True)
     totals = np.bincount(of, times, len(contexts))
-    kept = times >= LEAST_COUNT
-    steps = _quantise((times[kept] - DISCOUNT) / totals[of[kept]])
-    left = 1 - np.bincount(of[kept], 10.0 ** (-_STEP * steps), len(contexts))
+    steps = _quantise((times - DISCOUNT) / totals[of])
+    left = 1 - np.bincount(of, 10.0 ** (-_STEP * steps), len(contexts))
     # Followers are numbered within their context: its place, then the word.
-    children = (of[kept].astype(np.uint64) << np.uint64(32)) | (pairs[kept] & np.uint64(0xFFFFFFFF))
+    children = (of.astype(np.uint64) << np.uint64(32)) | (pairs & np.uint64(0xFFFFFFFF))
     inside = np.uint64((1 << 64 - PART_BITS) - 1)
     within = np.uint64((1 << 32 - PART_BITS) - 1)
     arrays = [

@@ -96,6 +96,16 @@ def test_language_model(spark):
     assert {r.train_tokens for r in score_texts(df, learn=F.lit(False)).collect()} == {0}
 
 
+def test_word_pairs_seen_once_count(spark):
+    rows = [(1, "p q"), (2, "r s"), (10, "p q"), (11, "p s")]
+    out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learn=F.col("doc_id") < 10).collect()}
+    # Six tokens of five kinds; "q" follows "p" the only time, and is discounted by three quarters.
+    single = {"p": 1.5 / 9, "q": 1.5 / 9, "end": 2.5 / 9}
+    want = math.prod([0.25 / 2 + 0.75 * single["p"], 0.25 + 0.75 * single["q"], 0.25 + 0.75 * single["end"]])
+    assert out[10].score == pytest.approx(math.log10(want), abs=0.01)
+    assert out[10].base_score == pytest.approx(out[11].base_score) and out[10].score > out[11].score + 0.3
+
+
 def test_best_chain_against_all_chains():
     rng = random.Random(11)
     for _ in range(40):

@@ -84,9 +84,17 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in one of 16 shards of equal bytes."""
-    return shard_by_bytes(read_table(spark, folder, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    """Every document's place in one of 16 shards of equal bytes, with size and checksum of the text that arrived there."""
+    sharded = shard_by_bytes(read_table(spark, folder, "documents"), carry=("text", "lang", "source", "n_chars"))
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

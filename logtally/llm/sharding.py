@@ -59,8 +59,9 @@ def shard_by_bytes(
         F.xxhash64(text).alias("text_key"),
         F.xxhash64(F.col(id_column), F.lit(1)).alias("id_key"),
         F.struct(*carry).alias("carried") if carry else F.lit(None).cast("int").alias("carried"),
-    ).checkpoint()
-    borders = _find_borders(rows, shards, tolerance)
+    )
+    # What is carried moves only once the borders are known.
+    borders = _find_borders(rows.select("size", "text_key", "id_key").checkpoint(), shards, tolerance)
 
     shard = F.lit(0)
     for b in borders:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from logtally.llm import queries
 from logtally.llm.language_model import find_keys, pack_keys, score_texts
 from logtally.llm.repeated_passages import chains, repeated_passages
 from logtally.llm.sharding import shard_by_bytes
@@ -58,6 +60,13 @@ def test_shards(spark):
     assert shard_by_bytes(df.limit(0)).count() == 0
 
 
+def test_shard_digests_are_those_of_the_texts_in_the_shards(spark, sf0001, monkeypatch):
+    moved = lambda *args, **options: shard_by_bytes(*args, **options).withColumn("text", F.lit("other"))
+    monkeypatch.setattr(queries, "shard_by_bytes", moved)
+    out = queries.sharded_documents(spark, sf0001).select("size", "text_crc32").distinct().collect()
+    assert [tuple(r) for r in out] == [(6, zlib.crc32(b"other"))]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 700])
 def test_packed_keys(n):
     rng = np.random.default_rng(n)

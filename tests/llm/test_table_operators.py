@@ -157,6 +157,21 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     assert out == {(4, 0, 60, 3, 70), (6, 0, 60, 5, 160)}
 
 
+def test_passages_with_many_altered_words(spark):
+    rng = random.Random(14)
+    draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    rows = []
+    for i in range(400):
+        passage = draw(60)
+        altered = list(passage)
+        for at in rng.sample(range(60), 7):
+            altered[at] = "other"
+        rows += [(2 * i, draw(50) + passage + draw(50)), (2 * i + 1, draw(80) + altered + draw(20))]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    out = {(r.doc_id, r.other_doc_id) for r in repeated_passages(df).collect()}
+    assert out <= {(2 * i + 1, 2 * i) for i in range(400)} and len(out) >= 392
+
+
 def test_pipeline(spark, odd_dir):
     import corpus_pipeline
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.collocations import collocations
 from logtally.llm.contamination import benchmark_passages
 from logtally.llm.language_model import score_texts
+from logtally.llm.license_notices import find_notices
 from logtally.llm.main_text import extract_main_text
 from logtally.llm.near_duplicates import near_duplicates
 from logtally.llm.pieces import decode_ids, encode_texts, share_pieces
@@ -101,3 +103,32 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the licenses it names: by set phrases alone, and with the notices found in it.
+
+    ``score`` is the largest share of a notice's words that stands in one
+    block of the document, 1 for a set phrase and 0 where nothing was found.
+    """
+    found = find_notices(read_table(spark, folder, "documents"))
+    first_words, phrases = F.col("places.first_word"), F.col("places.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(first_words).alias("first_word"),
+        F.array_max(first_words).alias("last_word"),
+        joined(phrases).alias("base_labels"),
+        joined(F.concat(phrases, F.col("notices.label"))).alias("labels"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("notices.contained"), F.lit(0.0))).alias("score"),
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language the 2,000 phrases of two to four words that hold together most, of those that occur 30 times or more."""
+    return collocations(read_table(spark, folder, "documents"))

@@ -32,9 +32,9 @@ ship_with_tasks(__name__)
 NO_LANGUAGE = "und"
 SCALE = 2_000_000
 # Bytes of text that are hashed at once, unless a single text has more.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 # Fingerprints that a task gathers before it adds up equal ones and passes them on.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD, _BLANK, _STOP = range(3)

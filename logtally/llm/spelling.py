@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 
 LETTERS = "A-Za-zÀ-ÿ"
 # Distinct words that a task counts before it passes them on.
-GATHERED = 1 << 18
+GATHERED = 1 << 16
 
 
 def spelling_variants(

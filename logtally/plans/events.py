@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.time import utc_hour
 from logtally.operators import records as R
-from logtally.operators import sessions, sketches
+from logtally.operators import sessions, sketches, timelines
 from logtally.operators import text as T
 from logtally.session import scratch_path
 from logtally.sinks import tables
@@ -70,6 +70,23 @@ SELECT event AS from_event, next AS to_event, count(*) AS n, count(*) / sum(coun
 FROM steps WHERE next IS NOT NULL GROUP BY event, next
 """
 
+EVENT_DATA_FRESHNESS_SQL = VALID_EVENTS_CTE + """
+, hours AS (
+  SELECT landed_at, max(period_start) OVER (ORDER BY landed_at) AS newest_hour FROM landed_files WHERE landed_at IS NOT NULL
+), steps AS (SELECT landed_at, max(newest_hour) AS newest_hour FROM hours GROUP BY landed_at)
+SELECT v.src_file, v.line_no, v.event, v.ts, s.newest_hour FROM valid v ASOF LEFT JOIN steps s ON v.ts >= s.landed_at
+"""
+CONCURRENT_USERS_SQL = VALID_EVENTS_CTE + """
+, stretches AS (SELECT DISTINCT usr, ts AS s, ts + INTERVAL 30 MINUTE AS e FROM valid WHERE usr IS NOT NULL),
+moments AS (SELECT s AS t FROM stretches UNION SELECT date_trunc('hour', s) FROM stretches UNION SELECT date_trunc('hour', e) FROM stretches),
+counted AS (
+  SELECT m.t, count(DISTINCT x.usr) AS users FROM moments m JOIN stretches x ON x.s <= m.t AND m.t < x.e GROUP BY m.t
+), ranked AS (
+  SELECT t, users, row_number() OVER (PARTITION BY date_trunc('hour', t) ORDER BY users DESC, t) AS place FROM counted
+)
+SELECT date_trunc('hour', t) AS hour, users AS peak, t AS peak_at FROM ranked WHERE place = 1
+"""
+
 TYPED_COLS = ["src_file", "line_no", "event", "ts", "host"]
 
 
@@ -169,3 +186,14 @@ def approx_event_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 def event_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Which event follows which for the same user, with its share of all that follow."""
     return sessions.event_transitions(landed_events(_log(spark, folder)))
+
+
+def event_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application event with the newest hour of traffic data that had landed by then."""
+    events = landed_events(_log(spark, folder)).select("src_file", "line_no", "event", "ts")
+    return timelines.data_freshness(events, read_table(spark, folder, "landed_files"))
+
+
+def concurrent_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour the most users active at the same moment, each for 30 minutes after an event."""
+    return timelines.concurrent_users(landed_events(_log(spark, folder)))

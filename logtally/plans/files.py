@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators import files as FO
 from logtally.operators import text as T
+from logtally.operators import tree_import
+from logtally.session import scratch_path
 from logtally.sources import files as S
 from logtally.sources.tables import read_table
 
@@ -80,3 +82,13 @@ def duplicate_content_files(spark: SparkSession, folder: str) -> DataFrame:
 def directory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes beneath every directory of the tree."""
     return FO.directory_sizes(_files(spark, folder))
+
+
+def raw_tree_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The mixed file tree imported into typed traffic, event and text tables: per file its lines, loaded and rejected.
+
+    The tables themselves are read with ``tree_import.read_imported``.
+    """
+    table = scratch_path(spark, "raw_tree_import")
+    tree_import.import_files(spark, _files(spark, folder), table)
+    return tree_import.imported_files(spark, table).drop("load")

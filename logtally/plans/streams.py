@@ -16,6 +16,7 @@ from logtally.session import scratch_path
 from logtally.sources.tables import read_table
 from logtally.streaming import jobs as J
 from logtally.streaming.incremental import load_tree_increment, read_tree_table
+from logtally.streaming.silence import read_silences, watch_silence
 from logtally.streaming.sources import stream_table
 
 # Files listed in the delivery manifest, in DuckDB terms.
@@ -38,6 +39,13 @@ TRAFFIC_TOTALS_INCREMENTAL_SQL = VALID_FLOW_CTE + _LISTED_CTE + """
 SELECT msisdn, sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total, count(*) AS lines
 FROM landed l JOIN listed USING (src_file) GROUP BY msisdn
 """
+GATEWAY_SILENCE_ALARM_STREAM_SQL = """
+WITH landed AS (SELECT DISTINCT collector, landed_at FROM landed_files WHERE landed_at IS NOT NULL), steps AS (
+  SELECT collector, landed_at AS last_landed, lead(landed_at) OVER (PARTITION BY collector ORDER BY landed_at) AS resumed_at FROM landed
+)
+SELECT collector, last_landed, last_landed + INTERVAL 6 HOUR AS alarm_at, resumed_at FROM steps
+WHERE coalesce(resumed_at, (SELECT max(landed_at) FROM landed)) > last_landed + INTERVAL 6 HOUR
+"""
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -114,3 +122,10 @@ def file_tree_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     load_tree_increment(spark, files, table)
     load_tree_increment(spark, files, table)
     return read_tree_table(spark, table)
+
+
+def gateway_silence_alarm_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than six hours without a landing of a gateway, found while other gateways go on."""
+    out, ckpt = _paths(spark, "gateway_silence_alarm_stream")
+    J.run_until_caught_up(watch_silence(stream_table(spark, folder, "landed_files"), out, ckpt))
+    return read_silences(spark, out)

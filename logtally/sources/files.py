@@ -38,22 +38,43 @@ def is_hidden(path: str | Column) -> Column:
     return F.substring(file_name(path), 1, 1).isin(".", "_")
 
 
+def _hidden_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders at any depth into which Spark's own listing does not descend.
+
+    Each level of the tree is one listing inside the file system's client;
+    only hidden names are looked at here.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    found, level = [], root
+    while len(fs.globStatus(hadoop.Path(f"{level}/*"))):
+        for status in fs.globStatus(hadoop.Path(f"{level}/[._]*")):
+            name = status.getPath().getName()
+            # Spark reads partition folders and Parquet summaries that begin with "_".
+            listed = name.startswith(("_metadata", "_common_metadata")) or (name.startswith("_") and "=" in name)
+            if status.isDirectory() and not listed:
+                found.append(status.getPath().toString())
+        level += "/*"
+    return found
+
+
 def read_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Load a directory tree as ``(path, modified_at, length, content)``.
 
-    ``path`` is made relative to ``root`` and starts with ``/``.  Spark's file
-    listing skips hidden files; empty files are skipped here.  Selecting only
-    ``path``, ``length`` and ``modified_at`` does not read any content.
+    ``path`` is made relative to ``root`` and starts with ``/``.  Hidden and
+    empty files are skipped; visible files below a hidden folder are not.
+    Selecting only ``path``, ``length`` and ``modified_at`` does not read any
+    content.
     """
     base = spark._jvm.org.apache.hadoop.fs.Path(root)
     qualified = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString().rstrip("/")
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(root)
+        .load([root, *(_hidden_folders(spark, qualified) if recursive else [])])
     )
     rel = F.substring(F.col("path"), len(qualified) + 1, 1 << 30)
-    return df.where(F.col("length") > 0).select(
+    return df.where((F.col("length") > 0) & ~is_hidden("path")).select(
         rel.alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"),

@@ -151,3 +151,15 @@ def test_read_lines_gzip_cr_and_missing_path(spark, tmp_dir):
     assert lines == ["c1", "c2", "g1", "g2", "last"]
     with pytest.raises(Exception):
         read_lines(spark, os.path.join(tmp_dir, "missing")).collect()
+
+
+def test_walk_finds_visible_files_below_hidden_folders(spark, tmp_dir):
+    names = ["a/x.txt", "a/_dir/y.txt", "a/_dir/.deep/z.txt", "a/.h/w.txt", "_SUCCESS", "a/.hidden", "_p=1/v.txt", "_p=1/_q", "a/_metadata/u.txt"]
+    for name in names:
+        path = os.path.join(tmp_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(name)
+    found = {r.path: bytes(r.content).decode() for r in S.read_files(spark, tmp_dir).collect()}
+    assert found == {f"/{n}": n for n in names if os.path.basename(n)[0] not in "._"}
+    assert S.read_files(spark, tmp_dir).count() == len(found)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.areas import home_area
 from logtally.functions.numbers import as_long, exact_sum, wide_sum
 from logtally.functions.time import utc_day
 from logtally.operators import records as R
@@ -35,6 +36,34 @@ def listed_files(manifest: DataFrame) -> DataFrame:
     )
 
 
+def with_first_delivery(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Keep only rows of listed files and add ``collector`` and ``period_start`` of each file's lowest ``delivery_id``."""
+    first = F.min(F.struct("delivery_id", "collector", "period_start")).alias("first")
+    files = manifest.groupBy("src_file").agg(first).select("src_file", "first.collector", "first.period_start")
+    return join_lookup(records, files, on="src_file", how="inner")
+
+
+def traffic_subtotals(records: DataFrame) -> DataFrame:
+    """Traffic by home area, UTC day and collector, with the totals over every choice of them.
+
+    ``records`` holds ``msisdn, up, down, collector, period_start``.  In a
+    total, null stands for all values together.  Lines are summed per
+    subscriber first, so each total is made from those sums, not from lines.
+    """
+    keys = ("area", "day", "collector")
+    sums = records.groupBy("msisdn", utc_day("period_start").alias("day"), "collector").agg(
+        F.count("*").alias("lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
+    )
+    up, down = wide_sum("up"), wide_sum("down")
+    return sums.withColumn("area", home_area("msisdn")).cube(*keys).agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("msisdn").alias("subscribers"),
+        as_long(up, "sum of up").alias("up"),
+        as_long(down, "sum of down").alias("down"),
+        as_long(up + down, "sum of up and down").alias("total"),
+    )
+
+
 def late_deliveries(manifest: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Deliveries landing more than ``late_after_s`` seconds after the end of their hour, with ``delay_s``."""
     delay = F.floor(

@@ -11,6 +11,9 @@ apart, so only fragments meeting at bucket edges merge.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +69,28 @@ def user_sessions(events: DataFrame, user: str = "user", ts: str = "ts", timeout
         F.min("_start").alias("session_start"), F.max("_end").alias("session_end"), F.sum("_n").alias("events")
     )
     return sessions.select(F.col("_user").alias(user), "session_start", "session_end", "events")
+
+
+def frequent_paths(events: DataFrame, least_percent: int = 2) -> DataFrame:
+    """``(path, length, users)``: sequences of two events or more that ``least_percent`` of all users go through.
+
+    ``events`` holds ``user, event, ts, src_file, line_no``.  A user takes a
+    path if its events happen in that order, whatever happens in between, and
+    counts once for it.  Paths of any length are found by growing frequent
+    ones.  All events of one user are in one row.
+    """
+    own = F.array_sort(F.collect_list(F.struct("ts", "src_file", "line_no", "event")))
+    users = events.where(F.col("user").isNotNull()).groupBy("user").agg(F.transform(own, lambda e: F.array(e["event"])).alias("sequence"))
+    sequences = users.select("sequence").persist()
+    try:
+        total = sequences.count()
+        if not total:
+            return events.sparkSession.createDataFrame([], "path string, length int, users long")
+        least = -(-total * least_percent // 100)
+        # Half a user less, so that rounding the share never asks for one user more.
+        share = float(Fraction(2 * least - 1, 2 * total))
+        miner = PrefixSpan(minSupport=share, maxPatternLength=(1 << 31) - 1, maxLocalProjDBSize=1 << 22)
+        found = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") > 1).checkpoint()
+    finally:
+        sequences.unpersist()
+    return found.select(F.array_join(F.flatten("sequence"), " ").alias("path"), F.size("sequence").alias("length"), F.col("freq").alias("users"))

@@ -16,7 +16,7 @@ from logtally.functions.time import utc_hour
 from logtally.operators import records as R
 from logtally.operators import sessions, sketches, timelines
 from logtally.operators import text as T
-from logtally.session import scratch_path
+from logtally.session import checkpoint_root, scratch_path
 from logtally.sinks import tables
 from logtally.sinks import text as sinks
 from logtally.sources.tables import read_table
@@ -197,3 +197,9 @@ def event_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def concurrent_users(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour the most users active at the same moment, each for 30 minutes after an event."""
     return timelines.concurrent_users(landed_events(_log(spark, folder)))
+
+
+def frequent_event_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of events, of any length, that at least 2% of all users go through."""
+    checkpoint_root(spark)
+    return sessions.frequent_paths(landed_events(_log(spark, folder)))

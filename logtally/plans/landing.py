@@ -9,6 +9,7 @@ from logtally.functions.areas import home_area
 from logtally.functions.numbers import exact_sum, wide_sum
 from logtally.functions.time import utc_day
 from logtally.operators import landing as L
+from logtally.operators import period_summaries as P
 from logtally.operators import records as R
 from logtally.plans.traffic import VALID_FLOW_CTE
 from logtally.session import checkpoint_root, scratch_path
@@ -166,6 +167,29 @@ SUBSCRIBER_QUOTA_CROSSINGS_SQL = VALID_FLOW_CTE + _FILES_CTE + """
 SELECT msisdn, min(period_start) AS crossed_at, arg_min(running_total, period_start)::BIGINT AS running_total
 FROM running WHERE running_total >= 1000000 GROUP BY msisdn
 """
+_FIRST_DELIVERY_CTE = """
+, files AS (
+  SELECT src_file, arg_min(collector, delivery_id) AS collector, arg_min(period_start, delivery_id) AS period_start
+  FROM landed_files GROUP BY src_file
+)
+"""
+TRAFFIC_SUBTOTALS_SQL = VALID_FLOW_CTE + _FIRST_DELIVERY_CTE + """
+, facts AS (
+  SELECT a.area::INTEGER AS area, CAST(timezone('UTC', f.period_start) AS DATE) AS day, f.collector, a.msisdn, a.up, a.down
+  FROM areas a JOIN files f USING (src_file)
+)
+SELECT area, day, collector, count(*) AS lines, count(DISTINCT msisdn) AS subscribers, sum(up)::BIGINT AS up,
+       sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
+FROM facts GROUP BY CUBE (area, day, collector)
+"""
+# The exact numbers that subscriber_retention estimates.
+EXACT_RETENTION_SQL = VALID_FLOW_CTE + _FIRST_DELIVERY_CTE + """
+, active AS (SELECT DISTINCT CAST(timezone('UTC', f.period_start) AS DATE) AS day, l.msisdn FROM landed l JOIN files f USING (src_file)),
+days AS (SELECT day, count(*) AS n FROM active GROUP BY day),
+shared AS (SELECT a.day AS from_day, b.day AS to_day, count(*) AS n FROM active a JOIN active b ON a.msisdn = b.msisdn AND a.day < b.day GROUP BY ALL)
+SELECT f.day AS from_day, t.day AS to_day, coalesce(s.n, 0) AS returning, f.n - coalesce(s.n, 0) AS lost, t.n - coalesce(s.n, 0) AS gained
+FROM days f JOIN days t ON f.day < t.day LEFT JOIN shared s ON s.from_day = f.day AND s.to_day = t.day
+"""
 
 
 def collector_gap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,3 +340,30 @@ def traffic_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_path(spark, "traffic_daily_upsert")
     upsert_daily_totals(listed_landed_traffic(spark, folder), table)
     return read_daily_totals(spark, table)
+
+
+def _first_delivered_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid traffic lines of listed files, once per landed line, with the facts of each file's first delivery."""
+    valid = R.valid_only(R.parse_traffic(_flow(spark, folder)))
+    return L.with_first_delivery(R.dedupe_lines(valid), _manifest(spark, folder))
+
+
+def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by home area, day and gateway with every subtotal and the grand total."""
+    return L.traffic_subtotals(_first_delivered_traffic(spark, folder))
+
+
+def subscriber_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two days, about how many subscribers came back, were lost and were gained."""
+    table = scratch_path(spark, "subscriber_retention")
+    valid = R.valid_only(R.parse_traffic(_flow(spark, folder))).select("src_file", "msisdn")
+    P.add_active_subscribers(L.with_first_delivery(valid, _manifest(spark, folder)), table)
+    return P.compare_days(spark, table)
+
+
+def record_size_quantiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and gateway the records and the median, 90th and 99th percentile of their bytes, merged from hourly summaries."""
+    table = scratch_path(spark, "record_size_quantiles")
+    P.add_record_sizes(_first_delivered_traffic(spark, folder), table)
+    found = P.record_size_quantiles(spark, table, by=[utc_day("period_start").alias("day"), "collector"])
+    return found.select("day", "collector", "records", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
 
-from logtally.operators.sessions import user_sessions
+from logtally.operators.sessions import frequent_paths, user_sessions
 
 
 def python_sessions(rows, timeout=dt.timedelta(minutes=30)):
@@ -53,3 +55,24 @@ def test_sessions_with_a_dominant_user(spark):
     df = spark.createDataFrame(rows, "user string, ts timestamp").repartition(8)
     got = sorted(tuple(r) for r in user_sessions(df).collect())
     assert got == python_sessions(rows)
+
+
+def test_frequent_paths_match_checking_every_user(spark):
+    rng, start = random.Random(3), dt.datetime(2026, 3, 1)
+    rows = []
+    for user in range(150):
+        for line in range(rng.randrange(1, 9)):
+            rows.append((f"u{user}", rng.choice("aaabbcdefgh"), start + dt.timedelta(seconds=rng.randrange(3)), rng.choice(["f", "é", "g"]), line))
+    own = {}
+    for user, event, ts, file, line in rows:
+        own.setdefault(user, []).append((ts, file.encode(), line, event))
+    taken = Counter()
+    for events in own.values():
+        names = [e for *_, e in sorted(events)]
+        taken.update({p for k in range(2, len(names) + 1) for p in combinations(names, k)})
+    rows.append((None, "a", start, "f", 0))
+    df = spark.createDataFrame(rows, "user string, event string, ts timestamp, src_file string, line_no long")
+    # Two percent of 150 users are exactly three.
+    want = {(" ".join(p), len(p), n) for p, n in taken.items() if n >= 3}
+    assert {tuple(r) for r in frequent_paths(df).collect()} == want and max(k for _, k, _ in want) > 4
+    assert frequent_paths(df.limit(0)).count() == 0

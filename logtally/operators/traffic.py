@@ -28,6 +28,12 @@ def _checked_add(a: str, b: str) -> Column:
     )
 
 
+def record_totals(records: DataFrame) -> DataFrame:
+    """``(msisdn, up, down, total)`` per record; those that no text line can hold or whose total leaves 64 bits are left out."""
+    totals = records.select("msisdn", "up", "down", F.try_add("up", "down").alias("total"))
+    return totals.where(F.col("total").isNotNull() & ~F.col("msisdn").rlike("[\\r\\n]"))
+
+
 def traffic_totals(records: DataFrame, key: str = "msisdn", with_lines: bool = False) -> DataFrame:
     """``(msisdn, up, down, total[, lines])``: sums per subscriber, ``total = up + down``.
 

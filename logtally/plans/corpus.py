@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators import sketches
+from logtally.operators import phrases, sketches
 from logtally.operators import text as T
 from logtally.session import scratch_path
 from logtally.sinks import text as sinks
@@ -54,6 +54,16 @@ FROM corpus_lines
 WHERE line IS NOT NULL AND rtrim(line, ' ') <> ''
 GROUP BY line HAVING count(*) >= 2
 """
+PHRASE_SEARCH_SQL = """
+WITH lines AS (SELECT src_file, line_no, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS words FROM corpus_lines WHERE line IS NOT NULL),
+words AS (SELECT src_file, line_no, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM lines),
+places AS (
+  SELECT src_file, line_no, row_number() OVER w AS position, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+  FROM words WINDOW w AS (PARTITION BY src_file ORDER BY line_no, i)
+)
+SELECT phrase, src_file, count(*) AS n, min(line_no) AS first_line
+FROM places WHERE phrase IN (SELECT phrase FROM places WHERE position = 1) GROUP BY phrase, src_file
+"""
 APPROX_DISTINCT_WORDS_EXACT_SQL = f"SELECT count(DISTINCT word)::DOUBLE AS words FROM (SELECT {_WORDS_SQL} AS word FROM corpus_lines)"
 
 
@@ -155,3 +165,12 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_word_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Words holding at least 0.1% of all occurrences, counted to within 0.01% of the total."""
     return sketches.heavy_hitters(T.tokenize(_corpus(spark, folder), keep=()), "word", threshold=0.001, slack=0.0001)
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that open the corpus files (three words each): which files contain them, how often and on which line first."""
+    path = scratch_path(spark, "phrase_search")
+    phrases.write_phrase_index(_corpus(spark, folder), path)
+    index = spark.read.parquet(path)
+    openings = index.where("position = 0 and third is not null").select(F.concat_ws(" ", *phrases.WORDS).alias("phrase"))
+    return phrases.find_phrases(index, openings)

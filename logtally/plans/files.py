@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtally.operators import compaction
 from logtally.operators import files as FO
 from logtally.operators import text as T
 from logtally.operators import tree_import
@@ -92,3 +93,10 @@ def raw_tree_import(spark: SparkSession, folder: str) -> DataFrame:
     table = scratch_path(spark, "raw_tree_import")
     tree_import.import_files(spark, _files(spark, folder), table)
     return tree_import.imported_files(spark, table).drop("load")
+
+
+def small_file_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of the tree, hidden and empty ones too, packed into containers of up to 1,000,000 bytes and read back from them."""
+    table = scratch_path(spark, "small_file_compaction")
+    compaction.pack_files(_files(spark, folder), table, limit=1_000_000)
+    return compaction.read_packed(spark, table)

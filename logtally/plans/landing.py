@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.functions.areas import home_area
 from logtally.functions.numbers import exact_sum, wide_sum
 from logtally.functions.time import utc_day
+from logtally.operators import billing, gateway_history
 from logtally.operators import landing as L
 from logtally.operators import period_summaries as P
 from logtally.operators import records as R
@@ -182,6 +183,24 @@ SELECT area, day, collector, count(*) AS lines, count(DISTINCT msisdn) AS subscr
        sum(down)::BIGINT AS down, (sum(up) + sum(down))::BIGINT AS total
 FROM facts GROUP BY CUBE (area, day, collector)
 """
+TRAFFIC_DAY_CLOSE_SQL = VALID_FLOW_CTE + """
+, files AS (
+  SELECT src_file, CAST(timezone('UTC', arg_min(period_start, delivery_id)) AS DATE) AS day, min(landed_at) AS landed_at
+  FROM landed_files GROUP BY src_file
+), booked AS (
+  SELECT day, msisdn, up::HUGEINT + down AS bytes, coalesce(timezone('UTC', landed_at) <= day + INTERVAL 30 HOUR, false) AS in_time
+  FROM landed JOIN files USING (src_file)
+)
+SELECT day, msisdn, coalesce(sum(bytes) FILTER (WHERE in_time), 0)::BIGINT AS closed_total,
+       coalesce(sum(bytes) FILTER (WHERE NOT in_time), 0)::BIGINT AS correction
+FROM booked GROUP BY day, msisdn
+"""
+SUBSCRIBER_GATEWAY_HISTORY_SQL = VALID_FLOW_CTE + _FIRST_DELIVERY_CTE + """
+, counted AS (SELECT msisdn, period_start, collector, count(*) AS n FROM landed JOIN files USING (src_file) GROUP BY ALL),
+served AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY msisdn, period_start ORDER BY n DESC, collector) = 1),
+changes AS (SELECT * FROM served QUALIFY lag(collector) OVER (PARTITION BY msisdn ORDER BY period_start) IS DISTINCT FROM collector)
+SELECT msisdn, collector, period_start AS valid_from, lead(period_start) OVER (PARTITION BY msisdn ORDER BY period_start) AS valid_to FROM changes
+"""
 # The exact numbers that subscriber_retention estimates.
 EXACT_RETENTION_SQL = VALID_FLOW_CTE + _FIRST_DELIVERY_CTE + """
 , active AS (SELECT DISTINCT CAST(timezone('UTC', f.period_start) AS DATE) AS day, l.msisdn FROM landed l JOIN files f USING (src_file)),
@@ -367,3 +386,18 @@ def record_size_quantiles_daily(spark: SparkSession, folder: str) -> DataFrame:
     P.add_record_sizes(_first_delivered_traffic(spark, folder), table)
     found = P.record_size_quantiles(spark, table, by=[utc_day("period_start").alias("day"), "collector"])
     return found.select("day", "collector", "records", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
+
+
+def traffic_day_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and subscriber the bytes closed for billing at 06:00 of the next day, and the corrections landed later."""
+    table = scratch_path(spark, "traffic_day_close")
+    valid = R.dedupe_lines(R.valid_only(R.parse_traffic(_flow(spark, folder))))
+    billing.close_days(valid, _manifest(spark, folder), table)
+    return billing.read_billing(spark, table)
+
+
+def subscriber_gateway_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gateway served each subscriber from when to when."""
+    table = scratch_path(spark, "subscriber_gateway_history")
+    gateway_history.add_landed_files(_first_delivered_traffic(spark, folder), table)
+    return gateway_history.read_history(spark, table)

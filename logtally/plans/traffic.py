@@ -55,6 +55,10 @@ ASSIGN_AREA_SQL = VALID_FLOW_CTE + """
 SELECT DISTINCT msisdn, CASE substr(msisdn, 1, 3) WHEN '186' THEN 0 WHEN '136' THEN 1 WHEN '137' THEN 2
        WHEN '183' THEN 3 ELSE 5 END::INTEGER AS area FROM valid
 """
+TRAFFIC_RECORD_EXPORT_SQL = VALID_FLOW_CTE + r"""
+SELECT concat_ws(chr(9), msisdn, up, down, up + down) AS line FROM landed
+WHERE TRY_CAST(up::HUGEINT + down AS BIGINT) IS NOT NULL AND NOT regexp_matches(msisdn, '[\r\n]')
+"""
 FLOW_INGEST_TYPED_SQL = VALID_FLOW_CTE + "SELECT src_file, line_no, msisdn, up, down FROM landed"
 FLOW_QUARANTINE_REPORT_SQL = """
 WITH parsed AS (
@@ -239,3 +243,11 @@ def subscriber_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Usage segments of subscribers by k-means over log-scaled upload and download volumes."""
     totals = TR.traffic_totals(landed_traffic(_flow(spark, folder)), with_lines=True)
     return segments.usage_segments(totals)
+
+
+def traffic_record_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid traffic record once per landed line, written as ``msisdn TAB up TAB down TAB total`` text; returns the lines."""
+    valid = R.dedupe_lines(R.valid_only(R.parse_traffic(read_table(spark, folder, "flow_log"))))
+    out = scratch_path(spark, "traffic_record_export")
+    sinks.write_records(TR.record_totals(valid), out, "msisdn", ["up", "down", "total"], mode="overwrite")
+    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))

@@ -84,9 +84,9 @@ def write_version(df: DataFrame, table_path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/v={version}")
 
 
-def read_batch_sums(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The partial sums of all committed batches, still to be added up by key."""
-    versions = committed_versions(spark, table_path)
+def read_batch_sums(spark: SparkSession, table_path: str, schema: str, below: int | None = None) -> DataFrame:
+    """The partial sums of all committed batches, or of those numbered ``below`` one, still to be added up by key."""
+    versions = [v for v in committed_versions(spark, table_path) if below is None or v < below]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{table_path}/v={v}" for v in versions])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logtally._shipping import ship_with_tasks
 from logtally.llm.components import connected_components
 from logtally.llm.prefilter import maybe_in, with_texts
-from logtally.llm.scratch import ScratchTables
+from logtally.llm.scratch import ScratchTables, small_batches
 from logtally.llm.words import mix, shingle_set
 from logtally.session import checkpoint_root
 
@@ -63,16 +63,29 @@ def near_duplicates(
     document is compared with one of the lowest and of the highest group, and
     at last with every document of another group.  Samples of their shingles
     rule out most of these pairs, and whole texts confirm the rest.  A large
-    group of copies so costs about one comparison per member, and no link
-    between groups is given up.
+    group of copies so costs about one comparison per member.  Of two
+    documents that are just 75% alike, about 1 pair in 100 meets in no table,
+    at 80% 1 in 500; such a link is only missed if no others join the two.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     scratch = ScratchTables(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     schema = "id long, n long, same binary, left array<long>, right array<long>, marks array<int>"
-    sketches = scratch.write(texts.mapInArrow(_sketch, schema))
+    with small_batches(spark):
+        sketches = scratch.write(texts.mapInArrow(_sketch, schema))
+        groups = _groups(scratch, sketches, texts, threshold)
 
+    component = F.coalesce("component", "id")
+    sizes = sketches.groupBy("id").agg(F.max("n").alias("n_shingles")).checkpoint()
+    scratch.clear()
+    return sizes.join(groups, "id", "left").select(
+        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
+    )
+
+
+def _groups(scratch: ScratchTables, sketches: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """``id, component`` of every document that is linked to a smaller one."""
     classes = sketches.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     members = sketches.where("n > 0").join(classes, "same").select("id", "n", "first", "left", "right", "marks")
     copies = members.select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
@@ -81,8 +94,7 @@ def near_duplicates(
     halves = singles.select("id", F.explode(F.concat("left", "right")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     pairs = halves.join(shared, "half").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b")).where("a <> b")
-    links = copies.unionByName(_alike(pairs, texts, threshold)).checkpoint()
-    groups = connected_components(links)
+    groups = connected_components(copies.unionByName(_alike(scratch.write(pairs), texts, threshold)))
     samples = None
     for pairing in (_with_smallest, _across):
         apart = scratch.write(_apart(singles, groups))
@@ -90,20 +102,14 @@ def near_duplicates(
             break
         if samples is None:
             # Groups only grow, so the second pass meets no document that the first did not.
-            met = apart.select("id").distinct()
-            samples = scratch.write(
-                maybe_in(texts, "id", met).join(met, "id").mapInArrow(_sample, "id long, sample array<int>, end int")
-            )
-        pairs = pairing(apart, singles, samples, threshold)
-        links = links.unionByName(_alike(pairs, texts, threshold).checkpoint())
-        groups = connected_components(links)
-
-    component = F.coalesce("component", "id")
-    sizes = sketches.groupBy("id").agg(F.max("n").alias("n_shingles")).checkpoint()
-    scratch.clear()
-    return sizes.join(groups, "id", "left").select(
-        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
-    )
+            met = scratch.write(apart.select("id").distinct())
+            near = maybe_in(texts, "id", met, met.count())
+            samples = scratch.write(near.join(met, "id").mapInArrow(_sample, "id long, sample array<int>, end int"))
+        links = _alike(scratch.write(pairing(apart, singles, samples, threshold)), texts, threshold).checkpoint()
+        if not links.isEmpty():
+            # What is grouped already is one link to the smallest of its group.
+            groups = connected_components(links.unionByName(groups.toDF("a", "b")))
+    return groups
 
 
 def _apart(singles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -180,7 +186,7 @@ def _samples_allow(threshold: int):
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose whole shingle sets reach the threshold."""
+    """The ``pairs``, a stored table, whose whole shingle sets reach the threshold."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, own = None, np.empty(0, np.uint64)
@@ -195,7 +201,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
                 keep.append(both > 0 and 100 * both >= threshold * either)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return with_texts(pairs.select("a", "b"), texts).select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    return with_texts(pairs.select("a", "b"), texts, pairs.count()).select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,12 +82,15 @@ def _email(m: re.Match, key: bytes) -> str:
     return f"{scramble(name, key, 'mailbox')}@{scramble(owner, key, 'host')}.{top}"
 
 
-def _card(m: re.Match, key: bytes) -> str:
-    digits = re.sub(r"\D", "", m[0])
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return m[0]
-    payload = scramble(digits[:-1], key, "card")
-    return _refill(m[0], payload + luhn_digit(payload))
+def _card(m: re.Match, key: bytes) -> tuple[str, int] | None:
+    # Any grouping will do where the digits stand alone, else only the usual ones.
+    alone = not re.search(r"[0-9][ -]\Z", m.string[max(0, m.start() - 2) : m.start()])
+    for found in (m if alone else None, *(shape.match(m.string, m.start()) for shape in CARD_SHAPES)):
+        digits = re.sub(r"\D", "", found[0]) if found else ""
+        if digits and luhn_digit(digits[:-1]) == digits[-1]:
+            payload = scramble(digits[:-1], key, "card")
+            return _refill(found[0], payload + luhn_digit(payload)), found.end()
+    return None
 
 
 def _phone(m: re.Match, key: bytes) -> str:
@@ -118,45 +121,70 @@ def _date(m: re.Match, key: bytes) -> str:
     return _refill(m[0], moved.strftime("%Y%m%d") if m["year_first"] else moved.strftime("%d%m%Y"))
 
 
-def _account(m: re.Match, key: bytes) -> str:
-    value = m[0].replace(" ", "")
-    as_number = lambda bank, check: int("".join(str(int(c, 36)) for c in bank + value[:2] + check))
-    if as_number(value[4:], value[2:4]) % 97 != 1:
-        return m[0]
-    bank = scramble(value[4:], key, "account")
-    moved = iter(f"{value[:2]}{98 - as_number(bank, '00') % 97:02d}{bank}")
-    return re.sub(r"\S", lambda _: next(moved), m[0])
+def _account(m: re.Match, key: bytes) -> tuple[str, int] | None:
+    # Words in capitals may follow the number, so it can end at each space.
+    for end in (len(m[0]), *(space.start() for space in reversed(list(re.finditer(" ", m[0]))))):
+        value = m[0][:end].replace(" ", "")
+        if len(value) < SHORTEST_ACCOUNT:
+            return None
+        as_number = lambda bank, check: int("".join(str(int(c, 36)) for c in bank + value[:2] + check))
+        if as_number(value[4:], value[2:4]) % 97 == 1:
+            bank = scramble(value[4:], key, "account")
+            moved = iter(f"{value[:2]}{98 - as_number(bank, '00') % 97:02d}{bank}")
+            return re.sub(r"\S", lambda _: next(moved), m[0][:end]), m.start() + end
+    return None
 
 
 def _secret(m: re.Match, key: bytes) -> str:
     return scramble(m[0], key, "secret") if re.search(r"[0-9]", m[0]) else m[0]
 
 
-def _plain(kind: str) -> Callable[[re.Match, bytes], str]:
-    return lambda m, key: scramble(m[0], key, kind)
+Replace = Callable[[re.Match, bytes], tuple[str, int] | None]
+
+
+def _whole(replace: Callable[[re.Match, bytes], str]) -> Replace:
+    return lambda m, key: (replace(m, key), m.end())
+
+
+def _plain(kind: str) -> Replace:
+    return _whole(lambda m, key: scramble(m[0], key, kind))
+
 
+# Shortest bank account number with country and check digits.
+SHORTEST_ACCOUNT = 15
+# Card numbers of 19, 16, 15 and 14 digits as they are grouped, or in one piece.
+CARD_SHAPES = [
+    re.compile(rf"{issuer}{groups}(?![A-Za-z0-9])")
+    for issuer, groups in (
+        ("(?:2[2-7]|[3-6][0-9])[0-9]{2}", "([ -]?)[0-9]{4}\\1[0-9]{4}\\1[0-9]{4}\\1[0-9]{3}"),
+        ("(?:2[2-7]|[3-6][0-9])[0-9]{2}", "([ -]?)[0-9]{4}\\1[0-9]{4}\\1[0-9]{4}"),
+        ("3[0-9]{3}", "([ -]?)[0-9]{6}\\1[0-9]{5}"),
+        ("3[0-9]{3}", "([ -]?)[0-9]{6}\\1[0-9]{4}"),
+    )
+]
 
 # Kinds in the order in which they are looked for, with the pattern that finds
-# candidates and the function that validates and replaces one.
-KINDS: dict[str, tuple[str, Callable[[re.Match, bytes], str]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _email),
+# candidates and the function that validates one.  That gives the new value and
+# where the old one ends, or None if no value starts here.
+KINDS: dict[str, tuple[str, Replace]] = {
+    "email": (r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _whole(_email)),
     "secret": (
         r"(?i:(?<=password)|(?<=passwd)|(?<=secret)|(?<=token)|(?<=api_key)|(?<=apikey))\s*[=:]\s*[\"']?[^\s\"']{8,}"
         r"|(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-        _secret,
+        _whole(_secret),
     ),
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _account),
     "card": (r"(?<![A-Za-z0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])", _card),
     "date": (
         r"(?<![0-9./-])(?:(?P<year_first>[0-9]{4}-[0-9]{2}-[0-9]{2})|[0-9]{2}([./-])[0-9]{2}\2[0-9]{4})(?![0-9])",
-        _date,
+        _whole(_date),
     ),
-    "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _address),
+    "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", _whole(_address)),
     "national id": (r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", _plain("national id")),
     "phone": (
         r"(?<![0-9A-Za-z+])(?:(?P<country>\+[0-9]{1,3}[ .-]?)(?P<number>(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}))(?![0-9A-Za-z])"
         r"|(?<![0-9A-Za-z+])(?P<local>\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})(?![0-9A-Za-z-])",
-        lambda m, key: _phone(m, key) if m["number"] else scramble(m[0], key, "phone"),
+        _whole(lambda m, key: _phone(m, key) if m["number"] else scramble(m[0], key, "phone")),
     ),
 }
 
@@ -172,12 +200,14 @@ def pseudonymise_text(text: str | None, key: bytes, kinds: dict | None = None) -
         cut = []
         for i, piece in enumerate(pieces):
             at = 0
-            for m in pattern.finditer(piece) if i % 2 == 0 else ():
-                new = replace(m, key)
-                if new != m[0]:
+            m = pattern.search(piece) if i % 2 == 0 else None
+            while m:
+                new, end = replace(m, key) or ("", m.start() + 1)
+                if new and new != piece[m.start() : end]:
                     cut += [piece[at : m.start()], new]
-                    at = m.end()
+                    at = end
                     counts[kind] = counts.get(kind, 0) + 1
+                m = pattern.search(piece, end)
             cut.append(piece[at:])
         pieces = cut
     return "".join(pieces), counts
@@ -209,6 +239,7 @@ def pseudonymise(documents: DataFrame, key: bytes, text_column: str = "text") ->
     """``documents`` with personal data in the text replaced; all rows and other columns stay.
 
     Null and empty texts stay as they are.  Look-alikes that fail validation,
-    such as a card number with a wrong check digit, are left alone.
+    such as a card number with a wrong check digit, are left alone.  Rows that
+    are repeated get the same new text.
     """
     return documents.withColumn(text_column, pseudonymised(F.col(text_column), key)["text"])

@@ -161,7 +161,7 @@ def keep_accepted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that a model of their own labels (``doc_id, quality``) accepts, unchanged."""
     checkpoint_root(documents.sparkSession)
     stats = text_statistics(F.col("text"))
-    taught = maybe_in(documents.select("doc_id", "text"), "doc_id", labels.select("doc_id"))
+    taught = maybe_in(documents.select("doc_id", "text"), "doc_id", labels.select("doc_id"), labels.count())
     score = fit_quality(_labelled(taught.select("doc_id", stats.alias("stats")), labels, "doc_id", "quality"))
     measured = documents.withColumn("text statistics", stats)
     return measured.where(score(F.col("text statistics")) >= ACCEPTED).select(*documents.columns)

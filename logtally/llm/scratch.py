@@ -1,7 +1,10 @@
-"""Intermediate tables that a job writes to the shared folder and removes again."""
+"""Intermediate tables that a job writes to the shared folder and removes again, and the memory of its tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.session import scratch_path
@@ -27,3 +30,15 @@ class ScratchTables:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
         self.paths.clear()
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 2 << 20) -> Iterator[None]:
+    """Jobs that run inside hand rows to Python in batches of about ``size`` bytes, however long their texts are."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -77,6 +77,17 @@ def test_large_group_of_near_copies_is_one_group(spark):
     assert {tuple(r) for r in out} == by_comparing_all(rows)
 
 
+def test_texts_longer_than_their_samples(spark):
+    rng = random.Random(7)
+    rows = []
+    for _ in range(25):
+        base = [f"w{rng.randrange(9000)}" for _ in range(rng.randrange(300, 1500))]
+        rows += [" ".join(edited(rng, base, len(base) * part // 100)) for part in (0, 1, 1, 2, 6)]
+    rows = list(enumerate(rows))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == by_comparing_all(rows)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     out = near_duplicates(df)

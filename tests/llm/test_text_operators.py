@@ -68,6 +68,32 @@ def test_look_alikes_stay(text):
     assert pseudonymise_text(text, KEY) == (text, {})
 
 
+# Card and account numbers made up for the test.
+@pytest.mark.parametrize(
+    "before,value,after",
+    [
+        ("card ", "4532015112830366", " 12/25"),
+        ("card ", "4532 0151 1283 0366", " 123"),
+        ("no. 12 ", "4532-0151-1283-0366", " 99"),
+        ("", "378282246310005", " 1234"),
+        ("", "BE68 5390 0754 7034", " EUR"),
+        ("TO AB12 CDEF ", "BE68539007547034", " PAID 2000 EURO"),
+    ],
+)
+def test_values_next_to_other_digits_and_words(before, value, after):
+    new, counts = pseudonymise_text(f"{before}{value}{after}", KEY)
+    assert sum(counts.values()) == 1 and new.startswith(before) and new.endswith(after)
+    own = new[len(before) : len(new) - len(after)]
+    assert own != value and len(own) == len(value)
+    assert pseudonymise_text(value, KEY)[0] == own
+    assert pseudonymise_text(f"{value} {value}", KEY) == (f"{own} {own}", {next(iter(counts)): 2})
+
+
+def test_rows_of_numbers_stay():
+    text = "sizes 12 15 18 21 24 27 30 33 36 39 42 45 48 51 54 57 60 63 66 69 72 75 78 81 84"
+    assert pseudonymise_text(text, KEY) == (text, {})
+
+
 def test_pseudonymised_rows(spark):
     rows = [(1, "a@b.example.com", 5), (1, "a@b.example.com", 5), (None, None, None), (3, "", 0)]
     out = pseudonymise(spark.createDataFrame(rows, "doc_id long, text string, replaced int"), KEY)

@@ -9,7 +9,9 @@ allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.areas import home_area
@@ -21,6 +23,8 @@ from logtally.operators.joins import join_lookup
 _HOUR_MICROS = 3_600_000_000
 # Lines of a file that one task compares with their neighbours.
 _STRETCH_LINES = 10_000
+# Most ranges of file names that go into one scan as filters.
+MAX_RANGES = 64
 
 
 def listed_files(manifest: DataFrame) -> DataFrame:
@@ -135,13 +139,18 @@ def with_file_facts(records: DataFrame, manifest: DataFrame) -> DataFrame:
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of ``lines`` whose ``src_file`` is in ``files``.
 
-    The smallest and the largest name go into the scan as a filter, so Parquet
-    statistics can skip row groups outside their range; a (size-checked)
-    semi-join then picks the files.
+    The smallest and the largest name in each folder go into the scan as
+    filters, so Parquet statistics can skip row groups that hold none of them
+    (one range for everything when there are over ``MAX_RANGES`` folders).  A
+    (size-checked) semi-join then picks the files.
     """
     names = files.select("src_file").distinct()
-    low, high = names.agg(F.min("src_file"), F.max("src_file")).first()
-    return join_lookup(lines.where(F.col("src_file").between(low, high)), names, on="src_file", how="left_semi")
+    ends = F.min("src_file").alias("low"), F.max("src_file").alias("high")
+    ranges = names.groupBy(F.regexp_extract("src_file", "^.*/", 0)).agg(*ends).limit(MAX_RANGES + 1).collect()
+    if len(ranges) > MAX_RANGES:
+        ranges = names.agg(*ends).collect()
+    near = [F.col("src_file").between(r.low, r.high) for r in ranges]
+    return join_lookup(lines.where(reduce(Column.__or__, near, F.lit(False))), names, on="src_file", how="left_semi")
 
 
 def delivery_gaps(manifest: DataFrame) -> DataFrame:

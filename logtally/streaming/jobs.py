@@ -14,6 +14,10 @@ State kept by the jobs:
   entry per ``(src_file, line_no)``; use the RocksDB state store provider for
   large inputs;
 * de-duplication of deliveries keeps one entry per file.
+
+A manifest may name a file before its lines can be read.  The jobs that follow
+the manifest note such files and stream their own notes back in, so the next
+run looks for the lines again, whether or not anything else was delivered.
 """
 
 from __future__ import annotations
@@ -30,8 +34,11 @@ from logtally.operators import records as R
 from logtally.operators import text as T
 from logtally.operators.landing import lines_of_files
 from logtally.sinks import tables
+from logtally.streaming.sources import stream_folder
 
 _TRAFFIC_SUMS = "msisdn string, up decimal(38,0), down decimal(38,0), lines bigint"
+# How often an always-on job looks for new files and for lines that were missing.
+LOOK_AGAIN = "1 minute"
 
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
@@ -56,9 +63,20 @@ def _persisted(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, i
     return run
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None, once: bool = True) -> StreamingQuery:
+def _start(
+    df: DataFrame,
+    checkpoint: str,
+    mode: str,
+    sink: Callable[[DataFrame, int], None] | None = None,
+    path: str | None = None,
+    once: bool = True,
+    every: str | None = None,
+) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w
+    if once:
+        w = w.trigger(availableNow=True)
+    elif every:
+        w = w.trigger(processingTime=every)
     if sink is not None:
         return w.foreachBatch(sink).start()
     return w.format("parquet").option("path", path).start()
@@ -152,43 +170,61 @@ def ingest_events(lines: DataFrame, out: str, checkpoint: str, once: bool = True
     return _start(deduped, checkpoint, "append", sink, once=once)
 
 
+def _delivered_files(deliveries: DataFrame, noted: str) -> DataFrame:
+    """Names of the files to read: each one's first delivery, and again after every batch that found no lines of it."""
+    first = deliveries.dropDuplicates(["src_file"]).select("src_file")
+    return first.unionByName(stream_folder(deliveries.sparkSession, f"{noted}/batch=*/landed=false", "src_file string"))
+
+
+def _landed_lines(files: DataFrame, flow: DataFrame, noted: str, batch_id: int) -> DataFrame:
+    """Lines of those files that have any by now; which have is noted first, so that lines landing meanwhile wait too."""
+    here = lines_of_files(flow.select("src_file"), files).distinct().withColumn("here", F.lit(True))
+    notes = files.distinct().join(here, "src_file", "left").select("src_file", F.col("here").isNotNull().alias("landed"))
+    path = f"{noted}/batch={batch_id}"
+    notes.write.mode("overwrite").partitionBy("landed").parquet(path)
+    landed = files.sparkSession.read.schema("src_file string, landed boolean").parquet(path).where("landed")
+    return lines_of_files(flow, landed)
+
+
 def ingest_landed_files(deliveries: DataFrame, read_flow: Callable[[], DataFrame], out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Typed traffic rows for each newly delivered file, exactly once per line.
 
     ``deliveries`` is the manifest as a stream; the stream keeps one state
     entry per file, so a second delivery of a file is dropped before any
     line is read.  ``read_flow`` opens the traffic table anew for each batch,
-    so files that landed after the job started are seen.  Lines of the batch's files are parsed, de-duplicated on
+    so files that landed after the job started are seen; a file without lines
+    is looked for again in the next run.  A file's lines have to land together.
+    Lines of the batch's files are parsed, de-duplicated on
     ``(src_file, line_no)`` and written to the batch's own folder.
     """
-    first = deliveries.dropDuplicates(["src_file"])
+    # Spark leaves out folders with an underscore when it reads ``out``.
+    noted = f"{out}/_files"
     cols = ["src_file", "line_no", "msisdn", "up", "down"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.parse_traffic(lines_of_files(read_flow(), batch))
+        parsed = R.parse_traffic(_landed_lines(batch, read_flow(), noted, batch_id))
         narrow = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         _write_batch(R.dedupe_lines(narrow), out, batch_id, cols)
 
-    return _start(first, checkpoint, "append", _persisted(sink), once=once)
+    return _start(_delivered_files(deliveries, noted), checkpoint, "append", _persisted(sink), once=once, every=LOOK_AGAIN)
 
 
 def merge_landed_totals(deliveries: DataFrame, read_flow: Callable[[], DataFrame], table_path: str, applied_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Add each newly delivered file's per-subscriber sums to a totals table.
 
-    Deliveries are de-duplicated per file in the stream's state, the files a
-    batch applies are recorded under ``applied_path``, and the batch's sums are
-    written under its id, so a replayed batch rewrites them instead of adding
-    twice.  ``read_traffic_totals`` returns the totals.
+    Deliveries are de-duplicated per file in the stream's state.  The files of
+    a batch are recorded under ``applied_path``, with whether their lines had
+    ``landed``; those without lines are looked for again in the next run.  The
+    batch's sums are written under its id, so a replayed batch rewrites them
+    instead of adding twice.  ``read_traffic_totals`` returns the totals.
     ``read_flow`` opens the traffic table anew for each batch.
     """
-    first = deliveries.dropDuplicates(["src_file"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid = R.dedupe_lines(R.valid_only(R.parse_traffic(lines_of_files(read_flow(), batch))))
-        _write_traffic_sums(valid, table_path, batch_id)
-        batch.select("src_file", "delivery_id", "landed_at").write.mode("overwrite").parquet(f"{applied_path}/batch={batch_id}")
+        lines = _landed_lines(batch, read_flow(), applied_path, batch_id)
+        _write_traffic_sums(R.dedupe_lines(R.valid_only(R.parse_traffic(lines))), table_path, batch_id)
 
-    return _start(first, checkpoint, "append", _persisted(sink), once=once)
+    return _start(_delivered_files(deliveries, applied_path), checkpoint, "append", _persisted(sink), once=once, every=LOOK_AGAIN)
 
 
 def file_summaries(flow: DataFrame) -> DataFrame:

@@ -101,6 +101,24 @@ def test_landed_file_ingest_and_totals(spark, sf0001, dirs):
     assert_same(totals.select("msisdn", "up", "down", "total", "lines"), sf0001, stream_plans.TRAFFIC_TOTALS_INCREMENTAL_SQL)
 
 
+def test_lines_that_land_after_their_delivery_are_read(spark, sf0001, dirs):
+    _manifest_in_landing_order(spark, sf0001, dirs["landing"], 2)
+    schema = spark.read.parquet(os.path.join(sf0001, "landed_files.parquet")).schema
+    flow = spark.read.parquet(os.path.join(sf0001, "flow_log.parquet"))
+    early = flow.where(F.crc32("src_file") % 3 > 0)
+    # The manifest is complete from the first run on; the last run finds nothing new.
+    for lines in (early, flow, flow):
+        deliveries = stream_folder(spark, dirs["landing"] + "/*", schema, max_files_per_trigger=1)
+        J.run_until_caught_up(
+            J.ingest_landed_files(deliveries, lambda: lines, dirs["out"], dirs["ckpt"]),
+            J.merge_landed_totals(deliveries, lambda: lines, dirs["quarantine"] + "/totals", dirs["quarantine"] + "/applied", dirs["ckpt"] + "2"),
+        )
+    typed = J.read_batches(spark, dirs["out"], "typed", ["src_file", "line_no", "msisdn", "up", "down"])
+    assert_same(typed, sf0001, stream_plans.FLOW_FILE_STREAM_INGEST_SQL)
+    totals = J.read_traffic_totals(spark, dirs["quarantine"] + "/totals")
+    assert_same(totals.select("msisdn", "up", "down", "total", "lines"), sf0001, stream_plans.TRAFFIC_TOTALS_INCREMENTAL_SQL)
+
+
 def test_replayed_batch_rewrites_its_sums(spark, tmp_dir):
     table = os.path.join(tmp_dir, "t")
     assert J.read_counts(spark, table, "k").collect() == []

@@ -1,23 +1,24 @@
 """Split a table into shards of equal size by a histogram sort.
 
-Rows are ordered by a hash of their text and, for equal texts, of their id.
-The exact bytes below a set of candidate keys are counted over all
-partitions, the stretches around the wanted borders are probed more finely
-until every border is close enough, and only then are the rows exchanged,
-once, in key order.
+Rows are ordered by a hash of their text.  The exact bytes below a set of
+candidate keys are counted over all partitions, the stretches around the
+wanted borders are probed more finely until every border is close enough, and
+only then are the rows exchanged, once, by the borders found.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.session import checkpoint_root
 
 # Candidate keys counted per stretch and pass.
 PROBES = 1024
+# Bytes of text that one task receives in the exchange.
+PART_BYTES = 256 << 20
 _LOW, _HIGH = -(1 << 63), (1 << 63) - 1
 
 
@@ -44,11 +45,11 @@ def shard_by_bytes(
     """Every row as ``<id>, size, text_crc32, shard, slot`` and the columns in ``carry``.
 
     ``size`` is the UTF-8 bytes of the text plus 1; a null text has none, and
-    the CRC-32 of an empty one.  Shards 0 to ``shards - 1`` differ from an
-    equal share by at most ``tolerance`` of it at each border, and ``slot``
-    counts a shard's rows from 0 without gaps in key order.  Equal texts stay
-    together, except where so many copies span a border that they have to be
-    divided by id.  Only rows alike in both text and id can't be divided.
+    the CRC-32 of an empty one.  ``slot`` counts a shard's rows from 0 without
+    gaps.  Equal texts share a shard, unless together they are larger than an
+    equal share of all bytes: then they are divided by id (rows alike in text
+    and id can't be).  A border lies within ``tolerance`` of an equal share of
+    its place, or at the nearer end of the equal texts around that place.
     """
     checkpoint_root(documents.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -61,41 +62,42 @@ def shard_by_bytes(
         F.struct(*carry).alias("carried") if carry else F.lit(None).cast("int").alias("carried"),
     )
     # What is carried moves only once the borders are known.
-    borders = _find_borders(rows.select("size", "text_key", "id_key").checkpoint(), shards, tolerance)
-
+    keys = rows.select("size", "text_key", "id_key").checkpoint()
+    total = keys.agg(F.sum("size")).first()[0] or 0
     shard = F.lit(0)
-    for b in borders:
+    for b in _find_borders(keys, total, shards, tolerance):
         after = F.col("text_key") >= b.at if b.text_key is None else (F.col("text_key") > b.text_key) | (
             (F.col("text_key") == b.text_key) & (F.col("id_key") >= b.at)
         )
         shard = shard + after.cast("int")
+
+    # A shard goes to several tasks; ids deal its rows to them, so copies of one text don't crowd a task.
+    parts = -(-total // (shards * PART_BYTES)) or 1
+    part = (shard * parts + F.pmod("id_key", F.lit(parts))).cast("int")
+    in_order = Window.partitionBy(F.floor(F.col("part") / parts)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keys.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    starts = counts.select("part", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("start"))
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     placed = (
-        rows.withColumn("shard", shard)
-        .repartitionByRange("text_key", "id_key")
-        .sortWithinPartitions("text_key", "id_key")
-        .withColumn("place", F.monotonically_increasing_id())
-        .checkpoint()
+        rows.withColumn("part", part)
+        .repartitionById(shards * parts, "part")
+        .sortWithinPartitions("part", "id_key", "text_key", "id")
+        .withColumn("place", place)
     )
-    # A partition holds neighbouring rows, so a slot is the rows of the shard
-    # in earlier partitions plus the place among those of its own.
-    part = F.shiftright("place", 33)
-    counts = placed.groupBy("shard", part.alias("part")).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    earlier = counts.alias("c").join(counts.alias("e"), F.expr("c.shard = e.shard and e.part < c.part"), "left")
-    starts = earlier.groupBy("c.shard", "c.part", "c.first").agg(F.coalesce(F.sum("e.n"), F.lit(0)).alias("start"))
-    # One row per partition and shard border.
-    slots = placed.withColumn("part", part).join(F.broadcast(starts), ["shard", "part"])
+    # One row for every 256 MiB of text at most, and one for each shard.
+    slots = placed.join(F.broadcast(starts), "part")
     return slots.select(
         F.col("id").alias(id_column),
         "size",
         F.col("crc").alias("text_crc32"),
-        "shard",
-        (F.col("place") - F.col("first") + F.col("start")).alias("slot"),
+        F.floor(F.col("part") / parts).cast("int").alias("shard"),
+        (F.col("place") + F.col("start")).alias("slot"),
         *(F.col("carried")[c].alias(c) for c in carry),
     )
 
 
-def _find_borders(rows: DataFrame, shards: int, tolerance: float) -> list[_Border]:
-    total = rows.agg(F.sum("size")).first()[0] or 0
+def _find_borders(rows: DataFrame, total: int, shards: int, tolerance: float) -> list[_Border]:
     slack = tolerance * total / shards
     borders = [_Border(total * i // shards, _LOW, _HIGH, 0) for i in range(1, shards)]
     while open_ones := [b for b in borders if b.at is None]:
@@ -103,7 +105,7 @@ def _find_borders(rows: DataFrame, shards: int, tolerance: float) -> list[_Borde
         counted = _histograms(rows, stretches)
         for b in open_ones:
             sizes = counted[stretches.index((b.text_key, b.low, b.high))]
-            _narrow(b, sizes, slack)
+            _narrow(b, sizes, slack, total / shards)
     return borders
 
 
@@ -134,7 +136,7 @@ def _floor(value: Column, step: int) -> Column:
     return F.call_function("div", value, F.lit(step)) if step > 1 else value.cast("long")
 
 
-def _narrow(b: _Border, sizes: dict[int, int], slack: float) -> None:
+def _narrow(b: _Border, sizes: dict[int, int], slack: float, share: float) -> None:
     """Set the border at a probe that is close enough, or go on between the two around it."""
     step, below = _width(b.low, b.high), b.below
     nth = 0
@@ -147,7 +149,8 @@ def _narrow(b: _Border, sizes: dict[int, int], slack: float) -> None:
         return
     low, high = b.low + nth * step, min(b.low + (nth + 1) * step - 1, b.high)
     before, after = b.target - below, below + size - b.target
-    last = low == high and b.text_key is not None
+    # One text is divided only if its copies exceed a shard, one id never.
+    last = low == high and (b.text_key is not None or size <= share)
     if last or min(before, after) <= slack:
         b.at = low if before <= after or high == _HIGH else high + 1
     elif low < high:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from logtally.llm import queries
+from logtally.llm import queries, sharding
 from logtally.llm.language_model import find_keys, pack_keys, score_texts
 from logtally.llm.repeated_passages import chains, repeated_passages
 from logtally.llm.sharding import shard_by_bytes
@@ -45,7 +45,7 @@ def test_vector_links_match_comparing_all(spark):
 
 def test_shards(spark):
     rng = random.Random(9)
-    rows = [(i, "x" * rng.randrange(300)) for i in range(3000)] + [(10_000 + i, "copy " * 20) for i in range(1500)] + [(20_000, None), (20_001, ""), (None, "é")]
+    rows = [(i, f"{i} " + "x" * rng.randrange(300)) for i in range(3000)] + [(10_000 + i, "copy " * 20) for i in range(1500)] + [(20_000, None), (20_001, ""), (None, "é")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("shard", F.lit("old"))
     out = shard_by_bytes(df, carry=("text",)).collect()
     assert sorted((r.doc_id or -1, r.text or "") for r in out) == sorted((i or -1, t or "") for i, t in rows)
@@ -60,6 +60,24 @@ def test_shards(spark):
     assert shard_by_bytes(df.limit(0)).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_BYTES", 5_000)
+    rng = random.Random(11)
+    # 60 texts with up to 150 copies each, and one that alone exceeds a shard.
+    texts = [t for i in range(60) for t in [f"text {i} " * 9] * rng.randrange(1, 150)] + ["hot " * 20] * 2000 + [f"{i}" * 30 for i in range(2000)]
+    out = shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), carry=("text",)).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == list(enumerate(texts))
+    shards_of, slots, sizes = {}, {}, Counter()
+    for r in out:
+        shards_of.setdefault(r.text, set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+        sizes[r.shard] += r.size
+    assert [t for t, found in shards_of.items() if len(found) > 1] == ["hot " * 20]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Each of its two borders moves by half of the largest group that may not be divided.
+    assert all(abs(s - sum(sizes.values()) / 16) <= 150 * 73 + 1000 for s in sizes.values()) and len(sizes) == 16
+
+
 def test_shard_digests_are_those_of_the_texts_in_the_shards(spark, sf0001, monkeypatch):
     moved = lambda *args, **options: shard_by_bytes(*args, **options).withColumn("text", F.lit("other"))
     monkeypatch.setattr(queries, "shard_by_bytes", moved)

@@ -1,10 +1,13 @@
 """Main text of web pages by a minimum cut between article and surroundings.
 
-A page is cut into blocks of text.  Simple evidence (elements around a block,
-words in their classes, links, length) makes it costly to call a block
-article or surroundings; neighbouring blocks that are close in the element
-tree are costly to separate.  The cheapest labelling of all blocks is a
-minimum cut, found as a maximum flow.
+A page is cut into blocks of text and the regions that its elements mark, such
+as an article, a menu or a box whose class speaks of comments.  What a block
+looks like (length, links, end of sentence) and what a region is called make it
+costly to label them article or surroundings; a block is costly to separate
+from its region, a region from the one around it, and neighbouring blocks from
+each other.  The cheapest labelling is a minimum cut, found as a maximum flow:
+a heading stays with its article and a full sentence with its footer, while a
+region with a doubtful name goes the way of the text in it.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from logtally._shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Elements whose content is never text of the page.
-UNSEEN = frozenset("head title script style noscript template svg math iframe object audio video canvas select button textarea datalist".split())
+UNSEEN = frozenset("head title script style noscript template svg annotation iframe object audio video canvas select button textarea datalist".split())
 # Elements that stand inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -33,27 +36,39 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 # Elements that end where another of the same kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
-# Evidence for (above 0) or against the article from an element around a block.
-ELEMENTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "aside": -9.0, "footer": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0}
-PAGE_HEADER = -9.0  # a header that belongs to no article
-# Words in a class, id or role of an element around a block.
+# What a region's name says for (above 0) or against each block in it, on the
+# scale of a block's own evidence, which lies between -4.4 and 3.5.
+MARKED, DOUBTFUL, ARTICLE_TAG, ARTICLE_NAME = -7.0, -4.0, 6.0, 2.0
+ARTICLE_TAGS = frozenset(["article", "main"])
+SURROUNDING_TAGS = frozenset("nav aside footer form menu dialog".split())
+# Words in a class, id or role.
 SURROUNDINGS = frozenset(
     "ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer legal login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted "
-    "promotion recommended related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "disqus footer login masthead modal nav navbar navigation newsletter notice pagination pager popup promo promoted promotion "
+    "recommended related replies respond share sharing sidebar signup sponsor sponsored subscribe toolbar widget".split()
 )
-SURROUNDINGS_WORD = -9.0
+# These may as well be what an article is about; only within one can its text outweigh them.
+TOPICS = frozenset("legal menu social".split())
 ARTICLE = frozenset("article articlebody body-text content entry main post story text".split())
-ARTICLE_WORD = 2.0
-# Neighbours in the page, and next blocks of the same parent element.
-NEIGHBOURS, SIBLINGS = 1.0, 1.5
+# Costs of separating neighbours in the page, next blocks of the same parent
+# element, neighbours in different regions, and a region from the one around it.
+NEIGHBOURS, SIBLINGS, ACROSS, NESTED = 1.0, 1.5, 0.25, 2.5
+
+
+@dataclass
+class Region:
+    """The part of a page in one element that says what it is; ``says`` is 0 for the page itself."""
+
+    says: float
+    outer: Region | None = None
+    form: bool = False
+    blocks: int = 0
 
 
 @dataclass
 class Element:
     tag: str
-    evidence: float
-    in_article: bool
+    region: Region
     unseen: bool
     number: int
 
@@ -68,52 +83,73 @@ class Block:
     linked: int = 0
 
 
+def region_of(tag: str, values: dict[str, str], outer: Region) -> Region:
+    """The region that an element opens, or ``outer`` if it says nothing new."""
+    named = set(re.findall(r"[a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower()))
+    if tag in ("html", "body"):
+        return outer
+    if tag in SURROUNDING_TAGS or (tag == "header" and outer.says < ARTICLE_TAG) or (tag not in ARTICLE_TAGS and named & SURROUNDINGS):
+        says = MARKED
+    elif tag in ARTICLE_TAGS:
+        says = ARTICLE_TAG
+    elif named & TOPICS:
+        says = DOUBTFUL
+    elif named & ARTICLE:
+        says = ARTICLE_NAME
+    else:
+        return outer
+    # What stands in a menu or a comment belongs to it, but a form may hold the whole page.
+    if outer.says == MARKED and not (outer.form and says == ARTICLE_TAG):
+        return outer
+    if outer.says == ARTICLE_TAG and says > 0:
+        return outer
+    return Region(says, outer, tag == "form")
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", 0.0, False, False, 0)]
+        self.open = [Element("", Region(0.0), False, 0)]
         self.blocks: list[Block] = []
         self.count = self.links = 0
         self.fresh = True
+        self.formula = False
+
+    def _inline(self, tag: str) -> bool:
+        """Whether the element stands in a line of text, as all do in a formula."""
+        return tag in INLINE or tag == "math" or (self.formula and tag not in UNSEEN)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
         if tag == "br":
             self.handle_data(" ")
-        if tag in INLINE:
+        if tag == "math":
+            self.formula = True
+        if self._inline(tag):
             return
-        self.fresh = True
+        # A script or a button may stand within a sentence.
+        self.fresh = self.fresh or tag not in UNSEEN
         if tag in EMPTY:
             return
         if tag in SELF_CLOSING and self.open[-1].tag == tag:
             self.open.pop()
         outer, values = self.open[-1], {k: v or "" for k, v in attrs}
         self.count += 1
-        evidence = ELEMENTS.get(tag, 0.0)
-        if tag == "header" and not outer.in_article:
-            evidence = PAGE_HEADER
-        if tag not in ("html", "body", "article", "main"):
-            named = re.findall(r"[a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower())
-            if not SURROUNDINGS.isdisjoint(named):
-                evidence += SURROUNDINGS_WORD
-            elif not ARTICLE.isdisjoint(named):
-                evidence += ARTICLE_WORD
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-        self.open.append(
-            Element(tag, outer.evidence + evidence, outer.in_article or tag in ("article", "main"), outer.unseen or hidden or tag in UNSEEN, self.count)
-        )
+        self.open.append(Element(tag, region_of(tag, values, outer.region), outer.unseen or hidden or tag in UNSEEN, self.count))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if tag in INLINE:
+        if self._inline(tag):
+            self.formula = self.formula and tag != "math"
             return
-        self.fresh = True
+        self.fresh = self.fresh or tag not in UNSEEN
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 del self.open[at:]
-                self.links = 0
+                self.links = 0 if tag not in UNSEEN else self.links
                 return
 
     def handle_data(self, data: str) -> None:
@@ -130,10 +166,10 @@ class _Blocks(HTMLParser):
 
 
 def evidence(block: Block, text: str) -> float:
-    """How much speaks for the block being article text; below 0 against it."""
+    """How much the look of a block speaks for article text; below 0 against it."""
     words = text.count(" ") + 1
     linked = min(1.0, block.linked / len(text))
-    return block.parent.evidence + min(3.0, words / 8) - 0.5 - 4 * linked + (1.0 if text[-1] in ".!?…\"”»" else 0.0)
+    return min(3.0, words / 8) - 0.5 - 4 * linked + (1.0 if text[-1] in ".!?…\"”»" else 0.0)
 
 
 def minimum_cut(terminals: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -198,16 +234,33 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = [(b, text) for b in parser.blocks if (text := " ".join("".join(b.text).split()))]
-    edges, last_of = [], {}
+    terminals, edges, last_of = [evidence(*b) for b in blocks], [], {}
+    regions: dict[int, tuple[int, Region]] = {}
+
+    def node(region: Region) -> int:
+        if id(region) not in regions:
+            regions[id(region)] = len(blocks) + len(regions), region
+        return regions[id(region)][0]
+
     for i, (block, _) in enumerate(blocks):
+        region = block.parent.region
+        region.blocks += 1
+        if region.says:
+            edges.append((i, node(region), abs(region.says)))
         if i:
             before = blocks[i - 1][0]
-            edges.append((i - 1, i, NEIGHBOURS / (1 + abs(before.depth - block.depth))))
+            alike = before.parent.region is region
+            edges.append((i - 1, i, NEIGHBOURS / (1 + abs(before.depth - block.depth)) if alike else ACROSS))
         parent = block.parent.number if block.parent.tag not in SELF_CLOSING else -block.depth
-        if last_of.get(parent, i) < i:
-            edges.append((last_of[parent], i, SIBLINGS))
-        last_of[parent] = i
-    article = minimum_cut([evidence(*b) for b in blocks], edges)
+        if last_of.get((parent, id(region)), i) < i:
+            edges.append((last_of[parent, id(region)], i, SIBLINGS))
+        last_of[parent, id(region)] = i
+    for at, region in list(regions.values()):
+        if region.outer and id(region.outer) in regions:
+            edges.append((at, node(region.outer), NESTED))
+        # Said once for each block, so that a long list of comments can't outvote its name.
+        terminals.append(region.says * region.blocks)
+    article = minimum_cut(terminals, edges)
     return "\n".join(text for (_, text), own in zip(blocks, article) if own)
 
 

@@ -115,6 +115,28 @@ def test_main_text():
     assert main_text("<p>" + "word " * 50_000) == ("word " * 50_000).strip()
 
 
+def test_main_text_weighs_text_against_names():
+    ruling = "The court has ruled today that the law on markets is void."
+    inside = f'<article><p>First of all.</p><div class="legal-news"><p>{ruling}</p></div><div class="ad"><p>{ruling}</p></div></article>'
+    assert main_text(inside) == f"First of all.\n{ruling}"
+    assert main_text(f'<article>Text.</article><div class="legal">{ruling * 3}</div>') == "Text."
+    # However many and long, comments stay comments.
+    comments = "<p>I have thought so for a very long time, and my neighbours do too.</p>" * 50
+    assert main_text(f"<article><p>Text.</p><div id=comments>{comments}</div></article>") == "Text."
+
+
+def test_main_text_without_named_parts():
+    links = "".join(f"<li><a href=/{i}>Page {i}</a>" for i in range(8))
+    story = "It was a dark and stormy night, and the rain fell in torrents."
+    page = f"<div><ul>{links}</ul></div><div><h1>A story</h1><p>{story}</p><p>Really</p><p>{story}</p></div><div><a href=/i>Imprint</a></div>"
+    assert main_text(page) == f"A story\n{story}\nReally\n{story}"
+
+
+def test_main_text_keeps_sentences_whole():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math>"
+    assert main_text(f"<form><article><p>Let {formula} be <script>f()</script>given.</article></form>") == "Let x=2 be given."
+
+
 def test_minimum_cut_against_all_labellings():
     rng = random.Random(3)
     for _ in range(60):
@@ -134,6 +156,7 @@ def test_page_rows(spark):
     rows = [(1, PAGE, "old"), (None, None, None), (1, PAGE, "old")]
     out = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
     assert sorted(len(r.text) for r in out) == [0, 46, 46]
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
 
 
 def test_quality_on_held_out_rows(spark):

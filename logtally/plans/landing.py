@@ -242,9 +242,16 @@ def collector_volume(spark: SparkSession, folder: str) -> DataFrame:
     return L.collector_volume(R.dedupe_lines(parsed), _manifest(spark, folder))
 
 
-def listed_landed_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid traffic lines of listed files, once per landed line, with ``collector`` and ``period_start``."""
-    valid = R.valid_only(R.parse_traffic(_flow(spark, folder)))
+def listed_landed_traffic(spark: SparkSession, folder: str, days: list | None = None) -> DataFrame:
+    """Valid traffic lines of listed files, once per landed line, with ``collector`` and ``period_start``.
+
+    With ``days``, only the files that cover one of them are looked for in the log and parsed.
+    """
+    flow = _flow(spark, folder)
+    if days is not None:
+        listed = L.listed_files(_manifest(spark, folder))
+        flow = L.lines_of_files(flow, listed.where(utc_day("period_start").isin(list(days))))
+    valid = R.valid_only(R.parse_traffic(flow))
     return L.with_file_facts(R.dedupe_lines(valid), _manifest(spark, folder))
 
 
@@ -354,10 +361,13 @@ def read_daily_totals(spark: SparkSession, table_path: str) -> DataFrame:
     return kept.select("day", "msisdn", "up", "down", "total", "lines")
 
 
-def traffic_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-day, per-subscriber totals kept in a day-partitioned table; returns the table."""
-    table = scratch_path(spark, "traffic_daily_upsert")
-    upsert_daily_totals(listed_landed_traffic(spark, folder), table)
+def traffic_daily_upsert(spark: SparkSession, folder: str, table: str | None = None, days: list | None = None) -> DataFrame:
+    """Per-day, per-subscriber totals kept in a day-partitioned table; returns the table.
+
+    ``table`` is where it is kept (a new folder by default); ``days`` limits the run to those days.
+    """
+    table = table or scratch_path(spark, "traffic_daily_upsert")
+    upsert_daily_totals(listed_landed_traffic(spark, folder, days), table, days)
     return read_daily_totals(spark, table)
 
 

@@ -211,7 +211,9 @@ def test_daily_upsert_rerun_replaces_days(spark, sf0001, tmp_dir):
     landing_plans.upsert_daily_totals(lines, table)
     first = sorted(tuple(r) for r in landing_plans.read_daily_totals(spark, table).collect())
     day = first[0][0]
-    landing_plans.upsert_daily_totals(lines, table, days=[day])
+    of_day = landing_plans.listed_landed_traffic(spark, sf0001, days=[day])
+    assert 0 < of_day.count() == sum(r[-1] for r in first if r[0] == day)
+    landing_plans.traffic_daily_upsert(spark, sf0001, table, days=[day])
     landing_plans.upsert_daily_totals(lines, table, days=[day + dt.timedelta(days=1), day])
     again = sorted(tuple(r) for r in landing_plans.read_daily_totals(spark, table).collect())
     assert again == first

@@ -51,17 +51,41 @@ def traffic_subtotals(records: DataFrame) -> DataFrame:
     """Traffic by home area, UTC day and collector, with the totals over every choice of them.
 
     ``records`` holds ``msisdn, up, down, collector, period_start``.  In a
-    total, null stands for all values together.  Lines are summed per
-    subscriber first, so each total is made from those sums, not from lines.
+    total, null stands for all values together.  A subscriber has one home
+    area and is counted in a total at the first of its rows there, so all
+    totals are sums over the rows by area, day and collector, which are few.
     """
     keys = ("area", "day", "collector")
     sums = records.groupBy("msisdn", utc_day("period_start").alias("day"), "collector").agg(
         F.count("*").alias("lines"), wide_sum("up").alias("up"), wide_sum("down").alias("down")
     )
-    up, down = wide_sum("up"), wide_sum("down")
-    return sums.withColumn("area", home_area("msisdn")).cube(*keys).agg(
+
+    def is_first(*within: str) -> Column:
+        rest = [c for c in ("day", "collector") if c not in within]
+        return F.row_number().over(Window.partitionBy("msisdn", *within).orderBy(*rest)) == 1
+
+    # By subscriber first: the rows of the other two then lie together already.
+    marked = sums.withColumn("first_all", is_first()).withColumn("first_day", is_first("day"))
+    marked = marked.withColumn("first_collector", is_first("collector"))
+    known = F.col("msisdn").isNotNull()
+    cells = marked.groupBy(home_area("msisdn").alias("area"), "day", "collector").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("up").alias("up"),
+        F.sum("down").alias("down"),
+        F.count_if(known).alias("in_both"),
+        *(F.count_if(known & F.col(f"first{name}")).alias(f"in{name}") for name in ("_all", "_day", "_collector")),
+    )
+    every_day, every_collector = (F.grouping(c) == 1 for c in ("day", "collector"))
+    subscribers = (
+        F.when(every_day & every_collector, F.sum("in_all"))
+        .when(every_collector, F.sum("in_day"))
+        .when(every_day, F.sum("in_collector"))
+        .otherwise(F.sum("in_both"))
+    )
+    up, down = F.sum("up"), F.sum("down")
+    return cells.cube(*keys).agg(
         F.sum("lines").alias("lines"),
-        F.count_distinct("msisdn").alias("subscribers"),
+        subscribers.alias("subscribers"),
         as_long(up, "sum of up").alias("up"),
         as_long(down, "sum of down").alias("down"),
         as_long(up + down, "sum of up and down").alias("total"),

@@ -52,3 +52,8 @@ def test_lookup_broadcast_depends_on_measured_size(spark):
     digits = sum(len(str(i)) for i in range(100))
     assert joins.lookup_bytes(small) == digits + 100 * 8 + 100 * (50 + 8)
     assert "BroadcastExchange" in plan(joins.join_lookup(big, small, on="k"))
+
+
+def test_subtotals_repeat_no_rows_of_subscribers(spark, sf001):
+    expand = plan(landing.traffic_subtotals(spark, sf001)).split(") Expand\n")[1].split("\n\n")[0]
+    assert "collector" in expand and "msisdn" not in expand

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import product
 
+from logtally.operators.landing import traffic_subtotals
 from logtally.operators.timelines import concurrent_users, data_freshness
 
 START = datetime(2026, 3, 1, 10, tzinfo=timezone.utc)
@@ -44,3 +46,22 @@ def test_most_users_at_one_moment(spark):
     found = {hour: (peak, at) for hour, peak, at in utc(concurrent_users(events).collect())}
     assert found == want and max(p for p, _ in found.values()) > 3
     assert concurrent_users(events.limit(0)).count() == 0
+
+
+def test_subtotals_count_each_subscriber_once(spark):
+    days = [datetime(2026, 3, d, 5, tzinfo=timezone.utc) for d in (1, 2, 3)]
+    rng = random.Random(5)
+    rows = [(rng.choice(["1861", "1862", "1361", "", None]), rng.randrange(9), rng.randrange(9), rng.choice("xyz"), rng.choice(days)) for _ in range(60)]
+    want = {}
+    for msisdn, up, down, collector, hour in rows:
+        area = {"186": 0, "136": 1}.get((msisdn or "")[:3], 5)
+        for key in product((area, None), (hour.date(), None), (collector, None)):
+            cell = want.setdefault(key, [0, set(), 0, 0])
+            cell[0] += 1
+            cell[1] |= {msisdn} - {None}
+            cell[2] += up
+            cell[3] += down
+    df = spark.createDataFrame(rows, "msisdn string, up long, down long, collector string, period_start timestamp")
+    out = traffic_subtotals(df).collect()
+    assert len(out) == len(want)
+    assert {tuple(r) for r in out} == {(*k, n, len(who), up, down, up + down) for k, (n, who, up, down) in want.items()}

@@ -17,6 +17,8 @@ from logtally.functions.text import word_tokens
 from logtally.operators.joins import join_lookup
 
 WORDS = ["word", "second", "third"]
+# Bytes of text whose words one task orders and stores, a few hundred megabytes as rows.
+_PART_BYTES = 8 << 20
 
 
 def word_positions(lines: DataFrame, stretch_lines: int = 20_000) -> DataFrame:
@@ -43,7 +45,8 @@ def write_phrase_index(lines: DataFrame, path: str, stretch_words: int = 100_000
     stretch = F.floor(F.col("position") / stretch_words)
     follows = (F.col("position") % stretch_words < len(WORDS) - 1) & (F.col("position") >= stretch_words)
     copies = F.when(follows, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
-    spread = word_positions(lines).withColumn("stretch", F.explode(copies))
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    spread = word_positions(lines).withColumn("stretch", F.explode(copies)).repartition(size // _PART_BYTES + 1, "src_file", "stretch")
     order = Window.partitionBy("src_file", "stretch").orderBy("position")
     followed = spread.select("*", *(F.lead("word", n).over(order).alias(name) for n, name in enumerate(WORDS[1:], 1)))
     index = followed.where(F.col("stretch") == stretch).select(*WORDS, "src_file", "position", "line_no")

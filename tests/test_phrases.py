@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
+from logtally.operators import phrases
 from logtally.operators.phrases import find_phrases, write_phrase_index
 
 
@@ -29,3 +31,11 @@ def test_phrases_of_any_length(spark, tmp_dir):
     rows = find_phrases(index, spark.createDataFrame([(p,) for p in [*asked, "  a\tb ", "", None]], "phrase string")).collect()
     assert len(rows) == len(want) and {tuple(r) for r in rows} == want
     assert any(len(p.split(" ")) > 5 for p, *_ in want)
+
+
+def test_index_parts_follow_the_size_of_the_text(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "_PART_BYTES", 100)
+    lines = spark.createDataFrame([(f"f{f}", n, "a b c d e") for f in range(20) for n in range(20)], "src_file string, line_no long, line string")
+    write_phrase_index(lines, f"{tmp_dir}/index")
+    assert len(list(Path(f"{tmp_dir}/index").glob("*.parquet"))) > 10
+    assert spark.read.parquet(f"{tmp_dir}/index").count() == 2000

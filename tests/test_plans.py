@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from logtally.operators.records import dedupe_lines
 from logtally.plans import corpus, files, landing, traffic
 
 
@@ -54,6 +55,17 @@ def test_lookup_broadcast_depends_on_measured_size(spark):
     assert "BroadcastExchange" in plan(joins.join_lookup(big, small, on="k"))
 
 
+def steps(df) -> list[str]:
+    """The operators of the plan, the scan last."""
+    return plan(df).split("\n\n")[0].splitlines()
+
+
+def test_lines_are_dealt_before_copies_are_looked_for(spark):
+    lines = spark.range(9).selectExpr("CAST(id % 3 AS string) AS src_file", "id AS line_no", "CAST(id AS string) AS line")
+    found = [s for s in steps(dedupe_lines(lines)) if "HashAggregate" in s or "Exchange" in s]
+    assert "Exchange" in found[-1] and sum("Exchange" in s for s in found) == 1
+
+
 def test_subtotals_repeat_no_rows_of_subscribers(spark, sf001):
     expand = plan(landing.traffic_subtotals(spark, sf001)).split(") Expand\n")[1].split("\n\n")[0]
     assert "collector" in expand and "msisdn" not in expand

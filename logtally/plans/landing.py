@@ -257,12 +257,14 @@ def listed_landed_traffic(spark: SparkSession, folder: str, days: list | None =
 
 def subscriber_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per subscriber: first and last covered hour with valid traffic, and distinct hours."""
-    valid = R.valid_only(R.parse_traffic(_flow(spark, folder))).select("src_file", "msisdn").distinct()
-    hours = L.with_file_facts(valid, _manifest(spark, folder))
+    valid = R.valid_only(R.parse_traffic(_flow(spark, folder))).select("src_file", "msisdn")
+    seen = L.with_file_facts(valid, _manifest(spark, folder)).select("msisdn", "period_start")
+    # Dealt first, so no task looks for repeated hours in a whole input split.
+    hours = seen.repartition("msisdn", "period_start").distinct()
     return hours.groupBy("msisdn").agg(
         F.min("period_start").alias("first_hour"),
         F.max("period_start").alias("last_hour"),
-        F.count_distinct("period_start").alias("hours"),
+        F.count("period_start").alias("hours"),
     )
 
 

@@ -66,6 +66,11 @@ def test_lines_are_dealt_before_copies_are_looked_for(spark):
     assert "Exchange" in found[-1] and sum("Exchange" in s for s in found) == 1
 
 
+def test_hours_are_dealt_before_repeated_ones_are_looked_for(spark, sf001):
+    p = plan(landing.subscriber_first_last_seen(spark, sf001))
+    assert "hashpartitioning(msisdn" in p and "REPARTITION_BY_COL" in p
+
+
 def test_subtotals_repeat_no_rows_of_subscribers(spark, sf001):
     expand = plan(landing.traffic_subtotals(spark, sf001)).split(") Expand\n")[1].split("\n\n")[0]
     assert "collector" in expand and "msisdn" not in expand

@@ -17,9 +17,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.session import checkpoint_root
+
 
 def usage_segments(totals: DataFrame, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 7, key: str = "msisdn") -> DataFrame:
     """Add ``segment`` (0 = lightest usage) to per-subscriber totals ``(msisdn, up, down, ...)``."""
+    # Computed once: the model and the labels both need them.
+    checkpoint_root(totals.sparkSession)
+    totals = totals.checkpoint()
     feats = totals.withColumn("_lu", F.log1p(F.greatest(F.col("up"), F.lit(0)).cast("double"))).withColumn(
         "_ld", F.log1p(F.greatest(F.col("down"), F.lit(0)).cast("double"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from logtally.operators.records import dedupe_lines
+from logtally.operators.segments import usage_segments
 from logtally.plans import corpus, files, landing, traffic
 
 
@@ -74,3 +75,9 @@ def test_hours_are_dealt_before_repeated_ones_are_looked_for(spark, sf001):
 def test_subtotals_repeat_no_rows_of_subscribers(spark, sf001):
     expand = plan(landing.traffic_subtotals(spark, sf001)).split(") Expand\n")[1].split("\n\n")[0]
     assert "collector" in expand and "msisdn" not in expand
+
+
+def test_segments_compute_the_totals_once(spark):
+    totals = spark.range(40).selectExpr("CAST(id AS string) AS msisdn", "id AS up", "id * id AS down").distinct()
+    p = plan(usage_segments(totals, k=2))
+    assert "ExistingRDD" in p and "HashAggregate" not in p

@@ -13,7 +13,9 @@ A file is *hidden* when its name (the part after the last ``/``) starts with
 from __future__ import annotations
 
 import gzip
+import os
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,10 @@ from logtally.functions.text import split_text_lines
 
 ship_with_tasks(__name__)
 
+# A tree is walked by tasks from the level on that has this many folders.
+_BRANCHES = 32
+_MOST_WALKS = 1000
+
 
 def file_name(path: str | Column) -> Column:
     """The part of the path after its last ``/``."""
@@ -38,21 +44,49 @@ def is_hidden(path: str | Column) -> Column:
     return F.substring(file_name(path), 1, 1).isin(".", "_")
 
 
+def _skipped_by_listing(name: str) -> bool:
+    """Whether Spark's listing leaves out a folder of this name; partition folders and Parquet summaries may begin with ``_``."""
+    listed = name.startswith(("_metadata", "_common_metadata")) or (name.startswith("_") and "=" in name)
+    return name.startswith((".", "_")) and not listed
+
+
+def _folders_in(folder: str) -> list[str]:
+    with os.scandir(folder) as entries:
+        return [entry.path for entry in entries if entry.is_dir()]
+
+
+def _folders_below(folder: str) -> Iterator[str]:
+    """``folder`` and all folders below it, each listed once."""
+    waiting = [folder]
+    while waiting:
+        yield (one := waiting.pop())
+        waiting += _folders_in(one)
+
+
 def _hidden_folders(spark: SparkSession, root: str) -> list[str]:
     """Folders at any depth into which Spark's own listing does not descend.
 
-    Each level of the tree is one listing inside the file system's client;
-    only hidden names are looked at here.
+    Tasks walk the branches of a mounted tree, so every folder is listed once.
+    Elsewhere each level of the tree is one listing inside the file system's
+    client; only hidden names are looked at here.
     """
     hadoop = spark._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    base = hadoop.Path(root)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if base.toUri().getScheme() == "file" and fs.isDirectory(base):
+        top = base.toUri().getPath()
+        passed, branches = [], [top]
+        while branches and len(branches) < _BRANCHES:
+            passed += branches
+            branches = [below for folder in branches for below in _folders_in(folder)]
+        if branches:
+            walked = spark.sparkContext.parallelize(branches, min(len(branches), _MOST_WALKS)).flatMap(_folders_below)
+            passed += walked.filter(lambda path: _skipped_by_listing(path.rsplit("/", 1)[1])).collect()
+        return [root + path[len(top) :] for path in passed if path != top and _skipped_by_listing(path.rsplit("/", 1)[1])]
     found, level = [], root
     while len(fs.globStatus(hadoop.Path(f"{level}/*"))):
         for status in fs.globStatus(hadoop.Path(f"{level}/[._]*")):
-            name = status.getPath().getName()
-            # Spark reads partition folders and Parquet summaries that begin with "_".
-            listed = name.startswith(("_metadata", "_common_metadata")) or (name.startswith("_") and "=" in name)
-            if status.isDirectory() and not listed:
+            if status.isDirectory() and _skipped_by_listing(status.getPath().getName()):
                 found.append(status.getPath().toString())
         level += "/*"
     return found

@@ -163,3 +163,18 @@ def test_walk_finds_visible_files_below_hidden_folders(spark, tmp_dir):
     found = {r.path: bytes(r.content).decode() for r in S.read_files(spark, tmp_dir).collect()}
     assert found == {f"/{n}": n for n in names if os.path.basename(n)[0] not in "._"}
     assert S.read_files(spark, tmp_dir).count() == len(found)
+
+
+def test_tasks_walk_the_branches_of_a_large_tree(spark, tmp_dir):
+    names = [f"n{i}/d/{folder}/x.txt" for i in range(40) for folder in ("e", ".h", "_q/_r", "_k=1")]
+    for name in names:
+        path = os.path.join(tmp_dir, name)
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w") as f:
+            f.write(name)
+    spark.sparkContext.setJobGroup("walk", "hidden folders")
+    found = S._hidden_folders(spark, f"file:{tmp_dir}")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found) == sorted(f"file:{tmp_dir}/n{i}/d/{h}" for i in range(40) for h in (".h", "_q", "_q/_r"))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("walk")
+    assert {r.path for r in S.read_files(spark, tmp_dir).collect()} == {f"/{n}" for n in names}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 
@@ -36,6 +37,18 @@ def test_encoding_equals_the_library(model):
     assert pieces.encode(None) == []
 
 
+def test_words_share_one_encoding_and_decoding_needs_no_tables(model):
+    with open(model, "rb") as f:
+        pieces = pickle.loads(pickle.dumps(PieceTable(f.read())))
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces.model)
+    text = "the mat. the mat, the mat"
+    assert pieces.decode(library.encode(text)) == text
+    assert not hasattr(pieces, "lefts")
+    assert pieces.encode(text) == library.encode(text)
+    assert sorted(pieces._known) == [",", ".", "▁mat", "▁the"]
+    assert pickle.loads(pickle.dumps(pieces)).encode(text) == library.encode(text)
+
+
 def test_encoding_and_decoding_whole_rows(spark, model):
     rows = [(1, "The cat sat.\nOn  the mat ", "x"), (2, None, None), (None, "", "y"), (1, "The cat sat.\nOn  the mat ", "x")]
     pieces = share_pieces(spark, model)

@@ -123,6 +123,13 @@ def test_language_model(spark):
     assert {r.train_tokens for r in score_texts(df, learn=F.lit(False)).collect()} == {0}
 
 
+def test_model_in_a_mounted_folder_is_not_copied_to_executors(spark):
+    before = set(spark.sparkContext.listFiles)
+    df = spark.createDataFrame([(1, "a word"), (2, "a word")], "doc_id long, text string")
+    assert {r.train_tokens for r in score_texts(df, learn=F.lit(True)).collect()} == {6}
+    assert set(spark.sparkContext.listFiles) == before
+
+
 def test_word_pairs_seen_once_count(spark):
     rows = [(1, "p q"), (2, "r s"), (10, "p q"), (11, "p s")]
     out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learn=F.col("doc_id") < 10).collect()}

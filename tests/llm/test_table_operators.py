@@ -182,6 +182,19 @@ def test_passage_whose_parts_stand_in_earlier_documents(spark):
     assert out == {(4, 0, 60, 3, 70), (6, 0, 60, 5, 160)}
 
 
+def test_altered_passage_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(15)
+    draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    whole = draw(60)
+    altered = [*whole]
+    altered[12] = altered[45] = "other"
+    # Each part comes first in a document of its own, so no seed is first held by the whole passage.
+    rows = [(i, draw(40) + whole[at : at + 20] + draw(40)) for i, at in enumerate(range(0, 50, 10), 1)]
+    rows += [(8, draw(70) + whole + draw(9)), (9, draw(30) + altered + draw(30))]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {(r.doc_id, r.first_word, r.n_words, r.other_doc_id, r.other_first_word) for r in repeated_passages(df).collect()} == {(9, 30, 60, 8, 70)}
+
+
 def test_passages_with_many_altered_words(spark):
     rng = random.Random(14)
     draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]

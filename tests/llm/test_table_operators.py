@@ -195,6 +195,15 @@ def test_altered_passage_whose_parts_stand_in_earlier_documents(spark):
     assert {(r.doc_id, r.first_word, r.n_words, r.other_doc_id, r.other_first_word) for r in repeated_passages(df).collect()} == {(9, 30, 60, 8, 70)}
 
 
+def test_word_said_over_and_over_first_said_too_few_times(spark):
+    rng = random.Random(16)
+    draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    # The first two documents hold the start of the passage, but not 50 words of it.
+    rows = [(i, draw(30) + ["and"] * n + draw(30)) for i, n in enumerate((30, 49, 60, 50, 80), 1)]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    assert {(r.doc_id, r.other_doc_id) for r in repeated_passages(df).collect()} == {(4, 3), (5, 3)}
+
+
 def test_passages_with_many_altered_words(spark):
     rng = random.Random(14)
     draw = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
